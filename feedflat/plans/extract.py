@@ -129,9 +129,13 @@ def reversal_columns(raw: Column, n: Column | None = None) -> dict[str, Column]:
 @per_session
 def date_columns() -> dict[str, Column]:
     """The seven normalized dates, reversal flags and the processing period."""
-    cols = {name: blank_if_null(P.NORMALIZED_DATES[src]) for name, src in DATE_COLUMNS.items()}
-    cols.update(reversal_columns(P.DATE_FIELDS["ReversalDate"], P.NORMALIZED_DATES["ReversalDate"]))
-    cols["PROC_YRMO"] = D.period_prefix(cols["TRANS_PROCESSED_DATE"])
+    dates = {name: blank_if_null(P.NORMALIZED_DATES[src]) for name, src in DATE_COLUMNS.items()}
+    flags = reversal_columns(P.DATE_FIELDS["ReversalDate"], P.NORMALIZED_DATES["ReversalDate"])
+    order = ["TRANS_PROCESSED_DATE", "TRANS_EFFECTIVE_DATE", "REVERSAL_DATE"]
+    cols = {name: dates[name] for name in order}
+    cols.update(flags)
+    cols.update({name: c for name, c in dates.items() if name not in order})
+    cols["PROC_YRMO"] = D.period_prefix(dates["TRANS_PROCESSED_DATE"])
     return cols
 
 
