@@ -22,7 +22,11 @@ from feedflat.plans import paths as P
 from feedflat.plans.rules import event_rules
 from feedflat.plans import status as S
 from feedflat.plans.status import parsed_current_records, screened_events, with_source_system
-from feedflat.sources import feed
+from feedflat.operators.ordering import source_order
+from feedflat.plans import batch
+from feedflat.session import new_work_dir
+from feedflat.sinks import delimited as sinks
+from feedflat.sources import batch_files, feed
 
 KEY = ["file_name", "record_no"]
 
@@ -302,3 +306,56 @@ def coded_element_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         C.description_of(coded).alias("description"),
     )
 
+
+
+# ---------------------------------------------------------------- batches, order and sinks
+
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (events,) = _tables(spark, tables_dir, "commission_events")
+    return feed.current_feed_records(events).select("file_name", "record_no")
+
+
+def batch_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every batch date, the landed files whose names select them."""
+    (files,) = _tables(spark, tables_dir, "feed_files")
+    return batch_files.batch_file_scan(files, _current(spark, tables_dir))
+
+
+def unmatched_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files no batch will pick up because their names break the rule."""
+    (files,) = _tables(spark, tables_dir, "feed_files")
+    return batch_files.unmatched_landing_files(files, _current(spark, tables_dir))
+
+
+def source_ordered_fund_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract rows in document order, then allocation order, numbered from 1."""
+    extract = transaction_fund_extract(spark, tables_dir).select(*KEY, "fund_pos", "TRANS_SEQ_NUM", "FUND_NUMBER")
+    ordered = source_order(extract, [*KEY, "fund_pos"])
+    return ordered.select("row_num", *KEY, "fund_pos", "TRANS_SEQ_NUM", "FUND_NUMBER")
+
+
+def delimited_sink(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the fund lines as pipe-delimited files and return their data lines."""
+    lines = extract_fund_lines(spark, tables_dir)
+    path = output_dir or new_work_dir(spark, "fund-lines")
+    sinks.delimited_sink(lines, path)
+    return sinks.read_delimited_lines(spark, path, lines.columns)
+
+
+def commission_extract_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job's rows: the extract of every file a batch selects, tagged
+    with its batch date and source system."""
+    (files,) = _tables(spark, tables_dir, "feed_files")
+    selected = batch_files.batch_file_scan(files, _current(spark, tables_dir))
+    return batch.batch_extract(transaction_fund_extract(spark, tables_dir), selected)
+
+
+def batch_output_sink(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Publish every batch under ``output_root`` and list what was published."""
+    (files,) = _tables(spark, tables_dir, "feed_files")
+    selected = batch_files.batch_file_scan(files, _current(spark, tables_dir))
+    rows = batch.batch_extract(transaction_fund_extract(spark, tables_dir), selected)
+    batches = selected.where(F.col("src_sys").isNotNull()).select("batch_date", "src_sys")
+    root = output_root or new_work_dir(spark, "published")
+    return batch.publish_batches(spark, rows, batches, root)

@@ -74,3 +74,11 @@ def keyed_overrides(
     for dst in columns:
         joined = joined.withColumn(dst, F.coalesce(F.col(f"__o_{dst}"), F.col(dst)))
     return joined.drop("__okey", *[f"__o_{dst}" for dst in columns])
+
+
+# Allowed codes of each source system that sends files; exact comparison.
+LOOKUP_FILTER_SQL = """
+SELECT DISTINCT v.src_sys, v.fin_trans_cd
+FROM fin_trans_val v
+WHERE v.src_sys IN (SELECT src_sys FROM feed_files WHERE src_sys IS NOT NULL)
+"""

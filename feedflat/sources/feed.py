@@ -81,20 +81,23 @@ def _unpack_parsed(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def parse_current_records(events: DataFrame) -> DataFrame:
+def parse_current_records(events: DataFrame, partitions: int | None = None) -> DataFrame:
     """Current records (see :func:`current_feed_records`), parsed.
 
-    The XML is parsed before the de-duplicating shuffle, on the map side, and
-    the shuffle carries the parsed struct (only the declared paths) instead of
-    the raw text. The aggregation also keeps later filters on parsed fields
-    from being pushed below the parse, where Catalyst would copy the parser
-    into every field reference.
+    Records are shuffled once, by their key, and parsed inside the
+    de-duplicating aggregation right after the shuffle, so the parse runs in
+    every shuffle partition whatever the layout of the input files. Parsing
+    inside the aggregation also keeps later filters on parsed fields from
+    being pushed below the parse, where Catalyst would copy the parser into
+    every field reference.
     """
     latest = events.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     current = events.join(latest, ["file_name", "landed_at"], "left_semi")
-    parsed = current.groupBy("file_name", "record_no", "landed_at").agg(
-        F.first(_parsed_struct(F.col("payload"))).alias("__p")
-    )
+    key = ["file_name", "record_no", "landed_at"]
+    # Hash-partitioning on the full record key spreads a large file over all
+    # tasks; the aggregation reuses this partitioning, so it is the only shuffle.
+    spread = current.repartition(*key) if partitions is None else current.repartition(partitions, *key)
+    parsed = spread.groupBy(*key).agg(F.first(_parsed_struct(F.col("payload"))).alias("__p"))
     return _unpack_parsed(parsed, "__p")
 
 
@@ -114,3 +117,12 @@ def parse_events(records: DataFrame, payload_col: str = "payload") -> DataFrame:
         .withColumn("event", F.when(ok, F.col("__parsed").dropFields(CORRUPT_COLUMN)))
         .drop("__parsed", payload_col)
     )
+
+
+# Latest landing of each file, loader repeats counted once.
+CURRENT_FEED_RECORDS_SQL = """
+SELECT DISTINCT e.file_name, e.record_no, e.landed_at, e.payload
+FROM commission_events e
+JOIN (SELECT file_name, max(landed_at) AS landed_at FROM commission_events GROUP BY file_name) l
+  ON e.file_name = l.file_name AND e.landed_at = l.landed_at
+"""
