@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The parsed event struct has more nested fields than the default limit
+    # of 100, which would switch whole-stage code generation off for every
+    # operator that carries it; measured faster with the limit raised.
+    "spark.sql.codegen.maxFields": "2000",
 }
 
 

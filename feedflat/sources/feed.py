@@ -49,7 +49,16 @@ def latest_file_landings(feed_files: DataFrame) -> DataFrame:
 
 
 _ROOT_OPEN = rf"^\s*(?:<\?xml[^>]*\?>\s*)?<{ROW_TAG}(?:[\s/>])"
-_ROOT_CLOSE = rf"(?:</{ROW_TAG}\s*>|<{ROW_TAG}(?:\s[^>]*)?/>)\s*$"
+# Checked on the last characters only: an unanchored pattern over the whole
+# text would be tried at every position.
+_TAIL = 80
+_ROOT_CLOSE = rf"</{ROW_TAG}\s*>\s*$"
+_EMPTY_ROOT = rf"^\s*(?:<\?xml[^>]*\?>\s*)?<{ROW_TAG}(?:\s[^<>]*)?/>\s*$"
+
+
+def _root_closed(payload: Column) -> Column:
+    """The text ends with the root's end tag, or is one empty root element."""
+    return F.substring(payload, -_TAIL, _TAIL).rlike(_ROOT_CLOSE) | payload.rlike(_EMPTY_ROOT)
 
 
 def well_formed(payload: Column, parsed: Column) -> Column:
@@ -59,7 +68,7 @@ def well_formed(payload: Column, parsed: Column) -> Column:
         parsed.isNotNull()
         & parsed[CORRUPT_COLUMN].isNull()
         & payload.rlike(_ROOT_OPEN)
-        & payload.rlike(_ROOT_CLOSE)
+        & _root_closed(payload)
     )
 
 
@@ -67,7 +76,7 @@ def _parsed_struct(payload: Column) -> Column:
     """The parsed record and its root-element check, computed together."""
     return F.struct(
         F.from_xml(payload, EVENT_SCHEMA_WITH_CORRUPT, XML_OPTIONS).alias("parsed"),
-        (payload.rlike(_ROOT_OPEN) & payload.rlike(_ROOT_CLOSE)).alias("root_ok"),
+        (payload.rlike(_ROOT_OPEN) & _root_closed(payload)).alias("root_ok"),
     )
 
 
