@@ -40,6 +40,10 @@ def _plain_digits(sign: Column, lead: Column, frac: Column, exp: Column) -> Colu
     return F.concat(sign, F.when(exp < 0, small).otherwise(big))
 
 
+def _at_least_two_digits(s: Column) -> Column:
+    return F.lpad(s, F.greatest(F.length(s), F.lit(2)), F.lit("0"))
+
+
 def python_float_text(x: Column) -> Column:
     """Text of a double as Python's ``repr`` prints it (``nan``, ``inf``,
     ``1000.0``, ``1e-05``, ``1.5e+16``)."""
@@ -62,7 +66,7 @@ def _float_text_of(x: Column, s: Column) -> Column:
         F.when(mantissa_frac == "", F.lit("")).otherwise(F.concat(F.lit("."), mantissa_frac)),
         F.lit("e"),
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        _at_least_two_digits(F.abs(exp).cast("string")),
     )
     return (
         F.when(F.isnan(x), F.lit("nan"))

@@ -18,6 +18,12 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")
 
 
+def optional_field(col: Column, default: str = "") -> Column:
+    """The value at a nested path, or ``default`` when any step of the path is
+    absent (struct access already yields null for a missing step)."""
+    return F.coalesce(col, F.lit(default))
+
+
 def blank_if_null(col: Column) -> Column:
     """Absent values print as empty text."""
-    return F.coalesce(col, F.lit(""))
+    return optional_field(col, "")

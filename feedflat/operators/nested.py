@@ -41,6 +41,11 @@ def nested_projection(df: DataFrame, fields: Mapping[str, Column], keep: list[st
     return df.select(*keep, *[c.alias(name) for name, c in fields.items()])
 
 
+def placeholder_columns(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Append constant text columns that fill a target layout."""
+    return df.select("*", *[F.lit(v).alias(name) for name, v in values.items()])
+
+
 def explode_children(df: DataFrame, group: Column, member: str = "member", position: str = "pos") -> DataFrame:
     """One row per member of ``group`` with its 1-based position; the parent's
     columns are copied onto each row. A parent without members yields nothing."""

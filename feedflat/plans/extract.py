@@ -18,7 +18,13 @@ from feedflat.functions.expr import per_session
 from feedflat.functions.numbers import sign_split_value
 from feedflat.functions.text import blank_if_null
 from feedflat.operators.lookups import keyed_overrides, latest_override
-from feedflat.operators.nested import explode_children, first_matching, one_or_many, positional_member
+from feedflat.operators.nested import (
+    explode_children,
+    first_matching,
+    one_or_many,
+    placeholder_columns,
+    positional_member,
+)
 from feedflat.plans import paths as P
 
 KEY = ["file_name", "record_no"]
@@ -267,11 +273,15 @@ def transaction_fund_extract(emitted: DataFrame, overrides: DataFrame | None = N
         events = keyed_overrides(events, winning_overrides(overrides), "TRANS_SEQ_NUM", "trans_seq_num", OVERRIDE_COLUMNS)
     event_names = [c for c in event_columns()]
     lines = explode_fund_lines(events, event_names)
-    constants = {"GAIN_AMT": F.lit(ZERO_AMOUNT), "LOSS_AMT": F.lit(ZERO_AMOUNT)}
+    filled = placeholder_columns(lines, placeholder_values())
+    return filled.select(*FUND_KEY, *[F.col(f"`{name}`") for name in EXTRACT_COLUMNS])
+
+
+def placeholder_values() -> dict[str, str]:
+    """Constant columns of the layout: the zero gain and loss amounts and the
+    placeholder pairs."""
+    values = {"GAIN_AMT": ZERO_AMOUNT, "LOSS_AMT": ZERO_AMOUNT}
     for name in PLACEHOLDER_NAMES:
-        constants[name] = F.lit(PLACEHOLDER_VALUE)
-        constants[f"{name}_DESC"] = F.lit(PLACEHOLDER_DESC)
-    out = []
-    for name in EXTRACT_COLUMNS:
-        out.append(constants[name].alias(name) if name in constants else F.col(f"`{name}`"))
-    return lines.select(*FUND_KEY, *out)
+        values[name] = PLACEHOLDER_VALUE
+        values[f"{name}_DESC"] = PLACEHOLDER_DESC
+    return values

@@ -7,7 +7,9 @@ are never picked up by any batch and are reported instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflat.sources.feed import latest_file_landings
@@ -47,12 +49,34 @@ def unmatched_landing_files(feed_files: DataFrame, current_records: DataFrame) -
     return out.select("file_name", "landed_at", "src_sys", F.col("landings").cast("bigint"), "records")
 
 
+def _checked_date(batch_date: str) -> str:
+    if not re.fullmatch(r"[0-9]{8}", batch_date):
+        raise ValueError(f"batch date must be eight digits, got {batch_date!r}")
+    return batch_date
+
+
 def files_for_batch(feed_files: DataFrame, batch_date: str) -> DataFrame:
     """The files one batch date selects (the daily job's input list)."""
-    pattern = rf"^[a-zA-Z]*_{batch_date}"
+    pattern = rf"^[a-zA-Z]*_{_checked_date(batch_date)}"
     return latest_file_landings(feed_files).where(F.col("file_name").rlike(pattern))
 
 
+def landed_documents_for_batch(spark: SparkSession, landing_dir: str, batch_date: str) -> DataFrame:
+    """Parsed events of the documents in ``landing_dir`` that one batch date
+    selects by name, whatever their extension.
+
+    The listing is pruned with a file-name glob before any file is opened;
+    the exact rule (letters only before the underscore) is then applied to
+    each record's file name.
+    """
+    from feedflat.sources.xml_documents import parse_documents
+
+    d = _checked_date(batch_date)
+    parsed = parse_documents(spark, landing_dir, path_glob=f"*_{d}*")
+    name = F.regexp_extract(F.col("document"), r"([^/]*)$", 1)
+    return parsed.where(name.rlike(rf"^[a-zA-Z]*_{d}"))
+
+
 # Reference SQL (DuckDB) for the two file listings.
 _LATEST_LANDING = """
 WITH landing AS (

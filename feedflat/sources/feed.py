@@ -72,7 +72,7 @@ def well_formed(payload: Column, parsed: Column) -> Column:
     )
 
 
-def _parsed_struct(payload: Column) -> Column:
+def parsed_struct(payload: Column) -> Column:
     """The parsed record and its root-element check, computed together."""
     return F.struct(
         F.from_xml(payload, EVENT_SCHEMA_WITH_CORRUPT, XML_OPTIONS).alias("parsed"),
@@ -80,7 +80,8 @@ def _parsed_struct(payload: Column) -> Column:
     )
 
 
-def _unpack_parsed(df: DataFrame, col: str) -> DataFrame:
+def unpack_parsed(df: DataFrame, col: str) -> DataFrame:
+    """Replace the :func:`parsed_struct` column ``col`` by ``well_formed`` and ``event``."""
     p = F.col(col)
     ok = p["parsed"].isNotNull() & p["parsed"][CORRUPT_COLUMN].isNull() & p["root_ok"]
     return (
@@ -106,8 +107,8 @@ def parse_current_records(events: DataFrame, partitions: int | None = None) -> D
     # Hash-partitioning on the full record key spreads a large file over all
     # tasks; the aggregation reuses this partitioning, so it is the only shuffle.
     spread = current.repartition(*key) if partitions is None else current.repartition(partitions, *key)
-    parsed = spread.groupBy(*key).agg(F.first(_parsed_struct(F.col("payload"))).alias("__p"))
-    return _unpack_parsed(parsed, "__p")
+    parsed = spread.groupBy(*key).agg(F.first(parsed_struct(F.col("payload"))).alias("__p"))
+    return unpack_parsed(parsed, "__p")
 
 
 def parse_events(records: DataFrame, payload_col: str = "payload") -> DataFrame:
