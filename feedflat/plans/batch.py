@@ -51,14 +51,16 @@ def publish_batches(spark: SparkSession, batch_rows: DataFrame, batches: DataFra
     wanted = batches.select(
         output_name(F.col("src_sys"), F.col("batch_date")).alias(OUTPUT_COLUMN), "batch_date", "src_sys"
     ).distinct()
-    written = written_line_counts(spark, root)
-    empty = wanted.join(written, OUTPUT_COLUMN, "left_anti")
-    # Batches without rows: one header-only file each. The list holds one
-    # name per batch date and source system, never data rows.
-    for row in empty.select(OUTPUT_COLUMN).collect():
-        header_only = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS))
-        delimited_sink(header_only, f"{root}/{OUTPUT_COLUMN}={row[OUTPUT_COLUMN]}", EXTRACT_COLUMNS)
-    listing = wanted.join(written_line_counts(spark, root), OUTPUT_COLUMN, "left")
+    # One row per published batch: small, whatever the data size.
+    written = {r[OUTPUT_COLUMN]: r["data_rows"] for r in written_line_counts(spark, root).collect()}
+    header_only = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS))
+    for row in wanted.select(OUTPUT_COLUMN).collect():
+        name = row[OUTPUT_COLUMN]
+        if name not in written:
+            delimited_sink(header_only, f"{root}/{OUTPUT_COLUMN}={name}", EXTRACT_COLUMNS)
+            written[name] = 0
+    counts = spark.createDataFrame(list(written.items()), f"{OUTPUT_COLUMN} string, data_rows bigint")
+    listing = wanted.join(counts, OUTPUT_COLUMN, "left")
     return listing.select(
         OUTPUT_COLUMN, "batch_date", "src_sys", F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows")
     )

@@ -16,10 +16,11 @@ from feedflat.operators.nested import first_element, only_member
 FACT_PREFIX = "__fact_"
 
 
-def _build() -> dict[str, Column]:
-    """Column expressions of every block; built on first use because Columns
-    need an active Spark session."""
-    EVENT = F.col("event")
+def _build(root: Column | None = None) -> dict[str, Column]:
+    """Column expressions of every block, below ``root`` (the ``event``
+    column by default); built on first use because Columns need an active
+    Spark session."""
+    EVENT = F.col("event") if root is None else root
     TRX_NUM = EVENT["TrxNum"]
     POLICY = EVENT["PolicyHdr"]
     POL = POLICY["PolicyHdrData"]["PolicyHdrData"]
@@ -114,7 +115,7 @@ def _build_groups(p: dict[str, Column]) -> dict[str, dict[str, Column]]:
         "LastPolicyStatus": RES["LastPolicyStatus"],
     }
     # Normalized dates and the interest amount, computed once per event by
-    # feedflat.plans.status.with_event_facts and referenced by name.
+    # feedflat.plans.status.event_facts and referenced by name.
     NORMALIZED_DATES = {name: F.col(f"{FACT_PREFIX}{name}") for name in DATE_FIELDS}
     CUM_INTEREST_VALUE = F.col(f"{FACT_PREFIX}CumInterest")
     return {
@@ -128,6 +129,13 @@ def _build_groups(p: dict[str, Column]) -> dict[str, dict[str, Column]]:
 _CACHE: dict[int, dict] = {}
 
 
+def fields_below(root: Column) -> dict:
+    """The same paths below another struct column holding a parsed event."""
+    p = _build(root)
+    p.update(_build_groups(p))
+    return p
+
+
 def _all() -> dict:
     """Built once per Spark context (Columns are JVM objects of one context)."""
     from pyspark import SparkContext

@@ -7,7 +7,7 @@ allocation count are not part of these rules. Empty text passes except for
 dates and the interest amount.
 
 Rules read the per-event facts added by
-:func:`feedflat.plans.status.with_event_facts`.
+:func:`feedflat.plans.status.event_facts`.
 """
 
 from __future__ import annotations

@@ -27,18 +27,24 @@ from feedflat.sources.feed import latest_file_landings, parse_current_records
 EMITTED, SKIPPED, REJECTED = "emitted", "skipped", "rejected"
 
 
+def event_facts(event) -> dict:
+    """Values several rules and columns need, computed once per event: the
+    seven normalized dates and the interest amount as a number."""
+    fields = P.fields_below(event)
+    facts = {f"{P.FACT_PREFIX}{name}": D.normalize_date(c) for name, c in fields["DATE_FIELDS"].items()}
+    facts[f"{P.FACT_PREFIX}CumInterest"] = read_number(fields["RES"]["CumInterest"])
+    return facts
+
+
 def with_event_facts(parsed: DataFrame) -> DataFrame:
-    """Add the values several rules and columns need, computed once per event:
-    the seven normalized dates and the interest amount as a number."""
-    facts = [D.normalize_date(c).alias(f"{P.FACT_PREFIX}{name}") for name, c in P.DATE_FIELDS.items()]
-    facts.append(read_number(P.RES["CumInterest"]).alias(f"{P.FACT_PREFIX}CumInterest"))
-    return parsed.select("*", *facts)
+    """Add :func:`event_facts` to records that carry an ``event`` column."""
+    return parsed.select("*", *[c.alias(n) for n, c in event_facts(F.col("event")).items()])
 
 
 def parsed_current_records(events: DataFrame) -> DataFrame:
     """Current records with their parsed ``event``, ``well_formed`` flag and
     per-event facts."""
-    return with_event_facts(parse_current_records(events))
+    return parse_current_records(events, facts=event_facts)
 
 
 def with_source_system(parsed: DataFrame, feed_files: DataFrame) -> DataFrame:

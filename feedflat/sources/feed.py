@@ -91,7 +91,7 @@ def unpack_parsed(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def parse_current_records(events: DataFrame, partitions: int | None = None) -> DataFrame:
+def parse_current_records(events: DataFrame, partitions: int | None = None, facts=None) -> DataFrame:
     """Current records (see :func:`current_feed_records`), parsed.
 
     Records are shuffled once, by their key, and parsed inside the
@@ -100,6 +100,10 @@ def parse_current_records(events: DataFrame, partitions: int | None = None) -> D
     inside the aggregation also keeps later filters on parsed fields from
     being pushed below the parse, where Catalyst would copy the parser into
     every field reference.
+
+    ``facts`` maps the parsed record (a struct Column) to named columns that
+    are computed once per record in the same place, for values that several
+    later filters and projections use.
     """
     latest = events.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     current = events.join(latest, ["file_name", "landed_at"], "left_semi")
@@ -107,7 +111,9 @@ def parse_current_records(events: DataFrame, partitions: int | None = None) -> D
     # Hash-partitioning on the full record key spreads a large file over all
     # tasks; the aggregation reuses this partitioning, so it is the only shuffle.
     spread = current.repartition(*key) if partitions is None else current.repartition(partitions, *key)
-    parsed = spread.groupBy(*key).agg(F.first(parsed_struct(F.col("payload"))).alias("__p"))
+    first = F.first(parsed_struct(F.col("payload")))
+    extra = facts(first["parsed"]) if facts else {}
+    parsed = spread.groupBy(*key).agg(first.alias("__p"), *[c.alias(n) for n, c in extra.items()])
     return unpack_parsed(parsed, "__p")
 
 

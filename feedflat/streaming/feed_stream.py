@@ -21,10 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedflat.plans import extract as X
 from feedflat.plans import paths as P
 from feedflat.plans import status as S
-from feedflat.plans.status import with_allowed_flag, with_event_facts, with_source_system
+from feedflat.plans.status import parsed_current_records, with_allowed_flag, with_source_system
 from feedflat.operators.lookups import lookup_filter
 from feedflat.operators.nested import one_or_many
-from feedflat.sources.feed import parse_current_records
 
 EVENT_COLUMNS = "file_name string, record_no int, landed_at timestamp_ntz, payload string"
 
@@ -40,7 +39,7 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 
 def _screened_batch(batch: DataFrame, feed_files: DataFrame, codes: DataFrame) -> DataFrame:
-    parsed = with_event_facts(parse_current_records(batch))
+    parsed = parsed_current_records(batch)
     parsed = with_source_system(parsed, feed_files)
     return with_allowed_flag(parsed, lookup_filter(codes, feed_files))
 
