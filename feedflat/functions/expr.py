@@ -20,7 +20,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-_SESSION_CACHE: dict[tuple, object] = {}
+_SESSION_CACHE: dict = {"context": None, "values": {}}
 
 
 def per_session(fn: Callable) -> Callable:
@@ -34,10 +34,14 @@ def per_session(fn: Callable) -> Callable:
     def wrapper(*args):
         from pyspark import SparkContext
 
-        key = (id(SparkContext._active_spark_context), fn.__module__, fn.__qualname__, args)
-        if key not in _SESSION_CACHE:
-            _SESSION_CACHE[key] = fn(*args)
-        return _SESSION_CACHE[key]
+        sc = SparkContext._active_spark_context
+        if _SESSION_CACHE["context"] is not sc:
+            _SESSION_CACHE["context"], _SESSION_CACHE["values"] = sc, {}
+        key = (fn.__module__, fn.__qualname__, args)
+        values = _SESSION_CACHE["values"]
+        if key not in values:
+            values[key] = fn(*args)
+        return values[key]
 
     wrapper.__doc__ = fn.__doc__
     wrapper.__name__ = fn.__name__

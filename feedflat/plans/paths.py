@@ -126,7 +126,7 @@ def _build_groups(p: dict[str, Column]) -> dict[str, dict[str, Column]]:
     }
 
 
-_CACHE: dict[int, dict] = {}
+_CACHE: dict[str, object] = {}
 
 
 def fields_below(root: Column) -> dict:
@@ -140,13 +140,12 @@ def _all() -> dict:
     """Built once per Spark context (Columns are JVM objects of one context)."""
     from pyspark import SparkContext
 
-    key = id(SparkContext._active_spark_context)
-    if key not in _CACHE:
+    sc = SparkContext._active_spark_context
+    if _CACHE.get("context") is not sc:
         p = _build()
         p.update(_build_groups(p))
-        _CACHE.clear()
-        _CACHE[key] = p
-    return _CACHE[key]
+        _CACHE["context"], _CACHE["paths"] = sc, p
+    return _CACHE["paths"]
 
 
 def __getattr__(name: str):
