@@ -23,7 +23,7 @@ def source_order(df: DataFrame, keys: Sequence[str], name: str = "row_num", part
     layout, so reading it partition by partition follows the numbering.
     """
     keys = list(keys)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

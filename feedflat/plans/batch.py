@@ -2,9 +2,9 @@
 
 A batch is one batch date and one source system. Its published name is
 ``<src_sys>MD_<batch_date>.txt``. Publishing writes a folder of that name
-holding the batch's delimited part files (one per writing task, each with its
-header), replacing only the batches being written; a batch with no rows gets
-a header-only file.
+holding the batch's delimited part files (one for a small batch, several for
+a large one, each with its header), replacing only the batches being written;
+a batch with no rows gets a header-only file.
 """
 
 from __future__ import annotations
@@ -46,6 +46,10 @@ def publish_batches(spark: SparkSession, batch_rows: DataFrame, batches: DataFra
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = batch_rows.withColumn(OUTPUT_COLUMN, output_name(F.col("src_sys"), F.col("batch_date")))
+    # Rebalance on the batch: a small batch lands in one task (one part
+    # file), while adaptive execution splits a large batch over several tasks
+    # by size, so no task writes a whole oversized batch.
+    rows = rows.hint("rebalance", OUTPUT_COLUMN)
     delimited_sink(rows, root, EXTRACT_COLUMNS, mode="overwrite", partition_by=[OUTPUT_COLUMN])
 
     wanted = batches.select(
