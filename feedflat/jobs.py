@@ -359,3 +359,27 @@ def batch_output_sink(spark: SparkSession, tables_dir: str, output_root: str | N
     batches = selected.where(F.col("src_sys").isNotNull()).select("batch_date", "src_sys")
     root = output_root or new_work_dir(spark, "published")
     return batch.publish_batches(spark, rows, batches, root)
+
+
+def late_processed_events(spark: SparkSession, tables_dir: str, late_after_days: int = 7) -> DataFrame:
+    """Per published batch: emitted events, those processed more than
+    ``late_after_days`` days before the batch date, and the largest lag.
+
+    Late rows are events a file delivers long after they were processed; a
+    batch with many of them points at a delayed feed. Events with the no-date
+    sentinel are not counted as late. Aggregated per batch with map-side
+    partial counts, so a batch holding a large share of the events costs no
+    more than the others.
+    """
+    (files,) = _tables(spark, tables_dir, "feed_files")
+    selected = batch_files.batch_file_scan(files, _current(spark, tables_dir))
+    batches = selected.where(F.col("src_sys").isNotNull()).select("file_name", "batch_date", "src_sys")
+    processed = F.try_to_date(P.NORMALIZED_DATES["ProcessedDate"], "yyyyMMdd")
+    events = _emitted(spark, tables_dir).select("file_name", processed.alias("processed"))
+    tagged = events.join(batches, "file_name")
+    lag = F.datediff(F.try_to_date(F.col("batch_date"), "yyyyMMdd"), F.col("processed"))
+    return tagged.groupBy("batch_date", "src_sys").agg(
+        F.count(F.lit(1)).alias("emitted_events"),
+        F.count(F.when(lag > late_after_days, 1)).alias("late_events"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -363,3 +365,22 @@ def test_transaction_fund_extract_shape(spark, tables_dir, feed):
     rows = df.collect()
     assert len(rows) == n_expected
     assert all(v is not None for row in rows for v in row)
+
+
+def test_late_processed_events(spark, tables_dir, feed):
+    files = B.latest_files(feed["files"])
+    per_batch = {}
+    for f, r, root in emitted(feed):
+        la, src, _ = files.get(f, (None, None, 0))
+        m = re.match(r"^[a-zA-Z]*_([0-9]{8})", f)
+        if src is None or m is None:
+            continue
+        d = B.normalize_date(B.text(root.find(B.TRX + "ProcessedDate")))
+        key = (m.group(1), src)
+        e, late, mx = per_batch.get(key, (0, 0, None))
+        lag = None
+        if d != B.SENTINEL:
+            lag = (datetime.strptime(m.group(1), "%Y%m%d") - datetime.strptime(d, "%Y%m%d")).days
+        per_batch[key] = (e + 1, late + (1 if lag is not None and lag > 7 else 0),
+                          lag if mx is None else (mx if lag is None else max(mx, lag)))
+    check(spark, tables_dir, "late_processed_events", [(*k, *v) for k, v in per_batch.items()])
