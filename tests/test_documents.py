@@ -9,7 +9,7 @@ import os
 import tempfile
 
 from feedflat.sources.batch_files import landed_documents_for_batch
-from feedflat.sources.xml_documents import failed_documents, parse_documents, readable_documents
+from feedflat.sources.xml_documents import failed_documents, parse_documents, readable_documents, xml_file_records
 
 
 def _event(n):
@@ -48,3 +48,11 @@ def test_batch_selects_by_name(spark):
     _write(d, "RtlCommExtract_20230302000.txt", [_event(4)])
     rows = landed_documents_for_batch(spark, d, "20230301").select("event.TrxNum").collect()
     assert [r[0] for r in rows] == ["1"]
+
+
+def test_xml_reader_for_small_documents(spark):
+    d = tempfile.mkdtemp(prefix="docs-")
+    _write(d, "AnxCommExtract_20230301000.txt", [_event(1), _event(2)])
+    _write(d, "AnxCommExtract_20230302000.txt", [_event(3)])
+    rows = xml_file_records(spark, d).select("TrxNum", "PolicyHdr.TrxHdr.TrxHdrData.TrxHdrData.TrxTypeID._code").collect()
+    assert sorted(tuple(r) for r in rows) == [("1", "PW"), ("2", "PW"), ("3", "PW")]
