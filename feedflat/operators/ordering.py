@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedflat.session import shared_dir
+
 # monotonically_increasing_id puts the partition index above this bit.
 _PARTITION_SHIFT = 33
 
@@ -23,6 +25,7 @@ def source_order(df: DataFrame, keys: Sequence[str], name: str = "row_num", part
     layout, so reading it partition by partition follows the numbering.
     """
     keys = list(keys)
+    shared_dir(df.sparkSession)  # checkpoints need the shared folder
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         df.repartitionByRange(n, *keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables,
-    named by ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    named by ``spark.checkpoint.dir``.
+
+    In local mode, where the machine's own disk is shared by every task, a
+    fresh temporary folder is used when none is set; on a cluster the setting
+    is required.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedflat-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
