@@ -61,17 +61,6 @@ def _root_closed(payload: Column) -> Column:
     return F.substring(payload, -_TAIL, _TAIL).rlike(_ROOT_CLOSE) | payload.rlike(_EMPTY_ROOT)
 
 
-def well_formed(payload: Column, parsed: Column) -> Column:
-    """True when the XML parser accepted the text and its root element is the
-    event tag, with nothing after the root's end."""
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT_COLUMN].isNull()
-        & payload.rlike(_ROOT_OPEN)
-        & _root_closed(payload)
-    )
-
-
 def parsed_struct(payload: Column) -> Column:
     """The parsed record and its root-element check, computed together."""
     return F.struct(
@@ -117,24 +106,6 @@ def parse_current_records(events: DataFrame, partitions: int | None = None, fact
     return unpack_parsed(parsed, "__p")
 
 
-def parse_events(records: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Parse each record's XML text into the declared nested ``event`` struct.
-
-    Adds ``well_formed`` and ``event`` (null when the text is not well-formed)
-    and drops the payload text. Parsing runs on the JVM through ``from_xml``;
-    no record leaves its partition.
-    """
-    payload = F.col(payload_col)
-    parsed = F.from_xml(payload, EVENT_SCHEMA_WITH_CORRUPT, XML_OPTIONS)
-    with_parsed = records.withColumn("__parsed", parsed)
-    ok = well_formed(F.col(payload_col), F.col("__parsed"))
-    return (
-        with_parsed.withColumn("well_formed", ok)
-        .withColumn("event", F.when(ok, F.col("__parsed").dropFields(CORRUPT_COLUMN)))
-        .drop("__parsed", payload_col)
-    )
-
-
 # Latest landing of each file, loader repeats counted once.
 CURRENT_FEED_RECORDS_SQL = """
 SELECT DISTINCT e.file_name, e.record_no, e.landed_at, e.payload
