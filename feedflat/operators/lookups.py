@@ -7,6 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest allow-list, in rows, that is shipped whole to every task. A row is
+# two short codes, so this bound keeps the broadcast table to a few tens of MB.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows. A larger table is
+    returned unmarked, so Spark plans a shuffled join for it (or still
+    broadcasts it when adaptive execution measures it small enough).
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
 
 def lookup_filter(codes: DataFrame, systems: DataFrame) -> DataFrame:
     """Distinct (src_sys, fin_trans_cd) pairs of the code table for the source
@@ -25,20 +40,23 @@ def lookup_filter(codes: DataFrame, systems: DataFrame) -> DataFrame:
     )
 
 
-def allowlist_semi_join(df: DataFrame, allowed: DataFrame, on: Sequence[tuple[str, str]]) -> DataFrame:
+def allowlist_semi_join(
+    df: DataFrame, allowed: DataFrame, on: Sequence[tuple[str, str]], max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Keep the rows of ``df`` whose key equals a row of ``allowed``.
 
     ``on`` pairs a column of ``df`` with a column of ``allowed``. A semi join
     never multiplies rows, so repeated allowed codes are harmless; an empty
-    allow-list keeps nothing. The allow-list is a small reference table (its
-    size does not grow with the feed) and is broadcast.
+    allow-list keeps nothing. The allow-list comes from a reference table
+    whose size does not grow with the feed; it is broadcast after its size is
+    checked (:func:`bounded_broadcast`).
     """
     right = allowed.select(*[F.col(r).alias(f"__k{i}") for i, (_, r) in enumerate(on)])
     cond = None
     for i, (left, _) in enumerate(on):
         c = df[left] == F.col(f"__k{i}")
         cond = c if cond is None else cond & c
-    return df.join(F.broadcast(right), cond, "left_semi")
+    return df.join(bounded_broadcast(right, max_broadcast_rows), cond, "left_semi")
 
 
 def latest_override(overrides: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

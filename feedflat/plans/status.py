@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedflat.functions import dates as D
 from feedflat.functions.expr import per_session
 from feedflat.functions.numbers import read_number
-from feedflat.operators.lookups import lookup_filter
+from feedflat.operators.lookups import bounded_broadcast, lookup_filter
 from feedflat.operators.quality import failed_checks, passes_all
 from feedflat.plans import paths as P
 from feedflat.plans.rules import MALFORMED, allocation_rule, event_rules, type_code_rule
@@ -62,13 +62,14 @@ def with_allowed_flag(df: DataFrame, allowed: DataFrame) -> DataFrame:
     """Flag records whose raw type code is allowed for their source system.
 
     ``allowed`` has one row per (src_sys, fin_trans_cd); it comes from the code
-    table, whose size does not grow with the feed, and is broadcast.
+    table, whose size does not grow with the feed, and is broadcast once its
+    size is checked.
     """
     a = allowed.select(
         F.col("src_sys").alias("__a_sys"), F.col("fin_trans_cd").alias("__a_cd"), F.lit(True).alias("__allowed")
     )
     joined = df.join(
-        F.broadcast(a),
+        bounded_broadcast(a),
         (df["src_sys"] == F.col("__a_sys")) & (P.TYPE_CODE == F.col("__a_cd")),
         "left",
     )
