@@ -44,18 +44,21 @@ def current_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.current_feed_records(events)
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, tables_dir: str, blocks=None, facts=None) -> DataFrame:
+    """Current records parsed; ``blocks`` and ``facts`` limit the parse to
+    what a job reads (see :func:`parsed_current_records`)."""
     (events,) = _tables(spark, tables_dir, "commission_events")
-    return parsed_current_records(events)
+    return parsed_current_records(events, blocks, facts)
 
 
-def _readable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parsed(spark, tables_dir).where("well_formed")
+def _readable(spark: SparkSession, tables_dir: str, blocks=None, facts=None) -> DataFrame:
+    return _parsed(spark, tables_dir, blocks, facts).where("well_formed")
 
 
 def xml_record_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every current record; expose identity and repeating-group sizes."""
-    parsed = _parsed(spark, tables_dir)
+    blocks = ("TRX_NUM", "POL", "TRX", "ALLOCATIONS", "RESULT_HEADERS", "ROLES", "CASH_DETAILS")
+    parsed = _parsed(spark, tables_dir, blocks)
     ok = F.col("well_formed")
 
     def when_ok(c):
@@ -85,12 +88,13 @@ def lookup_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allowlist_semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose raw type code is allowed for their file's source system."""
-    return _allowed_events(spark, tables_dir).select(*KEY, "src_sys", "type_code")
+    return _allowed_events(spark, tables_dir, ("TRX",)).select(*KEY, "src_sys", "type_code")
 
 
-def _allowed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _allowed_events(spark: SparkSession, tables_dir: str, blocks, facts=None) -> DataFrame:
     codes, files = _tables(spark, tables_dir, "fin_trans_val", "feed_files")
-    parsed = with_source_system(_readable(spark, tables_dir), files).withColumn("type_code", P.TYPE_CODE)
+    readable = _readable(spark, tables_dir, blocks, facts)
+    parsed = with_source_system(readable, files).withColumn("type_code", P.TYPE_CODE)
     allowed = lookups.lookup_filter(codes, files)
     return lookups.allowlist_semi_join(parsed, allowed, [("src_sys", "src_sys"), ("type_code", "fin_trans_cd")])
 
@@ -98,7 +102,7 @@ def _allowed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def allowed_fund_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each allocation of each allowed record, with its normalized processed
     date and padded fund number."""
-    allowed = _allowed_events(spark, tables_dir)
+    allowed = _allowed_events(spark, tables_dir, ("TRX_NUM", "TRX", "ALLOCATIONS"), ("ProcessedDate",))
     rows = allowed.select(
         *KEY,
         P.TRX_NUM.alias("TRANS_SEQ_NUM"),
@@ -209,7 +213,7 @@ def transaction_fund_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every present date element with its raw text and normalized value."""
-    readable = _readable(spark, tables_dir)
+    readable = _readable(spark, tables_dir, ("TRX", "POL", "COVERS"), tuple(P.DATE_FIELDS))
     entries = F.array(
         *[
             F.struct(F.lit(name).alias("element"), c.alias("raw"), P.NORMALIZED_DATES[name].alias("normalized"))
@@ -221,7 +225,7 @@ def normalize_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reversal_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir)
+    readable = _readable(spark, tables_dir, ("TRX",), ("ReversalDate",))
     raw = P.TRX["ReversalDate"]
     rows = readable.where(raw.isNotNull()).select(
         *KEY, raw.alias("raw"), P.NORMALIZED_DATES["ReversalDate"].alias("normalized")
@@ -231,7 +235,7 @@ def reversal_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reclassify_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir).where(P.TYPE_CODE.isNotNull())
+    readable = _readable(spark, tables_dir, ("TRX", "TCASH", "POL", "TDISB")).where(P.TYPE_CODE.isNotNull())
     ident = X.identity_columns()
     return readable.select(
         *KEY, P.TYPE_CODE.alias("raw_code"), ident["TRANS_CD"].alias("TRANS_CD"), ident["TRANS_CD_DESC"].alias("TRANS_CD_DESC")
@@ -239,14 +243,14 @@ def reclassify_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zero_pad_fund_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir).select(*KEY, P.ALLOCATIONS.alias("__allocs"))
+    readable = _readable(spark, tables_dir, ("ALLOCATIONS",)).select(*KEY, P.ALLOCATIONS.alias("__allocs"))
     lines = explode_children(readable, F.col("__allocs"), member="__alloc", position="fund_pos")
     raw = P.allocation_data(F.col("__alloc"))["Fund"]["_code"]
     return lines.select(*KEY, "fund_pos", raw.alias("raw_code"), C.zero_pad(raw).alias("FUND_NUMBER"))
 
 
 def explode_fund_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir).select(
+    readable = _readable(spark, tables_dir, ("TRX_NUM", "POL", "ALLOCATIONS")).select(
         *KEY, P.TRX_NUM.alias("trx_num"), P.POL["PolicyNumber"].alias("policy_number"), P.ALLOCATIONS.alias("__allocs")
     )
     lines = explode_children(readable, F.col("__allocs"), member="__alloc", position="fund_pos")
@@ -263,7 +267,7 @@ def explode_fund_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sign_split_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir)
+    readable = _readable(spark, tables_dir, ("RES",), ("CumInterest",))
     raw = P.RES["CumInterest"]
     rows = readable.where(raw.isNotNull()).select(*KEY, raw.alias("raw"), P.CUM_INTEREST_VALUE.alias("value"))
     loss, profit = sign_split_value(F.col("value"))
@@ -277,13 +281,13 @@ def sign_split_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def owner_residence_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir)
+    readable = _readable(spark, tables_dir, ("ROLES",))
     st, desc = X.owner_residence()
     return readable.select(*KEY, st.alias("RESDNT_ST"), desc.alias("RESDNT_ST_DESC"))
 
 
 def first_cash_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir)
+    readable = _readable(spark, tables_dir, ("CASH_DETAILS",))
     return readable.select(
         *KEY,
         one_or_many(P.CASH_DETAILS).cast("int").alias("n_cash_details"),
@@ -292,7 +296,7 @@ def first_cash_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coded_element_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir)
+    readable = _readable(spark, tables_dir, ("POL", "PRM", "TRX", "RES"))
     entries = F.array(
         *[F.struct(F.lit(name).alias("element"), c.alias("coded")) for name, c in P.CODED_FIELDS.items()]
     )

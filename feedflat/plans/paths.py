@@ -15,6 +15,25 @@ from feedflat.operators.nested import first_element, only_member
 # Prefix of the per-event derived columns (normalized dates, parsed amount).
 FACT_PREFIX = "__fact_"
 
+# Where each block below sits in the event, as a dotted element path; a job
+# that reads only some blocks parses only these subtrees.
+BLOCKS = {
+    "TRX_NUM": "TrxNum",
+    "POL": "PolicyHdr.PolicyHdrData",
+    "COVERS": "PolicyHdr.PolicyCovHdr",
+    "PRM": "PolicyHdr.PolicyPremValues",
+    "ROLES": "PolicyHdr.PolicyHdrPartyRole",
+    "CASH_DETAILS": "PolicyHdr.PolicyHdrCashDtl",
+    "DISB": "PolicyHdr.DisbHdr",
+    "ALLOCATIONS": "PolicyHdr.PolicyFundAlloc",
+    "TRX": "PolicyHdr.TrxHdr.TrxHdrData",
+    "PAY": "PolicyHdr.TrxHdr.TrxHdrPaymt",
+    "TCASH": "PolicyHdr.TrxHdr.TrxHdrCashDtl",
+    "TDISB": "PolicyHdr.TrxHdr.TrxHdrDisburse",
+    "RES": "PolicyHdr.TrxHdr.TrxRes.TrxResData",
+    "RESULT_HEADERS": "PolicyHdr.TrxHdr.TrxRes.TrxResFundResultsHdr",
+}
+
 
 def _build(root: Column | None = None) -> dict[str, Column]:
     """Column expressions of every block, below ``root`` (the ``event``

@@ -23,17 +23,24 @@ from feedflat.operators.quality import failed_checks, passes_all
 from feedflat.plans import paths as P
 from feedflat.plans.rules import MALFORMED, allocation_rule, event_rules, type_code_rule
 from feedflat.sources.feed import latest_file_landings, parse_current_records
+from feedflat.sources.schema import pruned_event_schema
 
 EMITTED, SKIPPED, REJECTED = "emitted", "skipped", "rejected"
 
 
-def event_facts(event) -> dict:
+def event_facts(event, names=None) -> dict:
     """Values several rules and columns need, computed once per event: the
-    seven normalized dates and the interest amount as a number."""
+    seven normalized dates and the interest amount as a number (fact
+    ``CumInterest``). ``names`` picks some of them; all by default."""
     fields = P.fields_below(event)
-    facts = {f"{P.FACT_PREFIX}{name}": D.normalize_date(c) for name, c in fields["DATE_FIELDS"].items()}
-    facts[f"{P.FACT_PREFIX}CumInterest"] = read_number(fields["RES"]["CumInterest"])
-    return facts
+    facts = {name: D.normalize_date(c) for name, c in fields["DATE_FIELDS"].items()}
+    facts["CumInterest"] = read_number(fields["RES"]["CumInterest"])
+    if names is not None:
+        unknown = set(names) - set(facts)
+        if unknown:
+            raise ValueError(f"unknown event facts {sorted(unknown)}")
+        facts = {n: c for n, c in facts.items() if n in names}
+    return {f"{P.FACT_PREFIX}{n}": c for n, c in facts.items()}
 
 
 def with_event_facts(parsed: DataFrame) -> DataFrame:
@@ -41,10 +48,19 @@ def with_event_facts(parsed: DataFrame) -> DataFrame:
     return parsed.select("*", *[c.alias(n) for n, c in event_facts(F.col("event")).items()])
 
 
-def parsed_current_records(events: DataFrame) -> DataFrame:
+def parsed_current_records(events: DataFrame, blocks=None, facts=None) -> DataFrame:
     """Current records with their parsed ``event``, ``well_formed`` flag and
-    per-event facts."""
-    return parse_current_records(events, facts=event_facts)
+    per-event facts.
+
+    By default the whole declared event is parsed with every fact. A job that
+    reads only some blocks names them (keys of
+    :data:`feedflat.plans.paths.BLOCKS`) together with the facts it uses;
+    the parse then builds only those fields, which is most of its cost.
+    """
+    if blocks is None:
+        return parse_current_records(events, facts=lambda e: event_facts(e, facts))
+    schema = pruned_event_schema(P.BLOCKS[b] for b in blocks)
+    return parse_current_records(events, facts=lambda e: event_facts(e, facts or ()), schema=schema)
 
 
 def with_source_system(parsed: DataFrame, feed_files: DataFrame) -> DataFrame:

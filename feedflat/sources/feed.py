@@ -61,10 +61,14 @@ def _root_closed(payload: Column) -> Column:
     return F.substring(payload, -_TAIL, _TAIL).rlike(_ROOT_CLOSE) | payload.rlike(_EMPTY_ROOT)
 
 
-def parsed_struct(payload: Column) -> Column:
-    """The parsed record and its root-element check, computed together."""
+def parsed_struct(payload: Column, schema=EVENT_SCHEMA_WITH_CORRUPT) -> Column:
+    """The parsed record and its root-element check, computed together.
+
+    ``schema`` is the event schema with the unparseable-text slot, whole or
+    cut down (:func:`feedflat.sources.schema.pruned_event_schema`).
+    """
     return F.struct(
-        F.from_xml(payload, EVENT_SCHEMA_WITH_CORRUPT, XML_OPTIONS).alias("parsed"),
+        F.from_xml(payload, schema, XML_OPTIONS).alias("parsed"),
         (payload.rlike(_ROOT_OPEN) & _root_closed(payload)).alias("root_ok"),
     )
 
@@ -80,7 +84,8 @@ def unpack_parsed(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def parse_current_records(events: DataFrame, partitions: int | None = None, facts=None) -> DataFrame:
+def parse_current_records(events: DataFrame, partitions: int | None = None, facts=None,
+                          schema=EVENT_SCHEMA_WITH_CORRUPT) -> DataFrame:
     """Current records (see :func:`current_feed_records`), parsed.
 
     Records are shuffled once, by their key, and parsed inside the
@@ -92,7 +97,8 @@ def parse_current_records(events: DataFrame, partitions: int | None = None, fact
 
     ``facts`` maps the parsed record (a struct Column) to named columns that
     are computed once per record in the same place, for values that several
-    later filters and projections use.
+    later filters and projections use. ``schema`` is the read schema (see
+    :func:`parsed_struct`); a job that reads a few blocks parses only those.
     """
     latest = events.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     current = events.join(latest, ["file_name", "landed_at"], "left_semi")
@@ -100,7 +106,7 @@ def parse_current_records(events: DataFrame, partitions: int | None = None, fact
     # Hash-partitioning on the full record key spreads a large file over all
     # tasks; the aggregation reuses this partitioning, so it is the only shuffle.
     spread = current.repartition(*key) if partitions is None else current.repartition(partitions, *key)
-    first = F.first(parsed_struct(F.col("payload")))
+    first = F.first(parsed_struct(F.col("payload"), schema))
     extra = facts(first["parsed"]) if facts else {}
     parsed = spread.groupBy(*key).agg(first.alias("__p"), *[c.alias(n) for n, c in extra.items()])
     return unpack_parsed(parsed, "__p")

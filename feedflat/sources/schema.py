@@ -135,6 +135,48 @@ EVENT_SCHEMA = _struct(TrxNum=_STR, PolicyHdr=POLICY_HEADER)
 # The same schema with a slot for the raw text of a record that fails to parse.
 EVENT_SCHEMA_WITH_CORRUPT = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, _STR)])
 
+
+
+def pruned_event_schema(paths) -> T.StructType:
+    """The event schema cut down to the subtrees at ``paths``, with the slot
+    for unparseable text.
+
+    A path is a dotted list of element names from the event root, such as
+    ``PolicyHdr.TrxHdr.TrxHdrData``; arrays are passed through. The reader
+    still reads every record to its end, so a record that is not well-formed
+    XML is flagged as with the full schema, but it only builds the fields a
+    job reads. A path that names no declared element raises ``ValueError``.
+    """
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        *parents, last = path.split(".")
+        for name in parents:
+            if node.get(name) is True:
+                break
+            node = node.setdefault(name, {})
+        else:
+            node[last] = True
+    pruned = _keep(EVENT_SCHEMA, tree, "")
+    return T.StructType(pruned.fields + [T.StructField(CORRUPT_COLUMN, _STR)])
+
+
+def _keep(dtype: T.DataType, tree, where: str) -> T.DataType:
+    if tree is True:
+        return dtype
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_keep(dtype.elementType, tree, where), dtype.containsNull)
+    if not isinstance(dtype, T.StructType):
+        raise ValueError(f"{where} has no child elements")
+    unknown = set(tree) - set(dtype.names)
+    if unknown:
+        raise ValueError(f"no element {sorted(unknown)} below {where or 'the event'}")
+    return T.StructType(
+        [T.StructField(f.name, _keep(f.dataType, tree[f.name], f"{where}.{f.name}".lstrip(".")), f.nullable)
+         for f in dtype.fields if f.name in tree]
+    )
+
+
 # Reader options: keep every blank, never infer, keep failures visible.
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
