@@ -96,7 +96,8 @@ def _allowed_events(spark: SparkSession, tables_dir: str, blocks, facts=None) ->
     readable = _readable(spark, tables_dir, blocks, facts)
     parsed = with_source_system(readable, files).withColumn("type_code", P.TYPE_CODE)
     allowed = lookups.lookup_filter(codes, files)
-    return lookups.allowlist_semi_join(parsed, allowed, [("src_sys", "src_sys"), ("type_code", "fin_trans_cd")])
+    on = [("src_sys", "src_sys"), ("type_code", "fin_trans_cd")]
+    return lookups.allowlist_semi_join(parsed, allowed, on, allowed_source=codes)
 
 
 def allowed_fund_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:

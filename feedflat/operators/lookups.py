@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, source: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows. A larger table is
-    returned unmarked, so Spark plans a shuffled join for it (or still
-    broadcasts it when adaptive execution measures it small enough).
+    The check counts at most ``max_rows + 1`` rows of ``source`` when given:
+    a table ``df`` is derived from by filters, semi joins, projections and
+    de-duplication only, so that it has no more rows than ``source``.
+    Counting a plain table scan is cheaper than running ``df``'s own plan.
+    A larger table is returned unmarked, so Spark plans a shuffled join for
+    it (or still broadcasts it when adaptive execution measures it small).
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    counted = df if source is None else source
+    small = counted.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
 
 
@@ -41,7 +45,11 @@ def lookup_filter(codes: DataFrame, systems: DataFrame) -> DataFrame:
 
 
 def allowlist_semi_join(
-    df: DataFrame, allowed: DataFrame, on: Sequence[tuple[str, str]], max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    df: DataFrame,
+    allowed: DataFrame,
+    on: Sequence[tuple[str, str]],
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    allowed_source: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the rows of ``df`` whose key equals a row of ``allowed``.
 
@@ -49,14 +57,14 @@ def allowlist_semi_join(
     never multiplies rows, so repeated allowed codes are harmless; an empty
     allow-list keeps nothing. The allow-list comes from a reference table
     whose size does not grow with the feed; it is broadcast after its size is
-    checked (:func:`bounded_broadcast`).
+    checked (:func:`bounded_broadcast`, counting ``allowed_source`` when given).
     """
     right = allowed.select(*[F.col(r).alias(f"__k{i}") for i, (_, r) in enumerate(on)])
     cond = None
     for i, (left, _) in enumerate(on):
         c = df[left] == F.col(f"__k{i}")
         cond = c if cond is None else cond & c
-    return df.join(bounded_broadcast(right, max_broadcast_rows), cond, "left_semi")
+    return df.join(bounded_broadcast(right, max_broadcast_rows, allowed_source), cond, "left_semi")
 
 
 def latest_override(overrides: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -74,18 +74,18 @@ def with_source_system(parsed: DataFrame, feed_files: DataFrame) -> DataFrame:
     return parsed.join(systems, "file_name", "left")
 
 
-def with_allowed_flag(df: DataFrame, allowed: DataFrame) -> DataFrame:
+def with_allowed_flag(df: DataFrame, allowed: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Flag records whose raw type code is allowed for their source system.
 
     ``allowed`` has one row per (src_sys, fin_trans_cd); it comes from the code
-    table, whose size does not grow with the feed, and is broadcast once its
-    size is checked.
+    table ``codes``, whose size does not grow with the feed, and is broadcast
+    once its size is checked (on ``codes`` when given, which bounds it).
     """
     a = allowed.select(
         F.col("src_sys").alias("__a_sys"), F.col("fin_trans_cd").alias("__a_cd"), F.lit(True).alias("__allowed")
     )
     joined = df.join(
-        bounded_broadcast(a),
+        bounded_broadcast(a, source=codes),
         (df["src_sys"] == F.col("__a_sys")) & (P.TYPE_CODE == F.col("__a_cd")),
         "left",
     )
@@ -142,7 +142,7 @@ def screened_events(events: DataFrame, feed_files: DataFrame, codes: DataFrame)
     ``allowed`` flag; the input of every status test."""
     parsed = with_source_system(parsed_current_records(events), feed_files)
     allowed = lookup_filter(codes, feed_files)
-    return with_allowed_flag(parsed, allowed)
+    return with_allowed_flag(parsed, allowed, codes)
 
 
 def classified_events(events: DataFrame, feed_files: DataFrame, codes: DataFrame) -> DataFrame:

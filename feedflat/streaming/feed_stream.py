@@ -41,7 +41,7 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
 def _screened_batch(batch: DataFrame, feed_files: DataFrame, codes: DataFrame) -> DataFrame:
     parsed = parsed_current_records(batch)
     parsed = with_source_system(parsed, feed_files)
-    return with_allowed_flag(parsed, lookup_filter(codes, feed_files))
+    return with_allowed_flag(parsed, lookup_filter(codes, feed_files), codes)
 
 
 def record_statuses(batch: DataFrame, feed_files: DataFrame, codes: DataFrame) -> DataFrame:

@@ -13,6 +13,13 @@ def test_bounded_broadcast_marks_only_small_tables(spark):
     assert sorted(r.k for r in bounded_broadcast(df, 3).collect()) == ["a", "b", "c"]
 
 
+def test_bounded_broadcast_counts_the_bounding_source(spark):
+    source = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
+    derived = source.where("k = 'a'")
+    assert bounded_broadcast(derived, 2, source=source) is derived
+    assert bounded_broadcast(derived, 3, source=source) is not derived
+
+
 def test_allowlist_semi_join_same_rows_on_both_paths(spark):
     rows = spark.createDataFrame(
         [
@@ -35,8 +42,9 @@ def test_allowlist_semi_join_same_rows_on_both_paths(spark):
     on = [("src_sys", "src_sys"), ("type_code", "fin_trans_cd")]
     expected = [(1, "S1", "PP"), (6, "S1", "SYWD"), (6, "S1", "SYWD")]
     for bound in (0, 1_000):
-        got = sorted(tuple(r) for r in allowlist_semi_join(rows, allowed, on, bound).collect())
-        assert got == expected
+        for source in (None, allowed):
+            got = sorted(tuple(r) for r in allowlist_semi_join(rows, allowed, on, bound, source).collect())
+            assert got == expected
     empty = allowed.limit(0)
     assert allowlist_semi_join(rows, empty, on, 0).count() == 0
     assert allowlist_semi_join(rows, empty, on).count() == 0
