@@ -19,7 +19,7 @@ from feedflat.operators.nested import explode_children, one_or_many
 from feedflat.operators.quality import required_field_filter as keep_passing
 from feedflat.plans import extract as X
 from feedflat.plans import paths as P
-from feedflat.plans.rules import event_rules
+from feedflat.plans.rules import EVENT_RULE_BLOCKS, event_rules
 from feedflat.plans import status as S
 from feedflat.plans.status import parsed_current_records, screened_events, with_source_system
 from feedflat.operators.ordering import source_order
@@ -125,20 +125,20 @@ def allowed_fund_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- validation and status
 
 
-def _screened(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _screened(spark: SparkSession, tables_dir: str, blocks=None) -> DataFrame:
     events, files, codes = _tables(spark, tables_dir, "commission_events", "feed_files", "fin_trans_val")
-    return screened_events(events, files, codes)
+    return screened_events(events, files, codes, blocks)
 
 
 def event_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every current record: emitted, skipped or rejected."""
-    c = _screened(spark, tables_dir)
+    c = _screened(spark, tables_dir, S.STATUS_BLOCKS)
     return c.select(*KEY, F.when(F.col("well_formed"), P.TRX_NUM).alias("trx_num"), S.status_column().alias("status"))
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected record with all of its causes."""
-    c = _screened(spark, tables_dir)
+    c = _screened(spark, tables_dir, S.STATUS_BLOCKS)
     return c.where(S.is_rejected()).select(
         *KEY, F.when(F.col("well_formed"), P.TRX_NUM).alias("trx_num"), S.reasons_column().alias("reasons")
     )
@@ -146,7 +146,8 @@ def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def required_field_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed records passing every validation rule, whatever their type code."""
-    readable = _readable(spark, tables_dir)
+    facts = (*P.DATE_FIELDS, "CumInterest")
+    readable = _readable(spark, tables_dir, EVENT_RULE_BLOCKS, facts)
     return keep_passing(readable, event_rules()).select(*KEY, P.TRX_NUM.alias("trx_num"))
 
 

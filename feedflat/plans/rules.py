@@ -84,6 +84,11 @@ def _empty(c: Column) -> Column:
     return F.coalesce(c, F.lit("")) == ""
 
 
+# Blocks of the event (keys of feedflat.plans.paths.BLOCKS) that
+# event_rules reads; a job that only validates parses just these.
+EVENT_RULE_BLOCKS = ("TRX_NUM", "POL", "COVERS", "PRM", "CASH_DETAILS", "TRX", "RES")
+
+
 @per_session
 def event_rules() -> list[Rule]:
     """Every check of a well-formed event, as (reason, fails) pairs."""

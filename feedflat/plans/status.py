@@ -21,7 +21,7 @@ from feedflat.functions.numbers import read_number
 from feedflat.operators.lookups import bounded_broadcast, lookup_filter
 from feedflat.operators.quality import failed_checks, passes_all
 from feedflat.plans import paths as P
-from feedflat.plans.rules import MALFORMED, allocation_rule, event_rules, type_code_rule
+from feedflat.plans.rules import EVENT_RULE_BLOCKS, MALFORMED, allocation_rule, event_rules, type_code_rule
 from feedflat.sources.feed import latest_file_landings, parse_current_records
 from feedflat.sources.schema import pruned_event_schema
 
@@ -137,10 +137,20 @@ def classify_events(df: DataFrame) -> DataFrame:
     return df.withColumn("status", status_column()).withColumn("reasons", reasons_column())
 
 
-def screened_events(events: DataFrame, feed_files: DataFrame, codes: DataFrame) -> DataFrame:
+# Blocks the status tests read: those of the event rules, the type code (in
+# the transaction header) and the fund allocations.
+STATUS_BLOCKS = (*EVENT_RULE_BLOCKS, "ALLOCATIONS")
+
+
+def screened_events(events: DataFrame, feed_files: DataFrame, codes: DataFrame, blocks=None) -> DataFrame:
     """Current records of the feed, parsed, with source system and the
-    ``allowed`` flag; the input of every status test."""
-    parsed = with_source_system(parsed_current_records(events), feed_files)
+    ``allowed`` flag; the input of every status test.
+
+    The whole event is parsed by default; a job that needs only the status
+    passes :data:`STATUS_BLOCKS`.
+    """
+    facts = None if blocks is None else (*P.DATE_FIELDS, "CumInterest")
+    parsed = with_source_system(parsed_current_records(events, blocks, facts), feed_files)
     allowed = lookup_filter(codes, feed_files)
     return with_allowed_flag(parsed, allowed, codes)
 
