@@ -38,15 +38,17 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     )
 
 
-def _screened_batch(batch: DataFrame, feed_files: DataFrame, codes: DataFrame) -> DataFrame:
-    parsed = parsed_current_records(batch)
+def _screened_batch(batch: DataFrame, feed_files: DataFrame, codes: DataFrame, blocks=None) -> DataFrame:
+    facts = None if blocks is None else (*P.DATE_FIELDS, "CumInterest")
+    parsed = parsed_current_records(batch, blocks, facts)
     parsed = with_source_system(parsed, feed_files)
     return with_allowed_flag(parsed, lookup_filter(codes, feed_files), codes)
 
 
 def record_statuses(batch: DataFrame, feed_files: DataFrame, codes: DataFrame) -> DataFrame:
-    """Status, reasons and extract row count of every record of a micro-batch."""
-    s = _screened_batch(batch, feed_files, codes)
+    """Status, reasons and extract row count of every record of a micro-batch;
+    only the blocks the status tests read are parsed."""
+    s = _screened_batch(batch, feed_files, codes, S.STATUS_BLOCKS)
     status = S.status_column()
     return s.select(
         "file_name",
