@@ -11,10 +11,11 @@ large enough against their sizes. Only such products are computed as can be:
    link also shows among the few rarest shared shingles of both documents;
    these are its keys.
 3. Overlaps are accumulated for pairs that meet at a key, and pairs whose sizes
-   rule a link out are discarded first. Within a group the first document is
+   rule a link out are discarded first. Within a group the first few documents are
    compared with all others; what that joins into one component needs no more
-   comparisons. The next round takes up pairs of different components only, so
-   a group of many copies costs one product each, and no link is missed.
+   comparisons. Later rounds take up documents outside a group's largest
+   component only, so a group of many copies costs few products each, and no
+   link is missed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflat.llm.components import connected_components
@@ -37,9 +38,11 @@ SIMILAR_PERCENT = 80
 COMMON_IN_BATCH = 16
 #: Characters of text whose incidence rows are cut together.
 BATCH_CHARS = 16 << 20
-#: Groups are closed by comparing all documents outside their largest
-#: component once that takes no more than this many pairs for each document.
-PAIRS_TO_CLOSE = 64
+#: Documents of each group that are compared with all others: in the first
+#: round any, and later such as are outside the largest component.
+HEADS, OUTSIDERS = 16, 1024
+#: Documents on either side of a block of the product.
+BLOCK_DOCUMENTS = 2048
 _COMMON = 255
 _BLOCK, _FACTS, _COMMON_ROWS = range(3)
 _CUT = "part int, kind int, docs binary, counts binary, grams binary, known binary"
@@ -156,49 +159,69 @@ def _by_document(row: np.ndarray, grams: np.ndarray, levels: np.ndarray) -> pa.T
 def _keys(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Order each document's shared shingles by rarity, and take as many as any link must show in."""
     for batch in rows:
-        grams, keys = [], []
+        grams, keys, shared = [], [], []
         for n, own, levels in zip(batch.column("n").to_pylist(), batch.column("grams").to_pylist(), batch.column("levels").to_pylist()):
             own, levels = np.frombuffer(b"".join(own), np.uint64), np.frombuffer(b"".join(levels), np.uint8)
             own, first = np.unique(own, return_index=True)
             enough = n - -(-percent * n // 100) + 1 - (n - len(own))
             order = np.lexsort((own, levels[first]))[:max(enough, 0)]
             grams.append(own.tobytes())
+            shared.append(len(own))
             keys.append(own[order].view(np.int64))
         ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc"), batch.column("n"), pa.array(grams, pa.binary()),
+            [batch.column("doc"), batch.column("n"), pa.array(shared, pa.int32()), pa.array(grams, pa.binary()),
              pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))],
-            ["doc", "n", "grams", "keys"])
+            ["doc", "n", "shared", "grams", "keys"])
 
 
-def _linked(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Multiply the rows of each pair, a block of pairs at a time, and keep the links."""
-    for batch in rows:
-        a, b = batch.column("grams_a").to_pylist(), batch.column("grams_b").to_pylist()
-        pair = np.repeat(np.tile(np.arange(len(a)), 2), [len(x) // 8 for x in (*a, *b)])
-        grams = np.frombuffer(b"".join((*a, *b)), dtype=np.uint64)
-        order = np.lexsort((grams, pair))
-        pair, grams = pair[order], grams[order]
-        both = (pair[1:] == pair[:-1]) & (grams[1:] == grams[:-1])
-        overlap = np.bincount(pair[1:][both], minlength=len(a))
-        union = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy().astype(np.int64) - overlap
-        yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= percent * union))
-
-
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b).cast("long") >= percent * F.greatest(a, b).cast("long")
+def _overlaps(pairs: pa.Table, docs: pa.Table, percent: int) -> pa.Table:
+    """One block of the product: the links among the pairs asked for.
 
-
-def _links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that are similar enough."""
-    sides = [docs.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
-    return stored(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
-        lambda rows: _linked(rows, percent), "a long, b long"), "similar-pairs")
+    A row is spread out over all columns of the block; its products with the
+    other rows are then sums over their shingles.
+    """
+    grams = [np.frombuffer(g, np.uint64) for g in docs.column("grams").to_pylist()]
+    lengths = np.array([len(g) for g in grams])
+    columns = np.unique(np.concatenate(grams), return_inverse=True)[1]
+    starts = np.cumsum(lengths) - lengths
+    ids, n = docs.column("doc").to_numpy(), docs.column("n").to_numpy().astype(np.int64)
+    order = np.argsort(ids)
+    a, b = (order[np.searchsorted(ids[order], pairs.column(c).to_numpy())] for c in "ab")
+    by_row = np.argsort(a, kind="stable")
+    a, b = a[by_row], b[by_row]
+    row, linked = np.zeros(columns.max() + 1, dtype=np.int64), np.zeros(len(a), dtype=bool)
+    edges = [*np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1]))).tolist(), len(a)]
+    for first, last in zip(edges, edges[1:]):
+        own = columns[starts[a[first]]:starts[a[first]] + lengths[a[first]]]
+        row[own] = 1
+        others = b[first:last]
+        ends = np.cumsum(lengths[others])
+        places = np.arange(ends[-1]) + np.repeat(starts[others] - ends + lengths[others], lengths[others])
+        overlap = np.add.reduceat(row[columns[places]], ends - lengths[others])
+        linked[first:last] = 100 * overlap >= percent * (n[a[first]] + n[others] - overlap)
+        row[own] = 0
+    return pa.table({"a": ids[a[linked]], "b": ids[b[linked]]})
+
+
+def _links(pairs: DataFrame, docs: DataFrame, blocks: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that are similar enough. A document travels
+    once to each block that needs it, not with every pair."""
+    block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks)).alias(f"block_{c}")
+    pairs = stored(pairs.select("a", "b", block("a"), block("b")), "pairs-to-compare")
+    needed = pairs.select(F.col("block_a").alias("row_block"), F.col("block_b").alias("column_block"),
+                          F.explode(F.array("a", "b")).alias("doc")).distinct().join(
+        docs.select("doc", "n", "grams"), "doc")
+    return stored(pairs.groupBy("block_a", "block_b").cogroup(needed.groupBy("row_block", "column_block")).applyInArrow(
+        lambda p, d: _overlaps(p, d, percent), "a long, b long"), "similar-pairs")
 
 
 def _components(docs: DataFrame, percent: int) -> DataFrame:
     """(``node``, ``component``) of the documents that link with another."""
-    keys = docs.select(F.explode("keys").alias("key"), "doc", "n")
+    blocks = -(-docs.count() // BLOCK_DOCUMENTS) or 1
+    # From a key on, a document has this many shingles in the order of rarity.
+    keys = docs.select("doc", "n", "shared", F.posexplode("keys").alias("at", "key")).select(
+        "key", "doc", "n", (F.col("shared") - F.col("at")).alias("rest"))
     groups = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     keys = stored(keys.join(groups, "key", "left_semi"), "similar-keys")
     links = docs.sparkSession.createDataFrame([], "a long, b long")
@@ -206,33 +229,30 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
     first = True
     while True:
         members = keys.join(labels, keys["doc"] == labels["node"], "left").select(
-            "key", "doc", "n", F.coalesce("component", "doc").alias("component"))
+            "key", "doc", "n", "rest", F.coalesce("component", "doc").alias("component"))
         parts = members.groupBy("key", "component").agg(F.count("*").alias("size"))
         # Each group's largest component needs no pairs of its own.
         groups = stored(parts.groupBy("key").agg(
             F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").select("key", "size", "main"), "open-groups")
-        pairs, rows = groups.agg(F.sum(F.expr("(size - main.size) * size")), F.sum("size")).first()
-        if not pairs:
+        if groups.isEmpty():
             return labels
         members = members.join(groups, "key")
-        heads = members.where("component <> main.component").select(
-            "key", F.col("doc").alias("head"), F.col("n").alias("head_n"), F.col("component").alias("head_component"))
-        closes = not first and pairs <= PAIRS_TO_CLOSE * rows
-        if not closes:
-            one = F.min(F.struct("head", "head_n", "head_component")).alias("one")
-            heads = heads.groupBy("key").agg(one).select("key", "one.*")
-        heads = stored(heads, "group-heads")
-        meet = (F.col("component") != F.col("head_component")) & _sizes_allow(F.col("n"), F.col("head_n"), percent)
+        heads = members if first else members.where("component <> main.component")
+        heads = heads.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("doc"))).where(
+            F.col("place") <= (HEADS if first else OUTSIDERS))
+        heads = stored(heads.select("key", *[F.col(c).alias(f"head_{c}") for c in ("doc", "n", "rest", "component")]), "group-heads")
+        # All that two documents share comes at or after the first key that they share.
+        least = percent * (F.col("n") + F.col("head_n")).cast("long")
+        meet = (F.col("component") != F.col("head_component")) & (
+            (100 + percent) * F.least("rest", "head_rest").cast("long") >= least)
         found = _links(members.join(heads, "key").where(meet).select(
-            F.least("doc", "head").alias("a"), F.greatest("doc", "head").alias("b")).distinct(), docs, percent)
+            F.least("doc", "head_doc").alias("a"), F.greatest("doc", "head_doc").alias("b")).distinct(), docs, blocks, percent)
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
-        if closes:
-            return labels
         # The heads have met everyone in their groups.
-        keys = stored(keys.join(heads.select("key", F.col("head").alias("doc")), ["key", "doc"], "left_anti"), "similar-keys")
+        keys = stored(keys.join(heads.select("key", F.col("head_doc").alias("doc")), ["key", "doc"], "left_anti"), "similar-keys")
         first = False
 
 
@@ -260,7 +280,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = parts.where("grams is not null").join(facts.where("doc = first").select("doc", F.col("n").alias("size")), "doc")
     lists = shared.groupBy("doc").agg(F.first("size").alias("n"), F.collect_list(F.struct("grams", "levels")).alias("own"))
     keyed = lists.select("doc", "n", F.col("own.grams").alias("grams"), F.col("own.levels").alias("levels")).mapInArrow(
-        lambda batches: _keys(batches, percent), "doc long, n int, grams binary, keys array<long>").where("size(keys) > 0")
+        lambda batches: _keys(batches, percent), "doc long, n int, shared int, grams binary, keys array<long>").where("size(keys) > 0")
     labels = _components(stored(keyed, "similar-candidates"), percent)
     named = lambda c: F.when(F.col(c) < _NO_ID, F.col(c))
     return (facts.join(labels, facts["first"] == labels["node"], "left")
