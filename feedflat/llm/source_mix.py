@@ -78,7 +78,6 @@ def _plan(facts: DataFrame, weights: Sequence[float], most_copies: int) -> DataF
               .withColumn("upto", F.sum("words").over(in_order))
               .where(F.col("upto") > F.col("left"))
               .groupBy("source").agg(F.min("slice").alias("cut"), F.min_by(F.col("upto") - F.col("words"), "slice").alias("before")))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     last = drawn.join(slices.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).where(
         _slice(F.col("_draw")) == F.col("cut"))
     last = (last.withColumn("upto", F.col("before") + F.sum("_size").over(Window.partitionBy("source").orderBy("rank")))
@@ -93,13 +92,16 @@ def _plan(facts: DataFrame, weights: Sequence[float], most_copies: int) -> DataF
     misses = F.abs(F.col("_size") - F.col("gap"))
     closing = (rest.where(misses < F.col("gap")).groupBy("source")
                .agg(F.min(F.struct(misses.alias("misses"), F.col("rank"))).getField("rank").alias("closing_rank")))
-    return stored(targets.join(cuts, same(targets, cuts), "left").drop(cuts["source"])
-                  .join(closing, same(targets, closing), "left").drop(closing["source"])
-                  .select("source", "source_size", "target", "whole", "chance", "cut", "last_rank", "closing_rank"), "mix-plan")
+    plan = targets
+    for found, own in ((cuts, "cut_source"), (closing, "closing_source")):
+        found = found.withColumnRenamed("source", own)
+        plan = plan.join(found, F.col("source").eqNullSafe(F.col(own)), "left")
+    return stored(plan.select("source", "source_size", "target", "whole", "chance", "cut", "last_rank", "closing_rank"), "mix-plan")
 
 
 def _pareto_rank(draw: Column, chance: Column) -> Column:
-    return (draw / (1 - draw)) / (chance / (1 - chance))
+    """Random odds over the odds of inclusion; null where nothing is drawn."""
+    return F.when(chance > 0, (draw / (1 - draw)) * (1 - chance) / chance)
 
 
 def _drawn(draw: Column, rank: Column, cut: Column, last_rank: Column) -> Column:
@@ -114,7 +116,7 @@ def _copies(frame: DataFrame, plan: DataFrame) -> DataFrame:
     plan = plan.select(*[F.col(c).alias(c if c in ("chance", "cut", "last_rank", "closing_rank") else f"_plan_{c}")
                          for c in plan.columns])
     return frame.join(plan, F.col("_source").eqNullSafe(F.col("_plan_source"))).withColumn(
-        "_copies", F.col("_plan_whole") + once_more.cast("long"))
+        "_copies", F.when(F.col("_size") > 0, F.col("_plan_whole") + once_more.cast("long")).otherwise(0))
 
 
 def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
