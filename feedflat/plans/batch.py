@@ -9,11 +9,14 @@ a batch with no rows gets a header-only file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflat.plans.extract import EXTRACT_COLUMNS
-from feedflat.sinks.delimited import delimited_sink, header_line
+from feedflat.sinks.delimited import delimited_sink, read_delimited
 
 OUTPUT_SUFFIX = "MD_"
 OUTPUT_EXTENSION = ".txt"
@@ -40,9 +43,9 @@ def publish_batches(spark: SparkSession, batch_rows: DataFrame, batches: DataFra
     and return the published listing (output_name, batch_date, src_sys, data_rows).
 
     One write job covers all batches with rows, partitioned by output name
-    and run with dynamic partition overwrite, so rerunning a batch replaces
-    that batch's folder and leaves every other batch's folder alone. The
-    listing is read back from the written files.
+    and run with dynamic partition overwrite; a batch without rows is replaced
+    by a header-only file. Every other batch's folder is left alone. The
+    listing is read back from the files of the batches being written.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = batch_rows.withColumn(OUTPUT_COLUMN, output_name(F.col("src_sys"), F.col("batch_date")))
@@ -50,35 +53,39 @@ def publish_batches(spark: SparkSession, batch_rows: DataFrame, batches: DataFra
     # file), while adaptive execution splits a large batch over several tasks
     # by size, so no task writes a whole oversized batch.
     rows = rows.hint("rebalance", OUTPUT_COLUMN)
-    delimited_sink(rows, root, EXTRACT_COLUMNS, mode="overwrite", partition_by=[OUTPUT_COLUMN])
-
     wanted = batches.select(
         output_name(F.col("src_sys"), F.col("batch_date")).alias(OUTPUT_COLUMN), "batch_date", "src_sys"
     ).distinct()
-    # One row per published batch: small, whatever the data size.
-    written = {r[OUTPUT_COLUMN]: r["data_rows"] for r in written_line_counts(spark, root).collect()}
+    # One row per batch of this run: small, whatever the data size.
+    names = [r[OUTPUT_COLUMN] for r in wanted.select(OUTPUT_COLUMN).distinct().collect()]
+    before = published_files(spark, root, names)
+    delimited_sink(rows, root, EXTRACT_COLUMNS, mode="overwrite", partition_by=[OUTPUT_COLUMN])
+
+    # Every write names its files anew, so a batch without new files had no rows.
+    new = published_files(spark, root, names) - before
     header_only = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS))
-    for row in wanted.select(OUTPUT_COLUMN).collect():
-        name = row[OUTPUT_COLUMN]
-        if name not in written:
+    for name in names:
+        if not any(f"/{OUTPUT_COLUMN}={name}/" in file for file in new):
             delimited_sink(header_only, f"{root}/{OUTPUT_COLUMN}={name}", EXTRACT_COLUMNS)
-            written[name] = 0
-    counts = spark.createDataFrame(list(written.items()), f"{OUTPUT_COLUMN} string, data_rows bigint")
-    listing = wanted.join(counts, OUTPUT_COLUMN, "left")
+    listing = wanted.join(written_row_counts(spark, root, names), OUTPUT_COLUMN, "left")
     return listing.select(
         OUTPUT_COLUMN, "batch_date", "src_sys", F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows")
     )
 
 
-def written_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines (headers excluded) per published batch folder under ``root``."""
-    header = header_line(EXTRACT_COLUMNS)
-    lines = spark.read.option("lineSep", "\r\n").text(root)
-    if OUTPUT_COLUMN not in lines.columns:
+def published_files(spark: SparkSession, root: str, names: Sequence[str]) -> set[str]:
+    """The files of the named batches under ``root``; none before the first run."""
+    try:
+        return set(spark.read.text(f"{root}/{OUTPUT_COLUMN}={{{','.join(names)}}}").inputFiles())
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+
+
+def written_row_counts(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    """Rows in the files of each of the named batches under ``root``."""
+    if not names:
         return spark.createDataFrame([], f"{OUTPUT_COLUMN} string, data_rows bigint")
-    # The batch folders are partition folders, so Spark reads the name back as a column.
-    return (
-        lines.where(F.col("value") != F.lit(header))
-        .groupBy(OUTPUT_COLUMN)
-        .agg(F.count(F.lit(1)).alias("data_rows"))
-    )
+    rows = read_delimited(spark, [f"{root}/{OUTPUT_COLUMN}={name}" for name in names], EXTRACT_COLUMNS, base=root)
+    return rows.groupBy(OUTPUT_COLUMN).agg(F.count(F.lit(1)).alias("data_rows"))

@@ -93,7 +93,8 @@ EVENT_RULE_BLOCKS = ("TRX_NUM", "POL", "COVERS", "PRM", "CASH_DETAILS", "TRX", "
 def event_rules() -> list[Rule]:
     """Every check of a well-formed event, as (reason, fails) pairs."""
     n_cover = one_or_many(P.COVERS)
-    single_cover = n_cover == 1
+    # What an absent header would hold is missing too; of several, none is read.
+    single_cover = n_cover <= 1
     rules: list[Rule] = []
     for name, c in required_text().items():
         rules.append((missing(name), c.isNull()))

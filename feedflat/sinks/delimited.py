@@ -36,10 +36,6 @@ WRITE_OPTIONS = {
 }
 
 
-def header_line(columns: Sequence[str]) -> str:
-    return SEPARATOR.join(columns)
-
-
 def delimited_sink(df: DataFrame, path: str, columns: Sequence[str] | None = None, mode: str = "overwrite",
                    partition_by: Sequence[str] | None = None) -> str:
     """Write ``df`` (its ``columns``, in order) as pipe-delimited text under ``path``.
@@ -58,8 +54,20 @@ def delimited_sink(df: DataFrame, path: str, columns: Sequence[str] | None = Non
     return path
 
 
+def read_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], base: str | None = None) -> DataFrame:
+    """The rows of files written by :func:`delimited_sink`, all columns as text.
+
+    A field may hold line breaks, so each file is read by one task. With
+    ``base``, the folder names below it come back as columns.
+    """
+    options = {**WRITE_OPTIONS, "multiLine": "true", "maxCharsPerColumn": "-1", "maxColumns": str(max(len(columns), 20480))}
+    del options["lineSep"]
+    reader = spark.read.options(**options).schema(", ".join(f"`{c}` string" for c in columns))
+    return (reader.option("basePath", base) if base else reader).csv(paths if isinstance(paths, str) else list(paths))
+
+
 def read_delimited_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The data lines of files written by :func:`delimited_sink`, without
-    their line ends and without the header lines."""
-    lines = spark.read.option("lineSep", LINE_END).text(path)
-    return lines.where(F.col("value") != F.lit(header_line(columns))).select(F.col("value").alias("line"))
+    """One ``line`` for each row written by :func:`delimited_sink`, as it
+    stands in the file; a line break within a field stays within its line."""
+    options = {k: v for k, v in WRITE_OPTIONS.items() if k not in ("header", "lineSep")}
+    return read_delimited(spark, path, columns).select(F.to_csv(F.struct(*[f"`{c}`" for c in columns]), options).alias("line"))

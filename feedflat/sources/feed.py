@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedflat.functions.expr import let
 from feedflat.sources.schema import CORRUPT_COLUMN, EVENT_SCHEMA_WITH_CORRUPT, ROW_TAG, XML_OPTIONS
 
 RECORD_KEY = ["file_name", "record_no"]
@@ -48,17 +49,30 @@ def latest_file_landings(feed_files: DataFrame) -> DataFrame:
     )
 
 
-_ROOT_OPEN = rf"^\s*(?:<\?xml[^>]*\?>\s*)?<{ROW_TAG}(?:[\s/>])"
-# Checked on the last characters only: an unanchored pattern over the whole
-# text would be tried at every position.
-_TAIL = 80
-_ROOT_CLOSE = rf"</{ROW_TAG}\s*>\s*$"
-_EMPTY_ROOT = rf"^\s*(?:<\?xml[^>]*\?>\s*)?<{ROW_TAG}(?:\s[^<>]*)?/>\s*$"
+# Comments and character data, which may hold anything, tags included.
+_OPAQUE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+_INSTRUCTIONS = r"\s*(?:<\?[^>]*\?>\s*)*"
+_ROOT_OPEN = rf"^{_INSTRUCTIONS}<{ROW_TAG}(?:[\s/>])"
+_ROOT_END = f"</{ROW_TAG}"
+_AFTER_ROOT = rf"^\s*>{_INSTRUCTIONS}$"
+_EMPTY_ROOT = rf"^{_INSTRUCTIONS}<{ROW_TAG}(?:\s[^<>]*)?/>{_INSTRUCTIONS}$"
 
 
-def _root_closed(payload: Column) -> Column:
-    """The text ends with the root's end tag, or is one empty root element."""
-    return F.substring(payload, -_TAIL, _TAIL).rlike(_ROOT_CLOSE) | payload.rlike(_EMPTY_ROOT)
+def _one_root(payload: Column) -> Column:
+    """The text is one root element, with nothing but white space, comments
+    and processing instructions around it.
+
+    The parser reads up to the end of the first element and ignores the rest,
+    so what follows the root's end tag is checked here.
+    """
+    bare = F.when(payload.contains("<!"), F.regexp_replace(payload, _OPAQUE, "")).otherwise(payload)
+
+    def checked(text: Column) -> Column:
+        end = F.instr(text, _ROOT_END)
+        closed = (end > 0) & F.substring(text, end + len(_ROOT_END), F.length(text)).rlike(_AFTER_ROOT)
+        return text.rlike(_ROOT_OPEN) & (closed | text.rlike(_EMPTY_ROOT))
+
+    return let(bare, checked)
 
 
 def parsed_struct(payload: Column, schema=EVENT_SCHEMA_WITH_CORRUPT) -> Column:
@@ -69,7 +83,7 @@ def parsed_struct(payload: Column, schema=EVENT_SCHEMA_WITH_CORRUPT) -> Column:
     """
     return F.struct(
         F.from_xml(payload, schema, XML_OPTIONS).alias("parsed"),
-        (payload.rlike(_ROOT_OPEN) & _root_closed(payload)).alias("root_ok"),
+        _one_root(payload).alias("root_ok"),
     )
 
 

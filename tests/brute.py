@@ -194,7 +194,7 @@ def failures(root):
         out.add("missing:PolicyCovHdr")
     if len(covs) > 1:
         out.add("repeated:PolicyCovHdr")
-    if len(covs) == 1:
+    if len(covs) <= 1:
         for n in ("PlanCode", "IssueAge"):
             if find(root, "COV/" + n) is None:
                 out.add(f"missing:{n}")
@@ -206,7 +206,7 @@ def failures(root):
     if q is None or not (q.text or ""):
         out.add("missing:Qualified")
     for n, p in DATE_ELEMENTS.items():
-        if p.startswith("COV/") and len(covs) != 1:
+        if p.startswith("COV/") and len(covs) > 1:
             continue
         e = find(root, p)
         if e is None:

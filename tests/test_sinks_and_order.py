@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from feedflat import jobs
 from feedflat.operators.ordering import source_order
-from feedflat.sinks.delimited import delimited_sink, read_delimited_lines
+from feedflat.plans.batch import publish_batches
+from feedflat.plans.extract import EXTRACT_COLUMNS
+from feedflat.sinks.delimited import delimited_sink, read_delimited, read_delimited_lines
 
 
 def test_delimited_bytes_match_python_csv(spark):
@@ -62,3 +64,25 @@ def test_publish_replaces_only_rerun_batches(spark, tables_dir):
         assert data, name
     total = sum(r[3] for r in first)
     assert total == jobs.commission_extract_batch(spark, tables_dir).count()
+
+
+def test_a_line_break_in_a_field_stays_in_its_row(spark):
+    # Texts are made up for the test.
+    rows = [("a\nb", "1"), ("c", "2")]
+    out = tempfile.mkdtemp(prefix="sink-")
+    delimited_sink(spark.createDataFrame(rows, "A string, B string"), out)
+    assert sorted(tuple(r) for r in read_delimited(spark, out, ["A", "B"]).collect()) == rows
+    assert sorted(r.line for r in read_delimited_lines(spark, out, ["A", "B"]).collect()) == ['"a\nb"|1', "c|2"]
+
+
+def test_a_batch_that_becomes_empty_is_replaced(spark):
+    # Batches are made up for the test; one field holds a line break.
+    root = tempfile.mkdtemp(prefix="published-")
+    schema = "batch_date string, src_sys string, " + ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS)
+    rows = spark.createDataFrame([(d, "ANX", *["x\ny"] * len(EXTRACT_COLUMNS)) for d in ("20230101", "20230101", "20230102")], schema)
+    batches = rows.select("batch_date", "src_sys").distinct()
+    counts = lambda r, b: {x.batch_date: x.data_rows for x in publish_batches(spark, r, b, root).collect()}
+    assert counts(rows, batches) == {"20230101": 2, "20230102": 1}
+    first = batches.where("batch_date = '20230101'")
+    assert counts(rows.limit(0), first) == {"20230101": 0}
+    assert counts(rows.where("batch_date = '20230102'"), batches) == {"20230101": 0, "20230102": 1}
