@@ -77,9 +77,7 @@ def normalize_date(col: Column) -> Column:
     null when the text cannot be read as a date."""
     return let(
         col,
-        lambda raw: F.when(raw.startswith(SENTINEL_PREFIX), F.lit(SENTINEL_OUT)).otherwise(
-            F.date_format(parse_written_date(raw), "yyyyMMdd")
-        ),
+        lambda raw: F.coalesce(sentinel_date(raw), F.date_format(parse_written_date(raw), "yyyyMMdd")),
     )
 
 

@@ -27,6 +27,7 @@ from feedflat.plans import batch
 from feedflat.session import new_work_dir
 from feedflat.sinks import delimited as sinks
 from feedflat.sources import batch_files, feed
+from feedflat.sources.schema import pruned_event_schema, with_repeats
 
 KEY = ["file_name", "record_no"]
 
@@ -151,19 +152,20 @@ def required_field_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_passing(readable, event_rules()).select(*KEY, P.TRX_NUM.alias("trx_num"))
 
 
-def _emitted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _screened(spark, tables_dir).where(S.is_emitted())
+def _emitted(spark: SparkSession, tables_dir: str, *blocks: str) -> DataFrame:
+    """Emitted records, parsed as far as the status and the named blocks need."""
+    return _screened(spark, tables_dir, (*S.STATUS_BLOCKS, *blocks)).where(S.is_emitted())
 
 
 # ---------------------------------------------------------------- extract parts
 
 
-def _event_part(spark: SparkSession, tables_dir: str, columns: dict) -> DataFrame:
-    return X.event_level(_emitted(spark, tables_dir), columns)
+def _event_part(spark: SparkSession, tables_dir: str, columns: dict, *blocks: str) -> DataFrame:
+    return X.event_level(_emitted(spark, tables_dir, *blocks), columns)
 
 
 def extract_event_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _event_part(spark, tables_dir, X.identity_columns())
+    return _event_part(spark, tables_dir, X.identity_columns(), "TCASH", "TDISB")
 
 
 def extract_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,15 +173,15 @@ def extract_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_policy_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _event_part(spark, tables_dir, X.code_columns())
+    return _event_part(spark, tables_dir, X.code_columns(), "DISB", "ROLES")
 
 
 def extract_amount_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _event_part(spark, tables_dir, X.amount_columns())
+    return _event_part(spark, tables_dir, X.amount_columns(), "DISB", "PAY", "RESULT_HEADERS")
 
 
 def extract_fund_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = X.event_level(_emitted(spark, tables_dir), {}, keep_groups=True)
+    events = X.event_level(_emitted(spark, tables_dir, "RESULT_HEADERS"), {}, keep_groups=True)
     return X.explode_fund_lines(events, [])
 
 
@@ -207,7 +209,7 @@ def transaction_fund_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 143-column extract of every emitted event and fund allocation,
     corrections applied."""
     (overrides,) = _tables(spark, tables_dir, "trx_overrides")
-    return X.transaction_fund_extract(_emitted(spark, tables_dir), overrides)
+    return X.transaction_fund_extract(_screened(spark, tables_dir).where(S.is_emitted()), overrides)
 
 
 # ---------------------------------------------------------------- per-element views
@@ -298,22 +300,24 @@ def first_cash_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coded_element_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readable = _readable(spark, tables_dir, ("POL", "PRM", "TRX", "RES"))
+    """Code and description of every occurrence of the event's coded elements."""
+    (events,) = _tables(spark, tables_dir, "commission_events")
+    blocks = pruned_event_schema(P.BLOCKS[b] for b in ("POL", "PRM", "TRX", "RES"))
+    readable = feed.parse_current_records(events, schema=with_repeats(blocks, P.CODED_FIELDS)).where("well_formed")
     entries = F.array(
         *[F.struct(F.lit(name).alias("element"), c.alias("coded")) for name, c in P.CODED_FIELDS.items()]
     )
-    rows = readable.select(*KEY, F.explode(entries).alias("e")).where(F.col("e.coded").isNotNull())
-    coded = F.col("e.coded")
+    groups = readable.select(*KEY, F.explode(entries).alias("e")).select(*KEY, "e.element", "e.coded")
+    rows = explode_children(groups, F.col("coded"), member="member", position="occurrence")
     return rows.select(
         *KEY,
-        F.col("e.element").alias("element"),
-        F.lit(1).alias("occurrence"),
-        C.code_of(coded).alias("code"),
-        C.description_of(coded).alias("description"),
+        "element",
+        "occurrence",
+        C.code_of(F.col("member")).alias("code"),
+        C.description_of(F.col("member")).alias("description"),
     )
 
 
-
 # ---------------------------------------------------------------- batches, order and sinks
 
 
@@ -358,12 +362,17 @@ def commission_extract_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_output_sink(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """Publish every batch under ``output_root`` and list what was published."""
+    """Publish every batch under ``output_root`` and list what was published.
+
+    The batches' rejected records go to a table beside it, in the folder
+    ``<output_root>-rejects``, one sub-folder for each run.
+    """
     (files,) = _tables(spark, tables_dir, "feed_files")
     selected = batch_files.batch_file_scan(files, _current(spark, tables_dir))
     rows = batch.batch_extract(transaction_fund_extract(spark, tables_dir), selected)
     batches = selected.where(F.col("src_sys").isNotNull()).select("batch_date", "src_sys")
     root = output_root or new_work_dir(spark, "published")
+    batch.store_rejects(batch.batch_extract(rejected_records(spark, tables_dir), selected), root)
     return batch.publish_batches(spark, rows, batches, root)
 
 

@@ -34,11 +34,11 @@ def first_matching(group: Column, predicate: Callable[[Column], Column]) -> Colu
     return F.get(F.filter(group, lambda m: F.coalesce(predicate(m), F.lit(False))), 0)
 
 
-def nested_projection(df: DataFrame, fields: Mapping[str, Column], keep: list[str] | None = None) -> DataFrame:
-    """Lift nested leaves into named top-level columns; one leaf may feed
-    several columns."""
-    keep = keep or []
-    return df.select(*keep, *[c.alias(name) for name, c in fields.items()])
+def members_below(containers: Column, child: str) -> Column:
+    """The members of the group ``child`` of every container, in document
+    order, as one group."""
+    groups = F.transform(containers, lambda c: c[child])
+    return F.flatten(F.filter(groups, lambda g: g.isNotNull()))
 
 
 def placeholder_columns(df: DataFrame, values: Mapping[str, str]) -> DataFrame:

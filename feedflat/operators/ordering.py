@@ -16,8 +16,9 @@ _PARTITION_SHIFT = 33
 def source_order(df: DataFrame, keys: Sequence[str], name: str = "row_num", partitions: int | None = None) -> DataFrame:
     """Rows of ``df`` in ascending ``keys`` order, numbered 1..n with no gaps.
 
-    The keys must identify rows. The data is range-partitioned on the keys
-    and sorted inside each partition (the distributed sort), then
+    The keys must identify rows. The rows are checkpointed first: finding the
+    ranges reads them once more, and ``df`` may be costly to compute. They are
+    then range-partitioned on the keys and sorted inside each partition (the distributed sort), then
     checkpointed so the partition layout is fixed. Each row's number is its
     position inside its partition plus the row count of all earlier
     partitions; those counts form a table with one row per partition, small
@@ -28,7 +29,8 @@ def source_order(df: DataFrame, keys: Sequence[str], name: str = "row_num", part
     shared_dir(df.sparkSession)  # checkpoints need the shared folder
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
-        df.repartitionByRange(n, *keys)
+        df.checkpoint(eager=True)
+        .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _PARTITION_SHIFT) - 1)))

@@ -22,10 +22,6 @@ def failed_checks(rules: Sequence[Rule]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*flagged))))
 
 
-def with_failed_checks(df: DataFrame, rules: Sequence[Rule], name: str = "reasons") -> DataFrame:
-    return df.withColumn(name, failed_checks(rules))
-
-
 def passes_all(rules: Sequence[Rule]) -> Column:
     """True when no rule fails. A plain conjunction, much cheaper than building
     the reasons array, so filters use it."""
@@ -38,12 +34,3 @@ def passes_all(rules: Sequence[Rule]) -> Column:
 def required_field_filter(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows on which every rule passes."""
     return df.where(passes_all(rules))
-
-
-def rejected_records(df: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> DataFrame:
-    """The complement of :func:`required_field_filter`: each failing row's key
-    with every cause."""
-    return (
-        df.select(*key, failed_checks(rules).alias("reasons"))
-        .where(F.size("reasons") > 0)
-    )

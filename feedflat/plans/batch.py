@@ -10,6 +10,7 @@ a batch with no rows gets a header-only file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from feedflat.sinks.delimited import delimited_sink, read_delimited
 OUTPUT_SUFFIX = "MD_"
 OUTPUT_EXTENSION = ".txt"
 OUTPUT_COLUMN = "output_name"
+REJECTS_RUN_COLUMN = "published_at"
 
 
 def output_name(src_sys, batch_date):
@@ -73,6 +75,12 @@ def publish_batches(spark: SparkSession, batch_rows: DataFrame, batches: DataFra
     )
 
 
+def store_rejects(rejects: DataFrame, root: str) -> None:
+    """Keep the rejected records of this run in a table beside the published batches."""
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    rejects.write.parquet(f"{root.rstrip('/')}-rejects/{REJECTS_RUN_COLUMN}={run}")
+
+
 def published_files(spark: SparkSession, root: str, names: Sequence[str]) -> set[str]:
     """The files of the named batches under ``root``; none before the first run."""
     try:

@@ -9,6 +9,8 @@ the same position. No value is null: absent optional values print as ''.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -237,11 +239,12 @@ def fund_line_columns(alloc: Column, pos: Column, results: Column, n_alloc: Colu
     }
 
 
-def event_level(emitted: DataFrame, columns: dict[str, Column], keep_groups: bool = False) -> DataFrame:
-    """Project event-level columns once per event (before any explode)."""
-    extra = []
+def event_level(emitted: DataFrame, columns: dict[str, Column], keep_groups: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Project event-level columns once per event (before any explode), with
+    the columns of ``emitted`` named in ``keep``."""
+    extra = [F.col(c) for c in keep]
     if keep_groups:
-        extra = [
+        extra += [
             P.ALLOCATIONS.alias("__allocs"),
             P.FUND_RESULTS.alias("__results"),
             one_or_many(P.ALLOCATIONS).alias("__n_alloc"),
@@ -265,16 +268,15 @@ def winning_overrides(overrides: DataFrame) -> DataFrame:
     )
 
 
-def transaction_fund_extract(emitted: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
-    """The full extract of emitted events: key columns, then the 143 layout
-    columns in print order."""
-    events = event_level(emitted, event_columns(), keep_groups=True)
+def transaction_fund_extract(emitted: DataFrame, overrides: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The full extract of emitted events: key columns, the columns of
+    ``emitted`` named in ``keep``, then the 143 layout columns in print order."""
+    events = event_level(emitted, event_columns(), keep_groups=True, keep=keep)
     if overrides is not None:
         events = keyed_overrides(events, winning_overrides(overrides), "TRANS_SEQ_NUM", "trans_seq_num", OVERRIDE_COLUMNS)
-    event_names = [c for c in event_columns()]
-    lines = explode_fund_lines(events, event_names)
+    lines = explode_fund_lines(events, [*keep, *event_columns()])
     filled = placeholder_columns(lines, placeholder_values())
-    return filled.select(*FUND_KEY, *[F.col(f"`{name}`") for name in EXTRACT_COLUMNS])
+    return filled.select(*FUND_KEY, *keep, *[F.col(f"`{name}`") for name in EXTRACT_COLUMNS])
 
 
 def placeholder_values() -> dict[str, str]:

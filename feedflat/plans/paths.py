@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedflat.operators.nested import first_element, only_member
+from feedflat.operators.nested import first_element, members_below, only_member
 
 # Prefix of the per-event derived columns (normalized dates, parsed amount).
 FACT_PREFIX = "__fact_"
@@ -50,7 +50,8 @@ def _build(root: Column | None = None) -> dict[str, Column]:
     CASH_DETAILS = POLICY["PolicyHdrCashDtl"]
     CASH = first_element(CASH_DETAILS)["CashDtl"]["CashDtlData"]["CashDtlData"]
     DISB = only_member(POLICY["DisbHdr"]["DisbDtl"])["DisbDtlData"]["DisbDtlData"]
-    ALLOCATIONS = POLICY["PolicyFundAlloc"]["PolicyFundAllocFundAllocationHdr"]["FundAllocationHdr"]["FundAllocationDtl"]
+    ALLOCATION_HEADERS = members_below(POLICY["PolicyFundAlloc"]["PolicyFundAllocFundAllocationHdr"], "FundAllocationHdr")
+    ALLOCATIONS = members_below(ALLOCATION_HEADERS, "FundAllocationDtl")
     TRXH = POLICY["TrxHdr"]
     TRX = TRXH["TrxHdrData"]["TrxHdrData"]
     PAY = TRXH["TrxHdrPaymt"]["TrxHdrPaymtData"]["TrxHdrPaymtData"]

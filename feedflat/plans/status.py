@@ -43,11 +43,6 @@ def event_facts(event, names=None) -> dict:
     return {f"{P.FACT_PREFIX}{n}": c for n, c in facts.items()}
 
 
-def with_event_facts(parsed: DataFrame) -> DataFrame:
-    """Add :func:`event_facts` to records that carry an ``event`` column."""
-    return parsed.select("*", *[c.alias(n) for n, c in event_facts(F.col("event")).items()])
-
-
 def parsed_current_records(events: DataFrame, blocks=None, facts=None) -> DataFrame:
     """Current records with their parsed ``event``, ``well_formed`` flag and
     per-event facts.
@@ -126,17 +121,6 @@ def reasons_column() -> Column:
     return F.when(~F.col("well_formed"), F.array(F.lit(MALFORMED))).otherwise(failed_checks(all_rules()))
 
 
-def classify_events(df: DataFrame) -> DataFrame:
-    """Add ``status`` and ``reasons`` to records carrying ``event``,
-    ``well_formed`` and ``allowed``.
-
-    Filters on the status should use :func:`is_emitted` / :func:`is_rejected`
-    directly: they are plain conjunctions, while the reasons array is only
-    worth building for the rows that are reported.
-    """
-    return df.withColumn("status", status_column()).withColumn("reasons", reasons_column())
-
-
 # Blocks the status tests read: those of the event rules, the type code (in
 # the transaction header) and the fund allocations.
 STATUS_BLOCKS = (*EVENT_RULE_BLOCKS, "ALLOCATIONS")
@@ -153,9 +137,3 @@ def screened_events(events: DataFrame, feed_files: DataFrame, codes: DataFrame,
     parsed = with_source_system(parsed_current_records(events, blocks, facts), feed_files)
     allowed = lookup_filter(codes, feed_files)
     return with_allowed_flag(parsed, allowed, codes)
-
-
-def classified_events(events: DataFrame, feed_files: DataFrame, codes: DataFrame) -> DataFrame:
-    """Current records of the feed, parsed, with source system, status and reasons."""
-    return classify_events(screened_events(events, feed_files, codes))
-

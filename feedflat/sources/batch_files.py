@@ -55,12 +55,6 @@ def _checked_date(batch_date: str) -> str:
     return batch_date
 
 
-def files_for_batch(feed_files: DataFrame, batch_date: str) -> DataFrame:
-    """The files one batch date selects (the daily job's input list)."""
-    pattern = rf"^[a-zA-Z]*_{_checked_date(batch_date)}"
-    return latest_file_landings(feed_files).where(F.col("file_name").rlike(pattern))
-
-
 def landed_documents_for_batch(spark: SparkSession, landing_dir: str, batch_date: str) -> DataFrame:
     """Parsed events of the documents in ``landing_dir`` that one batch date
     selects by name, whatever their extension.

@@ -74,8 +74,8 @@ DISBURSEMENT = _struct(
 FUND_ALLOCATION = _data_block("FundAllocationDtlData", Fund=CODED, Amount=_STR)
 
 FUND_ALLOCATIONS = _struct(
-    PolicyFundAllocFundAllocationHdr=_struct(
-        FundAllocationHdr=_struct(FundAllocationDtl=_array(FUND_ALLOCATION))
+    PolicyFundAllocFundAllocationHdr=_array(
+        _struct(FundAllocationHdr=_array(_struct(FundAllocationDtl=_array(FUND_ALLOCATION))))
     )
 )
 
@@ -177,6 +177,19 @@ def _keep(dtype: T.DataType, tree, where: str) -> T.DataType:
     )
 
 
+def with_repeats(dtype: T.DataType, names) -> T.DataType:
+    """The same schema with the coded elements called one of ``names`` as
+    arrays, which hold every occurrence instead of the last one."""
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(with_repeats(dtype.elementType, names), dtype.containsNull)
+    if not isinstance(dtype, T.StructType):
+        return dtype
+    return T.StructType(
+        [T.StructField(f.name, _array(CODED) if f.name in names and f.dataType == CODED else with_repeats(f.dataType, names))
+         for f in dtype.fields]
+    )
+
+
 # Reader options: keep every blank, never infer, keep failures visible.
 XML_OPTIONS = {
     "mode": "PERMISSIVE",

@@ -1,15 +1,21 @@
 """Structured Streaming over the landed feed.
 
-Event records arrive as a stream (in landing order); the file landings and the
-code table are read as tables. Each micro-batch is classified with the same
-operators as the batch job and appended to a sink folder, one sub-folder per
-micro-batch id, written with overwrite: a micro-batch replayed after a
-restart replaces its own output, so the sink never holds repeats, and the
-stream's checkpoint records which input has been processed.
-
-The sinks are landing-versioned logs. The current answer is a view over a
-sink that keeps, for each file, only its latest landing seen so far, so a file
-landing again replaces its earlier records in every result.
+Event records arrive as a stream. The file landings, the code table and the
+corrections are tables, read again for every micro-batch, so a long-running
+stream sees files and codes that were added after it started. A file's row in
+``feed_files`` must be there when its records arrive.
+
+Each micro-batch is classified with the same operators as the batch job and
+written to a sink folder, one sub-folder per micro-batch id, with overwrite: a
+micro-batch replayed after a restart replaces its own output, so the sink never
+holds repeats, and the stream's checkpoint records which input has been
+processed.
+
+The sinks are landing-versioned logs: ``rows`` holds what the micro-batches
+produced and ``landings`` every landing they saw, whether or not it produced
+rows. The current answer is a view that keeps, for each file, only the rows of
+its latest landing, so a file landing again replaces its earlier records in
+every result.
 """
 
 from __future__ import annotations
@@ -24,6 +30,7 @@ from feedflat.plans import status as S
 from feedflat.plans.status import parsed_current_records, with_allowed_flag, with_source_system
 from feedflat.operators.lookups import lookup_filter
 from feedflat.operators.nested import one_or_many
+from feedflat.sources.feed import read_table
 
 EVENT_COLUMNS = "file_name string, record_no int, landed_at timestamp_ntz, payload string"
 
@@ -64,38 +71,46 @@ def record_statuses(batch: DataFrame, feed_files: DataFrame, codes: DataFrame) -
 def extract_rows(batch: DataFrame, feed_files: DataFrame, codes: DataFrame, overrides: DataFrame | None) -> DataFrame:
     """Extract rows of the emitted records of a micro-batch, with their landing."""
     emitted = _screened_batch(batch, feed_files, codes).where(S.is_emitted())
-    landing = emitted.select("file_name", "record_no", "landed_at")
-    rows = X.transaction_fund_extract(emitted, overrides)
-    return rows.join(landing, ["file_name", "record_no"]).select("landed_at", *rows.columns)
+    return X.transaction_fund_extract(emitted, overrides, keep=["landed_at"])
 
 
 def _start(stream: DataFrame, build, sink_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        landings = batch.select("file_name", "landed_at").distinct()
+        landings.write.mode("overwrite").parquet(f"{sink_dir}/landings/batch_id={batch_id}")
+        build(batch).write.mode("overwrite").parquet(f"{sink_dir}/rows/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def start_status_stream(stream: DataFrame, feed_files: DataFrame, codes: DataFrame, sink_dir: str,
-                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_status_stream(stream: DataFrame, tables_dir: str, sink_dir: str, checkpoint_dir: str,
+                        available_now: bool = True) -> StreamingQuery:
     """Classify records continuously into ``sink_dir``."""
-    return _start(stream, lambda b: record_statuses(b, feed_files, codes), sink_dir, checkpoint_dir, available_now)
+    def statuses(batch: DataFrame) -> DataFrame:
+        return record_statuses(batch, *_tables_now(batch, tables_dir, "feed_files", "fin_trans_val"))
 
+    return _start(stream, statuses, sink_dir, checkpoint_dir, available_now)
 
-def start_extract_stream(stream: DataFrame, feed_files: DataFrame, codes: DataFrame, overrides: DataFrame | None,
-                         sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+
+def start_extract_stream(stream: DataFrame, tables_dir: str, sink_dir: str, checkpoint_dir: str,
+                         available_now: bool = True) -> StreamingQuery:
     """Produce extract rows continuously into ``sink_dir``."""
-    return _start(
-        stream, lambda b: extract_rows(b, feed_files, codes, overrides), sink_dir, checkpoint_dir, available_now
-    )
+    def rows(batch: DataFrame) -> DataFrame:
+        return extract_rows(batch, *_tables_now(batch, tables_dir, "feed_files", "fin_trans_val", "trx_overrides"))
+
+    return _start(stream, rows, sink_dir, checkpoint_dir, available_now)
+
+
+def _tables_now(batch: DataFrame, tables_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(batch.sparkSession, tables_dir, name) for name in names]
 
 
 def latest_landing_view(spark: SparkSession, sink_dir: str, key: list[str]) -> DataFrame:
     """Rows of a sink that belong to each file's latest landing, once per key."""
-    rows = spark.read.parquet(sink_dir).drop("batch_id")
-    latest = rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    rows = spark.read.parquet(f"{sink_dir}/rows").drop("batch_id")
+    latest = spark.read.parquet(f"{sink_dir}/landings").groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     return rows.join(latest, ["file_name", "landed_at"], "left_semi").dropDuplicates(key)
 
 

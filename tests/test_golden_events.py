@@ -225,3 +225,29 @@ def test_normalize_date_cases(spark, text, expected):
 
     got = spark.createDataFrame([(text,)], "v string").select(normalize_date(F.col("v"))).first()[0]
     assert got == expected
+
+
+def test_repeated_containers_and_coded_elements(spark):
+    payload = event(allocations=(("105", "1.00"), ("7", "2.00")))
+    two_headers = payload.replace("</FundAllocationDtl><FundAllocationDtl>",
+                                  "</FundAllocationDtl></FundAllocationHdr><FundAllocationHdr><FundAllocationDtl>")
+    two_groups = two_headers.replace("</FundAllocationHdr><FundAllocationHdr>",
+                                     "</FundAllocationHdr></PolicyFundAllocFundAllocationHdr>"
+                                     "<PolicyFundAllocFundAllocationHdr><FundAllocationHdr>")
+    two_status = payload.replace(coded("Status", "A", "Active"), coded("Status", "A", "Active") + coded("Status", None, "Lapsed"))
+    payloads = [payload, two_headers, two_groups, two_status]
+    assert [r["n_allocations"] for r in run(spark, "xml_record_scan", payloads)] == [2, 2, 2, 2]
+    lines = run(spark, "explode_fund_allocations", payloads)
+    assert sorted((r["record_no"], r["fund_pos"], r["fund_code"]) for r in lines) == [
+        (n, i, c) for n in (1, 2, 3, 4) for i, c in ((1, "105"), (2, "7"))]
+    pairs = [r for r in run(spark, "coded_element_pairs", payloads) if r["element"] == "Status"]
+    assert sorted((r["record_no"], r["occurrence"], r["code"], r["description"]) for r in pairs if r["record_no"] > 2) == [
+        (3, 1, "A", "Active"), (4, 1, "A", "Active"), (4, 2, None, None)]
+
+
+def test_rejects_are_kept_beside_the_published_batches(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="published-"), "batches")
+    jobs.batch_output_sink(spark, write_tables([event(), event(covers=2)]), root).collect()
+    rejects = spark.read.parquet(f"{root}-rejects").collect()
+    assert [(r.record_no, r.batch_date, r.src_sys, r.reasons) for r in rejects] == [
+        (2, "20230301", "ANX", ["repeated:PolicyCovHdr"])]

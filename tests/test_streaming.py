@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedflat import jobs
 from feedflat.sources import batch_files, feed
 from feedflat.streaming import feed_stream as FS
+from tests.test_golden_events import event, write_tables
 
 
 def _norm(rows):
@@ -44,13 +45,12 @@ def test_status_stream_survives_restart_and_relanding(spark, tables_dir):
     staging, sink, ck = (os.path.join(work, p) for p in ("landed", "sink", "checkpoint"))
     os.makedirs(staging)
     files = feed.read_table(spark, table_dir, "feed_files")
-    codes = feed.read_table(spark, table_dir, "fin_trans_val")
 
     half = len(landings) // 2
     _stage(all_events, landings[:half], staging)
-    FS.start_status_stream(FS.read_event_stream(spark, os.path.join(staging, "*")), files, codes, sink, ck).awaitTermination()
+    FS.start_status_stream(FS.read_event_stream(spark, os.path.join(staging, "*")), table_dir, sink, ck).awaitTermination()
     _stage(all_events, landings[half:], staging, start=half)
-    FS.start_status_stream(FS.read_event_stream(spark, os.path.join(staging, "*")), files, codes, sink, ck).awaitTermination()
+    FS.start_status_stream(FS.read_event_stream(spark, os.path.join(staging, "*")), table_dir, sink, ck).awaitTermination()
 
     assert _norm(FS.current_rejects(spark, sink).collect()) == _norm(jobs.rejected_records(spark, table_dir).collect())
     selected = batch_files.batch_file_scan(files, feed.current_feed_records(all_events))
@@ -59,3 +59,37 @@ def test_status_stream_survives_restart_and_relanding(spark, tables_dir):
     for r in status.groupBy("batch_date", "src_sys").pivot("status", ["emitted", "skipped", "rejected"]).count().collect():
         c = counts[(r.batch_date, r.src_sys)]
         assert (c.emitted_events, c.skipped_events, c.rejected_events) == tuple(v or 0 for v in (r.emitted, r.skipped, r.rejected))
+
+
+def _land(spark, path, name, file_name, day, payload):
+    row = [(file_name, 1, dt.datetime(2023, 3, day), payload)]
+    spark.createDataFrame(row, FS.EVENT_COLUMNS).coalesce(1).write.parquet(os.path.join(path, name))
+
+
+def test_running_stream_follows_landings_and_new_files(spark):
+    """A landing that emits nothing replaces an earlier one, and a file that
+    the landing table gains while the stream runs is extracted. All made up."""
+    tables = write_tables([event()])
+    os.remove(os.path.join(tables, "feed_files.parquet"))
+    files, landed = os.path.join(tables, "feed_files.parquet"), os.path.join(tables, "commission_events.parquet")
+    os.remove(landed)
+    first, second = "Anx_20230301.txt", "Anx_20230302.txt"
+    system = "file_name string, landed_at timestamp_ntz, src_sys string"
+    spark.createDataFrame([(first, dt.datetime(2023, 3, 1), "ANX")], system).write.parquet(files)
+    _land(spark, landed, "a", first, 1, event())
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    sink = os.path.join(work, "sink")
+    stream = FS.read_event_stream(spark, os.path.join(landed, "*"))
+    query = FS.start_extract_stream(stream, tables, sink, os.path.join(work, "checkpoint"), available_now=False)
+    try:
+        query.processAllAvailable()
+        assert [r.file_name for r in FS.current_extract(spark, sink).collect()] == [first]
+        more = [(first, dt.datetime(2023, 3, 2), "ANX"), (second, dt.datetime(2023, 3, 2), "ANX")]
+        spark.createDataFrame(more, system).write.mode("append").parquet(files)
+        _land(spark, landed, "b", first, 2, event(covers=0))
+        _land(spark, landed, "c", second, 2, event())
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [r.file_name for r in FS.current_extract(spark, sink).collect()] == [second]
