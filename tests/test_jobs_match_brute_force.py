@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 
 from feedflat import jobs
+from feedflat.plans.extract import PLACEHOLDER_NAMES
 from tests import brute as B
 from tests.conftest import load_rows
 
@@ -205,17 +206,21 @@ def emitted(feed):
             yield f, r, root
 
 
+def _identity(root):
+    cd, desc = B.reclassify(root)
+    q = B.text(root.find(B.POL + "Qualified"))
+    return {
+        "POLICY_NUMBER": B.text(root.find(B.POL + "PolicyNumber")), "TRANS_SEQ_NUM": B.text(root.find("TrxNum")),
+        "TRANS_CD": cd, "TRANS_CD_DESC": desc, "QUAL_NON_QUAL_IND": "N" if q == "False" else "Y",
+        "QUAL_NON_QUAL_IND_DESC": q, "PLAN_CODE": B.text(B.find(root, "COV/PlanCode")),
+        "ISS_AGE": B.text(B.find(root, "COV/IssueAge")), "POLICY_DUR": B.text(root.find(B.RES + "PolicyYear")),
+        "1035_EXCHG_IND": "Y" if cd == "1035EP" else "N",
+        "1035_EXCHG_IND_DESC": "Policy is a 1035 Exchange" if cd == "1035EP" else "Policy is not a 1035 Exchange",
+    }
+
+
 def test_extract_event_identity(spark, tables_dir, feed):
-    exp = []
-    for f, r, root in emitted(feed):
-        cd, desc = B.reclassify(root)
-        q = B.text(root.find(B.POL + "Qualified"))
-        exp.append((
-            f, r, B.text(root.find(B.POL + "PolicyNumber")), B.text(root.find("TrxNum")), cd, desc,
-            "N" if q == "False" else "Y", q, B.text(B.find(root, "COV/PlanCode")), B.text(B.find(root, "COV/IssueAge")),
-            B.text(root.find(B.RES + "PolicyYear")), "Y" if cd == "1035EP" else "N",
-            "Policy is a 1035 Exchange" if cd == "1035EP" else "Policy is not a 1035 Exchange",
-        ))
+    exp = [(f, r, *_identity(root).values()) for f, r, root in emitted(feed)]
     check(spark, tables_dir, "extract_event_identity", exp)
 
 
@@ -249,19 +254,22 @@ def _disb(root):
     return d[0].find("DisbDtlData/DisbDtlData") if len(d) == 1 else None
 
 
+def _codes(root):
+    d = _disb(root)
+    rep = root.find(B.POL + "ReplacementType")
+    rep_desc = rep.text if rep is not None and rep.get("code") is not None and rep.text else "NOT AVAILABLE"
+    pairs = {
+        "LN_OF_BUS_CD": _pair(root.find(B.POL + "QualifiedCode")), "ST": _pair(root.find(B.POL + "IssueState")),
+        "PRIOR_POLICY_STAT": _pair(root.find(B.RES + "LastPolicyStatus")), "PREM_TYP": _pair(root.find(B.POL + "LOB")),
+        "POLICY_STAT": _pair(root.find(B.POL + "Status")), "PAYOUT_MODE_CD": _pair(root.find(B.PRM + "PaymentMode")),
+        "DSBRSMNT_IND": _pair(d.find("DestinationType") if d is not None else None),
+        "REPLC_TYP_CD": (B.code(rep) or "", rep_desc), "RESDNT_ST": B.owner_state(root),
+    }
+    return {column: v for name, pair in pairs.items() for column, v in zip((name, f"{name}_DESC"), pair)}
+
+
 def test_extract_policy_codes(spark, tables_dir, feed):
-    exp = []
-    for f, r, root in emitted(feed):
-        d = _disb(root)
-        rep = root.find(B.POL + "ReplacementType")
-        rep_desc = rep.text if rep is not None and rep.get("code") is not None and rep.text else "NOT AVAILABLE"
-        exp.append((
-            f, r, *_pair(root.find(B.POL + "QualifiedCode")), *_pair(root.find(B.POL + "IssueState")),
-            *_pair(root.find(B.RES + "LastPolicyStatus")), *_pair(root.find(B.POL + "LOB")),
-            *_pair(root.find(B.POL + "Status")), *_pair(root.find(B.PRM + "PaymentMode")),
-            *_pair(d.find("DestinationType") if d is not None else None),
-            B.code(rep) or "", rep_desc, *B.owner_state(root),
-        ))
+    exp = [(f, r, *_codes(root).values()) for f, r, root in emitted(feed)]
     check(spark, tables_dir, "extract_policy_codes", exp)
 
 
@@ -269,30 +277,39 @@ def _t(e):
     return B.text(e) or ""
 
 
-def test_extract_amount_columns(spark, tables_dir, feed):
-    exp = []
-    for f, r, root in emitted(feed):
-        d = _disb(root)
-        disb = _t(d.find("DisbAmt")) if d is not None else ""
-        hdrs = root.findall("PolicyHdr/TrxHdr/TrxRes/TrxResFundResultsHdr")
-        bal = _t(hdrs[0].find("FundResultsHdr/FundResultsHdrData/FundResultsHdrData/FundBalance")) if len(hdrs) == 1 else ""
-        cash = root.findall("PolicyHdr/PolicyHdrCashDtl")
-        loss, profit = B.sign_split(B.text(root.find(B.RES + "CumInterest")))
+def _amounts(root):
+    d = _disb(root)
+    disb = _t(d.find("DisbAmt")) if d is not None else ""
+    hdrs = root.findall("PolicyHdr/TrxHdr/TrxRes/TrxResFundResultsHdr")
+    bal = _t(hdrs[0].find("FundResultsHdr/FundResultsHdrData/FundResultsHdrData/FundBalance")) if len(hdrs) == 1 else ""
+    cash = root.findall("PolicyHdr/PolicyHdrCashDtl")
+    loss, profit = B.sign_split(B.text(root.find(B.RES + "CumInterest")))
 
-        def res(n, root=root):
-            return _t(root.find(B.RES + n))
+    def res(n):
+        return _t(root.find(B.RES + n))
 
-        exp.append((
-            f, r, _t(root.find(B.PRM + "ModalPrem")), disb, res("AmtProcessed"), res("NetAmtApplied"),
-            res("MVAAmount"), disb, res("OverShortPayment"), _t(d.find("MailCharge")) if d is not None else "",
-            _t(root.find("PolicyHdr/TrxHdr/TrxHdrPaymt/TrxHdrPaymtData/TrxHdrPaymtData/AmountRequested")),
-            _t(cash[0].find("CashDtl/CashDtlData/CashDtlData/CommissionWithheld")),
-            res("TotalFederalWithholding"), res("TotalStateWithholding"), res("StatutoryInterest"), loss, profit,
-            res("CumPremium"), disb, bal, res("GrossSurrValue"), bal, res("SurrenderCharge"),
-        ))
+    return {
+        "BLLG_MODAL_PREM": _t(root.find(B.PRM + "ModalPrem")), "DSBRSMNT_AMT": disb, "GROS_AMT": res("AmtProcessed"),
+        "NET_AMT": res("NetAmtApplied"), "TOT_MKT_VAL_ADJMT": res("MVAAmount"), "CHK_AMT": disb,
+        "AMT_FROM_MIN_SURNDR_BENF": res("OverShortPayment"), "FLAT_FEE": _t(d.find("MailCharge")) if d is not None else "",
+        "TRANS_AMT": _t(root.find("PolicyHdr/TrxHdr/TrxHdrPaymt/TrxHdrPaymtData/TrxHdrPaymtData/AmountRequested")),
+        "DPST_RETAIN_AGENT_1_AMT": _t(cash[0].find("CashDtl/CashDtlData/CashDtlData/CommissionWithheld")),
+        "TOTAL_FED_WITHHOLDING": res("TotalFederalWithholding"), "TOTAL_STATE_WITHHOLDING": res("TotalStateWithholding"),
+        "DTH_CLM_DTH_CLM_INT_AMT": res("StatutoryInterest"), "CNCL_FREE_LOOK_INVST_LOSS": loss, "INVST_PROFIT": profit,
+        "CNCL_FREE_LOOK_TOT_NET_PREM": res("CumPremium"), "DTH_CLM_SEC_PAYEE_CHK_AMT": disb, "FUND_AMOUNT": bal,
+        "FUND_AMT_SURR": res("GrossSurrValue"), "FUND_NET_PREM": bal, "FUND_SURR_PEN": res("SurrenderCharge"),
+    }
+
+
+def test_extract_amount_columns(spark, tables_dir, feed):
+    exp = [(f, r, *_amounts(root).values()) for f, r, root in emitted(feed)]
     check(spark, tables_dir, "extract_amount_columns", exp)
 
 
+FUND_COLUMNS = ("FUND_NUMBER", "FUND_NAME", "FUND_ALLOC_AMT", "FUND_TYP_CD", "FUND_TYP_CD_DESC", "FUND_GAIN", "FUND_LOSS",
+                "FUND_ADMIN_FEE")
+
+
 def fund_lines(root):
     allocs = root.findall(B.ALLOC)
     hdrs = root.findall("PolicyHdr/TrxHdr/TrxRes/TrxResFundResultsHdr")
@@ -336,12 +353,17 @@ def test_allowed_fund_allocations(spark, tables_dir, feed):
     check(spark, tables_dir, "allowed_fund_allocations", exp)
 
 
-def test_keyed_overrides(spark, tables_dir, feed):
+def _winning_overrides(feed):
     win = {}
     for o in feed["overrides"]:
         k = o["trans_seq_num"]
         if k not in win or (o["entered_at"], o["override_id"]) > (win[k]["entered_at"], win[k]["override_id"]):
             win[k] = o
+    return win
+
+
+def test_keyed_overrides(spark, tables_dir, feed):
+    win = _winning_overrides(feed)
     exp = []
     for f, r, root in emitted(feed):
         t = B.text(root.find("TrxNum"))
@@ -358,13 +380,28 @@ def test_keyed_overrides(spark, tables_dir, feed):
     check(spark, tables_dir, "keyed_overrides", exp)
 
 
-def test_transaction_fund_extract_shape(spark, tables_dir, feed):
-    df = jobs.transaction_fund_extract(spark, tables_dir)
-    assert len(df.columns) == 3 + 143
-    n_expected = sum(len(root.findall(B.ALLOC)) for _, _, root in emitted(feed))
-    rows = df.collect()
-    assert len(rows) == n_expected
-    assert all(v is not None for row in rows for v in row)
+def test_transaction_fund_extract(spark, tables_dir, feed):
+    win = _winning_overrides(feed)
+    exp = {}
+    for f, r, root in emitted(feed):
+        row = _identity(root) | _dates(root) | _codes(root) | _amounts(root) | {"GAIN_AMT": "0", "LOSS_AMT": "0"}
+        for name in ("PLAN_CODE", "ISS_AGE", "POLICY_EFF_DT", "PROC_YRMO", "POLICY_ISS_DT"):
+            corrected = win.get(row["TRANS_SEQ_NUM"], {}).get(name.lower())
+            row[name] = row[name] if corrected is None else corrected
+        for name in PLACEHOLDER_NAMES:
+            row |= {name: "NULL", f"{name}_DESC": "NOT AVAILABLE"}
+        for i, line in fund_lines(root):
+            exp[f, r, i] = row | dict(zip(FUND_COLUMNS, line))
+    rows = jobs.transaction_fund_extract(spark, tables_dir).collect()
+    assert len(rows) == len(exp) and len(rows[0]) == 3 + 143
+    for got_row in map(lambda x: x.asDict(), rows):
+        key = tuple(got_row.pop(k) for k in ("file_name", "record_no", "fund_pos"))
+        assert got_row == exp[key], key
+
+
+def test_source_ordered_fund_lines(spark, tables_dir, feed):
+    lines = sorted((f, r, i, B.text(root.find("TrxNum")), line[0]) for f, r, root in emitted(feed) for i, line in fund_lines(root))
+    check(spark, tables_dir, "source_ordered_fund_lines", [(n, *line) for n, line in enumerate(lines, 1)])
 
 
 def test_late_processed_events(spark, tables_dir, feed):
