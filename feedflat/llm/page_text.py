@@ -3,11 +3,14 @@
 The pages of a host share their layout. Their element trees are merged branch
 by branch, and a branch is as important as its contents are varied: the entropy
 of its texts over the host's pages, from 0 (the same on all) to 1 (never the
-same). Branches of low importance are removed from every page.
-
-Markup that states its role counts before the tree does: an article is
-important even if a host repeats it, and a menu is not even if the host has a
-single page. The tree decides about everything else.
+same). A single text within a branch is judged alike, by the share of pages
+that repeat it. What has low importance is removed from every page, within an
+article as well as beside it.
+
+Markup that states its role is a prior: text in an article needs more pages to
+be found unimportant, and an article that a host repeats as a whole stays. Only
+what markup calls an aside is never text: advertisements vary as stories do, so
+that the tree can't tell them apart.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
@@ -28,6 +31,8 @@ from feedflat.llm.tables import read_table, stored
 #: A branch is judged on this many pages at least, and removed below this importance.
 LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.3
+#: Importance of marked main text and of other text before any page is seen; it counts as one page.
+PRIOR_MAIN, PRIOR_OTHER = 1.0, 0.5
 
 #: Elements whose content is no markup, and is never shown as text of the page.
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "svg", "xmp"}
@@ -120,43 +125,74 @@ def page_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
             open_.append(_Element(tag, found[3], open_[-1]))
 
 
-def _branch_key(branch: str) -> int:
-    return xxh64_intdigest(branch) - (1 << 63)
+def _key(*parts: str) -> int:
+    return xxh64_intdigest("\0".join(parts)) - (1 << 63)
+
 
+def main_text(page: str | None, unimportant: set[int] | None) -> str:
+    """The blocks that are important by branch and by text; None stands for a host without a tree.
 
-def main_text(page: str | None, unimportant: set[int]) -> str:
-    """The blocks marked as main text; without any, those whose branches are important."""
+    Without a tree, main text that outweighs the rest of the page is taken alone.
+    """
     blocks = list(page_blocks(page or ""))
-    if any(main for _, main, _ in blocks):
-        return "\n".join(text for _, main, text in blocks if main)
-    return "\n".join(text for branch, _, text in blocks if _branch_key(branch) not in unimportant)
+    marked = [text for _, main, text in blocks if main]
+    if unimportant is None:
+        alone = 2 * sum(map(len, marked)) > sum(len(text) for _, _, text in blocks)
+        return "\n".join(marked if alone else [text for _, _, text in blocks])
+    kept = [(main, text) for branch, main, text in blocks
+            if _key(branch) not in unimportant and _key(branch, text) not in unimportant]
+    if marked and not any(main for main, _ in kept):
+        return "\n".join(marked)
+    return "\n".join(text for _, text in kept)
+
+
+_UNIT = pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("main", pa.bool_()), ("whole", pa.bool_())])
 
 
-def _undecided(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Branch and content of each block of the pages without marked main text."""
+def _units(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A key of each page's blocks, and its branches: their whole content, and the single texts if there are several."""
     for batch in rows:
-        found: tuple[list, list, list] = ([], [], [])
+        hosts, pages, units = [], [], []
         for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-            blocks = list(page_blocks(page or ""))
-            if not any(main for _, main, _ in blocks):
-                texts: dict[str, list[str]] = {}
-                for branch, _, text in blocks:
-                    texts.setdefault(branch, []).append(text)
-                for branch, own in texts.items():
-                    for column, value in zip(found, (host, _branch_key(branch), _branch_key("\n".join(own)))):
-                        column.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.string()), *(pa.array(c, pa.int64()) for c in found[1:])],
-                                         ["host", "branch", "content"])
+            branches: dict[tuple[str, bool], list[str]] = {}
+            for branch, main, text in page_blocks(page or ""):
+                branches.setdefault((branch, main), []).append(text)
+            own = []
+            for (branch, main), texts in branches.items():
+                key = _key(branch)
+                own.append((key, _key(branch, *texts), main, True))
+                if len(texts) > 1:
+                    own += [(key, _key(branch, text), main, False) for text in dict.fromkeys(texts)]
+            if own:
+                hosts.append(host)
+                pages.append(_key(*(str(unit[1]) for unit in own)))
+                units.append([dict(zip(("branch", "content", "main", "whole"), unit)) for unit in own])
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(units, pa.list_(_UNIT))],
+                                         ["host", "page", "units"])
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """(``host``, ``branches``) from rows of (``host``, ``html``): the merged trees' branches of low importance."""
-    contents = pages.select("host", "html").mapInArrow(_undecided, "host string, branch long, content long")
-    pages_each = contents.groupBy("host", "branch", "content").count()
-    size, spread = F.sum("count"), F.sum(F.col("count") * F.log("count"))
-    trees = pages_each.groupBy("host", "branch").agg(size.alias("pages"), spread.alias("spread")).where(F.col("pages") >= LEAST_PAGES)
-    importance = 1 - F.col("spread") / (F.col("pages") * F.log("pages"))
-    return trees.where(importance < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("branch").alias("branches"))
+    """(``host``, ``branches``) from rows of (``host``, ``html``): keys of the merged trees' branches and texts of low importance.
+
+    Copies of a page count once. Hosts without a branch on enough pages have no row.
+    """
+    units = (pages.select("host", "html").mapInArrow(
+        _units, "host string, page long, units array<struct<branch:long,content:long,main:boolean,whole:boolean>>")
+        .dropDuplicates(["host", "page"]).select("host", F.inline("units")))
+    contents = stored(units.groupBy("host", "branch", "main", "content").agg(
+        F.count("*").alias("count"), F.count_if("whole").alias("whole")), "page-contents")
+    spread = F.sum(F.when(F.col("whole") > 0, F.col("whole") * F.log("whole")).otherwise(0.0))
+    trees = contents.groupBy("host", "branch", "main").agg(F.sum("whole").alias("pages"), spread.alias("spread")).where(
+        F.col("pages") >= LEAST_PAGES)
+
+    def unimportant(repeated: Column) -> Column:
+        prior = F.when(F.col("main"), PRIOR_MAIN).otherwise(PRIOR_OTHER)
+        return (F.col("pages") * (1 - repeated) + prior) / (F.col("pages") + 1) < LEAST_IMPORTANCE
+
+    branches = trees.select("host", F.when(unimportant(F.col("spread") / (F.col("pages") * F.log("pages"))), F.col("branch")).alias("key"))
+    texts = contents.where("count > 1").join(trees, ["host", "branch", "main"]).where(
+        unimportant(F.log("count") / F.log("pages"))).select("host", F.col("content").alias("key"))
+    return branches.unionByName(texts).groupBy("host").agg(F.collect_set("key").alias("branches"))
 
 
 def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -171,7 +207,7 @@ def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
     @F.pandas_udf(StringType())
     def extract(page: pd.Series, branches: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p, set(b) if b is not None else set()) for p, b in zip(page, branches)], dtype=object)
+        return pd.Series([main_text(p, set(b) if b is not None else None) for p, b in zip(page, branches)], dtype=object)
 
     own = pages.withColumn("_host", host)
     return own.join(trees.withColumnsRenamed({"host": "_host", "branches": "_branches"}), "_host", "left").withColumn(
