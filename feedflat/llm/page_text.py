@@ -45,6 +45,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
             "option": ({"option"}, {"select"})}
+PAGE = {"html", "body"}
 MAIN = {"article", "main"}
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
 #: Words in a class, id or role that name something beside the article.
@@ -61,51 +62,82 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class _Part:
+    """What an element marked as an aside holds, or the whole page."""
+
+    __slots__ = ("articles", "firm", "mains", "size", "titles")
+
+    def __init__(self, firm: bool) -> None:
+        self.firm = firm
+        self.articles = self.mains = self.size = self.titles = 0
+
+    def wraps(self, page: _Part) -> bool:
+        """Whether this holds the page's main part, so that its mark can't mean all of its content."""
+        return self.mains > 0 or (not self.firm and self.articles == page.articles and 2 * self.size > page.size
+                                  and (self.titles > 0 or not page.titles))
+
+
 class _Element:
     """An open element: its branch of the style tree, and what its markup says of it."""
 
-    __slots__ = ("aside", "branch", "main", "tag")
+    __slots__ = ("asides", "branch", "link", "main", "tag")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None) -> None:
-        names = [x for found in _NAMES.findall(attributes) for x in found if x] if attributes else []
+        # Names on the whole page tell its layout, such as "no-sidebar".
+        names = [x for found in _NAMES.findall(attributes) for x in found if x] if attributes and tag not in PAGE else []
         words = {w.lower() for n in names for w in _WORDS.findall(n)}
         self.tag = tag
         self.branch = f"{parent.branch if parent else ''}/{tag}{'.'.join(['', *sorted(words)])}"
-        self.aside = bool(parent and parent.aside) or tag in ASIDE or bool(words & ASIDE_NAMES)
-        self.main = bool(parent and parent.main)
-        if not self.main and (tag in PAGE_HEADER or words & PAGE_HEADER):
-            self.aside = True
-        self.main = (self.main or tag in MAIN or "main" in words) and not self.aside
+        self.link = tag == "a" or bool(parent and parent.link)
+        within = bool(parent and parent.main)
+        self.asides: tuple[_Part, ...] = parent.asides if parent else ()
+        if tag in ASIDE or words & ASIDE_NAMES or (not within and (tag in PAGE_HEADER or words & PAGE_HEADER)):
+            self.asides += (_Part(tag in ASIDE and tag != "form"),)
+        self.main = within or tag in MAIN or ("main" in words and not words & ASIDE_NAMES and tag not in ASIDE)
 
 
-def page_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
+def page_blocks(page: str) -> list[tuple[str, bool, str]]:
     """The blocks of text that no markup calls an aside, in page order: branch,
-    whether it is marked as the main text, and text."""
-    open_, text, at = [_Element("", "", None)], [], 0
+    whether it is marked as the main text, and text.
 
-    def block() -> Iterator[tuple[str, bool, str]]:
-        words = " ".join("".join(text).split())
-        text.clear()
-        holder = next(e for e in reversed(open_) if e.tag not in INLINE)
-        if words and not holder.aside:
-            yield holder.branch, holder.main, words
+    A mark on an element around the page's main part is ignored, as on a form
+    around the whole page. Text in links doesn't count for what is the main part.
+    """
+    whole = _Part(True)
+    open_, at = [_Element("", "", None)], 0
+    text: list[tuple[_Element, str]] = []
+    blocks: list[tuple[_Element, list[tuple[_Element, str]]]] = []
+
+    def block() -> None:
+        if text:
+            blocks.append((next(e for e in reversed(open_) if e.tag not in INLINE), text.copy()))
+            text.clear()
+
+    def shown() -> Iterator[tuple[str, bool, str]]:
+        for holder, pieces in blocks:
+            words = " ".join("".join(piece for e, piece in pieces if all(part.wraps(whole) for part in e.asides)).split())
+            if words:
+                yield holder.branch, holder.main, words
 
     while True:
         found = _TAG.search(page, at)
         plain = page[at:found.start() if found else len(page)]
-        if plain and not open_[-1].aside:
-            text.append(html.unescape(plain))
+        if plain:
+            text.append((open_[-1], html.unescape(plain)))
+            if not open_[-1].link:
+                for part in (whole, *open_[-1].asides):
+                    part.size += len(plain)
         if not found:
-            yield from block()
-            return
+            block()
+            return list(shown())
         at = found.end()
         if not found[2]:
             continue
         tag = found[2].lower()
         if tag == "br":
-            text.append(" ")
+            text.append((open_[-1], " "))
         elif tag not in INLINE:
-            yield from block()
+            block()
         if found[1]:
             for k in range(len(open_) - 1, 0, -1):
                 if open_[k].tag == tag:
@@ -123,6 +155,11 @@ def page_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
                     del open_[k:]
                     break
             open_.append(_Element(tag, found[3], open_[-1]))
+            if tag in MAIN or tag == "h1":
+                for part in (whole, *open_[-1].asides):
+                    part.articles += tag in MAIN
+                    part.mains += tag == "main"
+                    part.titles += tag == "h1"
 
 
 def _key(*parts: str) -> int:
