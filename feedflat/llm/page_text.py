@@ -28,8 +28,8 @@ from xxhash import xxh64_intdigest
 
 from feedflat.llm.tables import read_table, stored
 
-#: A branch is judged on this many pages at least, and removed below this importance.
-LEAST_PAGES = 8
+#: A branch is judged on this many pages at least, as one page has nothing to compare, and removed below this importance.
+LEAST_PAGES = 2
 LEAST_IMPORTANCE = 0.3
 #: Importance of marked main text and of other text before any page is seen; it counts as one page.
 PRIOR_MAIN, PRIOR_OTHER = 1.0, 0.5
