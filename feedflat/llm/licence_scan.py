@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflat.functions.expr import let
-from feedflat.llm.licence_texts import LICENCES, OTHER_TITLES
+from feedflat.llm.licence_texts import LAST_TERMS, LICENCES, OTHER_TITLES
 from feedflat.llm.tables import read_table
 
 #: Lines that name a copyright holder, and the phrase that often follows.
@@ -51,11 +51,14 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, licences: dict[str, str] = LICENCES) -> DataFrame:
-    """(``licence_id``, ``digest``) of each licence, with its title and without; one row for each text."""
+    """(``licence_id``, ``digest``) of each licence, with its title and without, and with what follows its terms
+    and without; one row for each text."""
     texts = []
-    for name, full in licences.items():
-        untitled = full.partition("\n\n")[2] or full
-        texts += [(name, full), (name, untitled), *((name, f"{title}\n{untitled}") for title in OTHER_TITLES.get(name, []))]
+    for name, entire in licences.items():
+        terms = [entire.partition(last)[0] for last in LAST_TERMS if last in entire]
+        for full in (entire, *terms, *(t + LAST_TERMS[0] for t in terms)):
+            untitled = full.partition("\n\n")[2] or full
+            texts += [(name, full), (name, untitled), *((name, f"{title}\n{untitled}") for title in OTHER_TITLES.get(name, []))]
     return (spark.createDataFrame(texts, "licence_id string, text string")
             .groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("licence_id").alias("licence_id")))
 

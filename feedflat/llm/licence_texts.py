@@ -1,8 +1,11 @@
-"""Full texts of common short licences, as published, without copyright lines.
+"""Full texts of common licences, as published; the short ones stand here without copyright lines.
 
-A text's first paragraph is its title, which copies often leave out.
+A text's first paragraph is its title, which copies often leave out. The long
+ones are files in the folder ``licences``, named by their identifiers.
 """
 
+from importlib.resources import files
+
 _AS_IS_MIT = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
 TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
 OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
@@ -89,6 +92,12 @@ use this software in a product, an acknowledgment in the product documentation w
 3. This notice may not be removed or altered from any source distribution.""",
 }
 
+LICENCES |= {file.name.removesuffix(".txt"): file.read_text("utf-8").strip("\n")
+             for file in files("feedflat.llm").joinpath("licences").iterdir() if file.name.endswith(".txt")}
+
+#: Terms end here; what follows tells how to apply them, and copies often leave it out.
+LAST_TERMS = ("END OF TERMS AND CONDITIONS", "ADDENDUM: How to use this License")
+
 #: Other titles under which copies of a licence go.
 OTHER_TITLES = {
     "MIT": ["The MIT License (MIT)", "The MIT License"],
