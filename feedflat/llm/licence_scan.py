@@ -14,8 +14,23 @@ from feedflat.functions.expr import let
 from feedflat.llm.licence_texts import LAST_TERMS, LICENCES, OTHER_TITLES
 from feedflat.llm.tables import read_table
 
-#: Lines that name a copyright holder, and the phrase that often follows.
-COPYRIGHT_LINE = r"(?m)^[^a-z\n]*(?:copyright\s*(?:\(c\)|©|[0-9<\[{])|\(c\)\s|©)[^\n]*$|all rights reserved"
+#: Words after "copyright" in a sentence of a licence; anything else after it names a holder.
+_SENTENCE = r"(?:notices?|holders?|owners?|laws?|licen[sc]es?|interests?|permission|treaty|and|or|on|in|of|the|is|as|to|for|statement|status|disclaimer|also|like|means|protection)\b"
+#: Paragraphs and last lines that start with a copyright holder: their first line, if it holds no more than a notice.
+COPYRIGHT_LINE = (r"(?:\A|(?<=\n[\x20\t]{0,9}\n)|\n(?=[^\n]{0,200}\n?\z))[^a-z\n]{0,40}"
+                  rf"(?:copyright\b(?![\s\"”']*{_SENTENCE})|\(c\)\s*[0-9]|©)[^\n]{{0,160}}(?=\n|\z)")
+#: What such a line becomes, so that the rest of a notice can be found behind it.
+_NOTICE = "copyright 0000"
+#: How a licence goes on after a notice, whether on a new line or not.
+_OPENING = (r"\b(?:permission is (?:hereby )?granted|permission to use|redistribution and use|this software is|everyone is permitted"
+            r"|licensed under the|this (?:program|library) is free|terms and conditions)\b")
+#: Part of a notice: anything but a condition.
+_HOLDER = r"(?:(?!\b(?:you|must|not|shall|except|only|prohibited|without)\b).)"
+#: Notices among the words of a text: those between its title and first sentence, and those with a year before a sentence of a licence.
+HEAD_NOTICE = rf"^((?:(?!{_OPENING}).){{0,160}}?)\bcopyright\b(?! {_SENTENCE}){_HOLDER}{{0,400}}?(?={_OPENING})"
+DATED_NOTICE = rf"\bcopyright (?:c |copyright )*(?:year|yyyy|19yy|[0-9]{{4}})\b{_HOLDER}{{0,300}}?(?={_OPENING})"
+#: A phrase that often follows a notice, and addresses that a licence's publisher had over the years.
+LEFT_OUT = r"\ball rights reserved\b|\b(?:51 franklin|59 temple|675 mass|31 milk)\b.{0,60}?\busa\b"
 #: Spellings that mean the same in a licence: the one on the left becomes the one on the right.
 SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
@@ -38,7 +53,8 @@ PHRASES = {
 def canonical(text: Column) -> Column:
     """A text reduced to its words, lower-cased and spelled alike; null counts as empty."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\r\n?", "\n")
-    words = F.trim(F.regexp_replace(F.regexp_replace(plain, COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " "))
+    signs = F.regexp_replace(F.regexp_replace(plain, COPYRIGHT_LINE, f" {_NOTICE} "), r"©|\(c\)(?=\s*[0-9]{4})", " copyright ")
+    words = F.trim(F.regexp_replace(signs, r"[^\p{L}\p{N}]+", " "))
     to = F.create_map(*[F.lit(x) for pair in SPELLINGS.items() for x in pair])
 
     def respelled(found: Column) -> Column:
@@ -46,8 +62,15 @@ def canonical(text: Column) -> Column:
             found = F.regexp_replace(found, rf"\b{apart}(?=s?\b)", together)
         return F.array_join(F.transform(F.split(found, " "), lambda w: F.coalesce(to[w], w)), " ")
 
+    def unsigned(found: Column) -> Column:
+        for notice, rest in ((HEAD_NOTICE, "$1"), (DATED_NOTICE, ""), (_NOTICE, ""), (LEFT_OUT, "")):
+            found = F.regexp_replace(found, notice, rest)
+        return F.trim(F.regexp_replace(found, " +", " "))
+
     variants = r"\b(?:" + "|".join([*SPELLINGS, *(p + "s?" for p in PHRASES)]) + r")\b"
-    return let(words, lambda w: F.when(w.rlike(variants), respelled(w)).otherwise(w))
+    signed = lambda w: w.contains("copyright") | w.rlike(LEFT_OUT)
+    return let(let(words, lambda w: F.when(signed(w), unsigned(w)).otherwise(w)),
+               lambda w: F.when(w.rlike(variants), respelled(w)).otherwise(w))
 
 
 def known_licences(spark: SparkSession, licences: dict[str, str] = LICENCES) -> DataFrame:
