@@ -4,8 +4,9 @@ Every source gets a target in words. A document is taken as many whole times
 as its source's target holds the source, which is certain, and once more if it
 is drawn. The draw is Pareto order sampling: documents are ranked by their
 random odds divided by the odds of inclusion, and the first ones fill what is
-left of the target. One more document, the one that fits best, closes the gap
-that the last rank leaves, so that each source comes near its target.
+left of the target. A document that no longer fits is skipped, and the draw goes
+on down the ranks with those that do. One more document, the one that fits best,
+closes the last gap, so that each source comes near its target.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ MOST_COPIES = 3
 #: Ranks are summed in this many slices first, so that only one slice of a
 #: source is ever sorted.
 SLICES = 4096
+#: A source is drawn from until this share of its target is left, or nothing fits.
+CLOSE = 0.001
+_ROUNDS = "array<struct<fits:double,cut:long,last_rank:double>>"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -63,40 +67,53 @@ def _slice(draw: Column) -> Column:
 
 
 def _plan(facts: DataFrame, weights: Sequence[float], most_copies: int) -> DataFrame:
-    """A row for each source: target, certain copies, the last rank drawn and the closing document."""
+    """A row for each source: target, certain copies, the rounds of the draw and the closing document."""
     sizes = facts.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size"))
     share = F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))
     targets = stored(source_targets(sizes, weights, most_copies)
                      .withColumn("whole", F.coalesce(F.floor(share), F.lit(0)))
                      .withColumn("chance", F.coalesce(share - F.col("whole"), F.lit(0.0)))
                      .withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
-    drawn = (facts.join(targets, F.col("_source").eqNullSafe(F.col("source"))).where("chance > 0 and _size > 0")
-             .withColumn("rank", _pareto_rank(F.col("_draw"), F.col("chance"))))
-
-    in_order = Window.partitionBy("source").orderBy("slice")
-    slices = (drawn.groupBy("source", "left", _slice(F.col("_draw")).alias("slice")).agg(F.sum("_size").alias("words"))
-              .withColumn("upto", F.sum("words").over(in_order))
-              .where(F.col("upto") > F.col("left"))
-              .groupBy("source").agg(F.min("slice").alias("cut"), F.min_by(F.col("upto") - F.col("words"), "slice").alias("before")))
-    last = drawn.join(slices.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).where(
-        _slice(F.col("_draw")) == F.col("cut"))
-    last = (last.withColumn("upto", F.col("before") + F.sum("_size").over(Window.partitionBy("source").orderBy("rank")))
-            .groupBy("source").agg(
-                F.max(F.when(F.col("upto") <= F.col("left"), F.col("rank"))).alias("last_rank"),
-                F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))).alias("upto"),
-                F.first("before").alias("before"), F.first("cut").alias("cut"), F.first("left").alias("left")))
-    cuts = stored(last.select("source", "cut", "last_rank", (F.col("left") - F.coalesce("upto", "before")).alias("gap")),
-                  "mix-cuts")
-    rest = drawn.drop("left").join(cuts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).where(
-        ~_drawn(F.col("_draw"), F.col("rank"), F.col("cut"), F.col("last_rank")))
+    plan = targets.withColumns({"gap": F.col("left"), "open": F.col("chance") > 0, "rounds": F.expr(f"cast(array() as {_ROUNDS})")})
+    while not plan.where("open").isEmpty():
+        plan = stored(_next_round(facts, plan), "mix-round")
     misses = F.abs(F.col("_size") - F.col("gap"))
-    closing = (rest.where(misses < F.col("gap")).groupBy("source")
+    closing = (_not_drawn(facts, plan.where("chance > 0")).where(misses < F.col("gap")).groupBy(F.col("source").alias("closing_source"))
                .agg(F.min(F.struct(misses.alias("misses"), F.col("rank"))).getField("rank").alias("closing_rank")))
-    plan = targets
-    for found, own in ((cuts, "cut_source"), (closing, "closing_source")):
-        found = found.withColumnRenamed("source", own)
-        plan = plan.join(found, F.col("source").eqNullSafe(F.col(own)), "left")
-    return stored(plan.select("source", "source_size", "target", "whole", "chance", "cut", "last_rank", "closing_rank"), "mix-plan")
+    return stored(plan.join(closing, F.col("source").eqNullSafe(F.col("closing_source")), "left")
+                  .select("source", "source_size", "target", "whole", "chance", "rounds", "closing_rank"), "mix-plan")
+
+
+def _not_drawn(facts: DataFrame, plan: DataFrame) -> DataFrame:
+    """The documents that no round has drawn yet, with their ranks and their source's plan."""
+    ranked = facts.where("_size > 0").join(plan, F.col("_source").eqNullSafe(F.col("source"))).withColumn(
+        "rank", _pareto_rank(F.col("_draw"), F.col("chance")))
+    return ranked.where(~_drawn(F.col("rank")))
+
+
+def _next_round(facts: DataFrame, plan: DataFrame) -> DataFrame:
+    """The plan after one more pass down the ranks, over those documents that fit into the gap.
+
+    A pass ends at the first document that no longer fits; the next one leaves it out.
+    """
+    fitting = _not_drawn(facts, plan.where("open")).where(F.col("_size") <= F.col("gap"))
+    slices = (fitting.groupBy("source", "gap", _slice(F.col("_draw")).alias("slice")).agg(F.sum("_size").alias("words"))
+              .withColumn("upto", F.sum("words").over(Window.partitionBy("source").orderBy("slice"))))
+    within = F.col("upto") <= F.col("gap")
+    cuts = stored(slices.groupBy(F.col("source").alias("cut_source")).agg(
+        F.coalesce(F.min(F.when(~within, F.col("slice"))), F.lit(SLICES)).cast("long").alias("cut"),
+        F.coalesce(F.sum(F.when(within, F.col("words"))), F.lit(0)).alias("before")), "mix-cuts")
+    last = (fitting.join(cuts, F.col("source").eqNullSafe(F.col("cut_source"))).where(_slice(F.col("_draw")) == F.col("cut"))
+            .withColumn("upto", F.col("before") + F.sum("_size").over(Window.partitionBy("source").orderBy("rank")))
+            .where(within).groupBy(F.col("source").alias("last_source")).agg(F.max("rank").alias("last_rank"), F.max("upto").alias("upto")))
+    words = F.coalesce("upto", "before", F.lit(0))
+    after = F.col("gap") - words
+    drawn = F.struct(F.col("gap").alias("fits"), F.col("cut"), F.col("last_rank"))
+    return (plan.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
+            .join(last, F.col("source").eqNullSafe(F.col("last_source")), "left")
+            .select(*[c for c in plan.columns if c not in ("gap", "open", "rounds")], after.alias("gap"),
+                    (F.col("open") & (words > 0) & (after > CLOSE * F.col("target"))).alias("open"),
+                    F.when(words > 0, F.concat("rounds", F.array(drawn))).otherwise(F.col("rounds")).alias("rounds")))
 
 
 def _pareto_rank(draw: Column, chance: Column) -> Column:
@@ -104,16 +121,17 @@ def _pareto_rank(draw: Column, chance: Column) -> Column:
     return F.when(chance > 0, (draw / (1 - draw)) * (1 - chance) / chance)
 
 
-def _drawn(draw: Column, rank: Column, cut: Column, last_rank: Column) -> Column:
-    """Whether a document's rank is within its source's sample; without a cut, all are."""
-    return F.coalesce(_slice(draw) < cut, F.lit(True)) | F.coalesce(rank <= last_rank, F.lit(False))
+def _drawn(rank: Column) -> Column:
+    """Whether a round has drawn the document: it fitted, and its rank is within that round's sample."""
+    return F.exists("rounds", lambda r: (F.col("_size") <= r["fits"]) & (
+        (_slice(F.col("_draw")) < r["cut"]) | F.coalesce(rank <= r["last_rank"], F.lit(False))))
 
 
 def _copies(frame: DataFrame, plan: DataFrame) -> DataFrame:
     rank = _pareto_rank(F.col("_draw"), F.col("chance"))
     once_more = (F.col("chance") > 0) & (F.col("_size") > 0) & (
-        _drawn(F.col("_draw"), rank, F.col("cut"), F.col("last_rank")) | F.coalesce(rank == F.col("closing_rank"), F.lit(False)))
-    plan = plan.select(*[F.col(c).alias(c if c in ("chance", "cut", "last_rank", "closing_rank") else f"_plan_{c}")
+        _drawn(rank) | F.coalesce(rank == F.col("closing_rank"), F.lit(False)))
+    plan = plan.select(*[F.col(c).alias(c if c in ("chance", "rounds", "closing_rank") else f"_plan_{c}")
                          for c in plan.columns])
     return frame.join(plan, F.col("_source").eqNullSafe(F.col("_plan_source"))).withColumn(
         "_copies", F.when(F.col("_size") > 0, F.col("_plan_whole") + once_more.cast("long")).otherwise(0))

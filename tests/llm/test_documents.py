@@ -117,6 +117,17 @@ def test_mix_comes_near_its_targets(spark, no_docs):
     assert mix_report(no_docs).isEmpty()
 
 
+def test_a_very_long_document_does_not_end_the_draw(spark):
+    draw = random.Random(3)
+    # Half of source "a" is to be drawn; the small documents alone can fill it in each of the draws.
+    sizes = [("a", draw.randint(5, 60)) for _ in range(600)] + [("a", 9000), ("b", 14000), ("b", 14000)]
+    docs = spark.createDataFrame([(n, "w " * size, source, "n") for n, (source, size) in enumerate(sizes)], SCHEMA).cache()
+    for seed in range(4):
+        found = mix_report(docs, weights=(1, 3), seed=seed).where("source_size != 28000").groupBy("target").agg(
+            F.sum("taken").alias("taken")).collect()
+        assert [r.taken for r in found] == [pytest.approx(r.target, rel=0.005) for r in found]
+
+
 # Addresses, numbers and names are made up.
 PERSONAL = [
     None, "", "é a.b@c.example, x@y and a@b.c_d@e.example", "1.2.3.4 256.1.1.1 1.2.3.4.5.6.7.8 01.002.3.255 1..2",
