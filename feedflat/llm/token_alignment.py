@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,15 +35,25 @@ BLOCK_DOCS = 4096
 BLOCK_CHARS = 4_000_000
 #: Characters that are tokenised at once.
 STEP_CHARS = 500_000
-#: Token ids stay below this number, so that two of them fit one long.
-MAX_ID = 1 << 24
+#: Characters of words that a worker remembers before it starts anew.
+REMEMBERED = 1 << 22
+#: Token ids stay below this number, so that two of them fit one long beside a text's place among those aligned at once.
+MAX_ID = 1 << 20
 
 _PAIRS = "block long, pairs array<long>, pair_docs array<int>"
 _DOCS = "n_a array<int>, n_b array<int>, n_groups array<int>, groups_sha256 array<string>, n_pairs array<int>"
 
 
+#: Before a single space between two words, both tokenizers always have a token border.
+WORD_BORDER = re.compile(r"(?<=\S)(?= \S)")
+
+
 class Aligner:
-    """Two tokenizers with the bytes of each of their tokens."""
+    """Two tokenizers with the bytes of each of their tokens.
+
+    Words recur, so the alignment of those seen lately is remembered: a word's
+    number leads to its counts, its groups' ids as text, and its links.
+    """
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes) -> None:
         self.a = tokenizers.Tokenizer.from_str(byte_vocabulary)
@@ -58,50 +69,55 @@ class Aligner:
         self.sizes = [np.array([len(t) for t in known], dtype=np.int64) for known in (self.a_bytes, self.b_bytes)]
         # Every id with each separator that can stand before it.
         self.written = np.array([sep + str(i) for sep in ("", ",", "|", ";") for i in range(max(map(len, self.sizes)))], dtype=object)
-
-    def tokens(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
-        """Both tokenizers' ids of each text; none where either loses a byte."""
-        at = [n for n, t in enumerate(texts) if t]
-        found: list[tuple[list[int], list[int]]] = [([], [])] * len(texts)
-        spaced = [" " + texts[n] for n in at]
-        ours = self.a.encode_batch(spaced, add_special_tokens=False)
-        theirs = self.b.encode([texts[n] for n in at], num_threads=1)
-        for n, text, a, b in zip(at, spaced, ours, theirs):
-            raw = text.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a.ids)) == raw == b"".join(map(self.b_bytes.__getitem__, b)):
-                found[n] = a.ids, b
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.chars = 0
+        self.groups: list[str] = []
+        # For each word: tokens of both sides, groups, and whether its bytes are kept; and where its links end.
+        self.facts, self.ends, self.pairs = np.zeros((0, 4), np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def tokens(self, words: list[str]) -> list[tuple[list[int], list[int]]]:
+        """Both tokenizers' ids of texts that start with a space; none where either loses a byte."""
+        found = []
+        ours = self.a.encode_batch(words, add_special_tokens=False)
+        theirs = self.b.encode([w[1:] for w in words], num_threads=1)
+        for word, a, b in zip(words, ours, theirs):
+            raw, a = word.encode(), a.ids
+            kept = b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b))
+            found.append((a, b) if kept else ([], []))
         return found
 
-    def align(self, texts: list[str | None]) -> dict[str, np.ndarray | list]:
-        """Counts and groups of each text, and its links as (text, pair, number), sorted."""
-        found = self.tokens(texts)
-        ids, docs, starts, ends = [], [], [], []
+    def learn(self, words: list[str]) -> None:
+        """Align new words, all side by side."""
+        found = self.tokens(words)
+        ids, owner, starts, ends = [], [], [], []
         for side in (0, 1):
             counts = np.array([len(f[side]) for f in found], dtype=np.int64)
             ids.append(np.fromiter((i for f in found for i in f[side]), np.int64, counts.sum()))
-            docs.append(np.repeat(np.arange(len(found)), counts))
-            # Texts lie one behind the other; both sides have the same bytes.
+            owner.append(np.repeat(np.arange(len(found)), counts))
+            # Words lie one behind the other; both sides have the same bytes.
             ends.append(np.cumsum(self.sizes[side][ids[side]]))
             starts.append(ends[side] - self.sizes[side][ids[side]])
         first = np.searchsorted(ends[1], starts[0], side="right")
         over = np.searchsorted(starts[1], ends[0], side="left") - first
         a = np.repeat(np.arange(len(first)), over)
         b = np.arange(len(a)) - np.repeat(np.cumsum(over) - over, over) + first[a]
-        pair = ids[0][a] * MAX_ID + ids[1][b]
-        order = np.lexsort((pair, docs[0][a]))
-        link_doc, pair = docs[0][a][order], pair[order]
-        new = np.ones(len(pair), dtype=bool)
-        new[1:] = (link_doc[1:] != link_doc[:-1]) | (pair[1:] != pair[:-1])
-        at = np.flatnonzero(new)
-        n_groups, digests = self._groups(ids, docs, starts, ends, len(found))
-        return {"n_a": np.bincount(docs[0], minlength=len(found)), "n_b": np.bincount(docs[1], minlength=len(found)),
-                "n_groups": n_groups, "groups_sha256": digests, "link_doc": link_doc[at], "pair": pair[at],
-                "times": np.diff(np.append(at, len(pair)))}
-
-    def _groups(self, ids: list, docs: list, starts: list, ends: list, n_docs: int) -> tuple[np.ndarray, list[str]]:
-        """Number of groups of each text, and a digest of the groups' token ids."""
+        links = np.bincount(owner[0][a], minlength=len(words))
+        self.pairs = np.concatenate((self.pairs, ids[0][a] * MAX_ID + ids[1][b]))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(links)))
+        n_groups, groups = self._groups(ids, owner, starts, ends, len(words))
+        sizes = [np.bincount(o, minlength=len(words)) for o in owner]
+        self.facts = np.concatenate((self.facts, np.stack((*sizes, n_groups, sizes[0] > 0), axis=1)))
+        self.numbers.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += groups
+        self.chars += sum(map(len, words))
+
+    def _groups(self, ids: list, owner: list, starts: list, ends: list, n_words: int) -> tuple[np.ndarray, list[str]]:
+        """Number of groups of each word, and the groups' token ids as text."""
         side = np.repeat([0, 1], [len(ids[0]), len(ids[1])])
-        ids, docs, starts, ends = (np.concatenate(x) for x in (ids, docs, starts, ends))
+        ids, owner, starts, ends = (np.concatenate(x) for x in (ids, owner, starts, ends))
         order = np.lexsort((side, starts))
         reach = np.maximum.accumulate(ends[order])
         opens = np.ones(len(order), dtype=bool)
@@ -109,16 +125,37 @@ class Aligner:
         group = np.cumsum(opens)
         # Within a group, all tokens of the first side come before those of the second.
         order = order[np.lexsort((starts[order], side[order], group))]
-        group, side, doc = np.sort(group), side[order], docs[order]
+        side, word = side[order], owner[order]
         separator = np.ones(len(order), dtype=np.int64)
         separator[1:][side[1:] != side[:-1]] = 2
         separator[1:][group[1:] != group[:-1]] = 3
-        borders = np.searchsorted(doc, np.arange(n_docs + 1))
+        borders = np.searchsorted(word, np.arange(n_words + 1))
         separator[borders[:-1][np.diff(borders) > 0]] = 0
-        words = self.written[separator * (len(self.written) // 4) + ids[order]].tolist()
-        texts = ["".join(words[i:j]) for i, j in zip(borders, borders[1:])]
-        return (np.bincount(docs[order[np.flatnonzero(np.diff(group, prepend=0))]], minlength=n_docs),
-                [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts])
+        written = self.written[separator * (len(self.written) // 4) + ids[order]].tolist()
+        texts = ["".join(written[i:j]) for i, j in zip(borders.tolist(), borders[1:].tolist())]
+        return np.bincount(word[np.flatnonzero(np.diff(group, prepend=0))], minlength=n_words), texts
+
+    def align(self, texts: list[str | None]) -> dict[str, np.ndarray | list]:
+        """Counts and digests of each text, and its different links with their numbers."""
+        if self.chars > REMEMBERED:
+            self.forget()
+        split = [WORD_BORDER.split(" " + t) if t else [] for t in texts]
+        if new := set().union(*split) - self.numbers.keys():
+            self.learn(list(new))
+        counts = np.array([len(words) for words in split], dtype=np.int64)
+        words = np.array([n for own in split for n in map(self.numbers.__getitem__, own)], dtype=np.int64)
+        owner = np.repeat(np.arange(len(texts)), counts)
+        facts = self.facts[words]
+        whole = np.bincount(owner, weights=facts[:, 3] == 0, minlength=len(texts)) == 0
+        facts, words, owner = (x[whole[owner]] for x in (facts, words, owner))
+        totals = [np.bincount(owner, weights=facts[:, n], minlength=len(texts)).astype(np.int64) for n in range(3)]
+        begins, links = self.ends[words], np.diff(self.ends)[words]
+        at = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links - begins, links)
+        found, times = np.unique(np.repeat(owner, links) * MAX_ID**2 + self.pairs[at], return_counts=True)
+        groups, ends = list(map(self.groups.__getitem__, words.tolist())), np.cumsum(counts * whole).tolist()
+        digests = [hashlib.sha256(";".join(groups[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip([0, *ends], ends)]
+        return {"n_a": totals[0], "n_b": totals[1], "n_groups": totals[2], "groups_sha256": digests,
+                "link_doc": found // MAX_ID**2, "pair": found % MAX_ID**2, "times": times}
 
 
 _LOADED: dict[int, Aligner] = {}

@@ -17,14 +17,19 @@ def files():
 
 
 TEXTS = [None, "", " ", "a", "Hello  world's\n\n end ", "a<|endoftext|> b <s> c</s>", "Übergröße 漢字 \x00x\xa0y ٣½ 😀",
-         "a▁b is lost", "alignment of tokenizers", "alignment of tokenizers", "tokenizers align", "ab" * 9000,
+         "a▁b is lost", "  two\n\n\n spaces \t x\n y ", "\n", "a\0 b \0", "ends in\u3000 \u3000", " . .. 's 'll\n\r\n it's", "alignment of tokenizers", "alignment of tokenizers", "tokenizers align", "ab" * 9000,
          *[f"the tokens of text {n} overlap {'tokenisation ' * (n % 5)}" for n in range(40)]]
 
 
+def whole_tokens(texts, aligner):
+    """Both libraries' tokens of each whole text."""
+    return [aligner.tokens([" " + t])[0] if t else ([], []) for t in texts]
+
+
 def by_rule(texts, aligner):
     """Groups and links found by comparing every token of a text with every other."""
     rows, links = {}, {}
-    for doc, (text, (a, b)) in enumerate(zip(texts, aligner.tokens(texts))):
+    for doc, (text, (a, b)) in enumerate(zip(texts, whole_tokens(texts, aligner))):
         spans = []
         for ids, known in ((a, aligner.a_bytes), (b, aligner.b_bytes)):
             at, own = 0, []
