@@ -5,6 +5,8 @@ back as the same double, with at least one fractional digit and plain notation
 below 1e16 (``-12.50`` prints ``-12.5``, ``1e3`` prints ``1000.0``). The JVM's
 own double-to-text conversion gives the same digits in scientific notation
 outside 1e-3..1e7, so the digits are reused and only the layout is rewritten.
+Where the exponent is printed, some Java versions add needless digits; there, the
+fewest digits are searched for that read back as the same double.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from feedflat.functions.text import strip_ws
 NUMBER_TEXT = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
 
 # Scientific layout produced by the JVM: mantissa digits and a decimal exponent.
-_JVM_SCI = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+_JVM_SCI = r"^(-?)(\d)\.(\d+)[eE]\+?(-?\d+)$"
 
 
 def read_number(col: Column) -> Column:
@@ -54,26 +56,36 @@ def _float_text(x: Column) -> Column:
     return let(x.cast("string"), lambda s: _float_text_of(x, s))
 
 
+def _shortest(x: Column, s: Column) -> Column:
+    """The JVM's text ``s`` of ``x`` with 15 or 16 digits, if they suffice."""
+    rounded = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16)]
+    return F.coalesce(*[let(t, lambda t: F.when(t.try_cast("double") == x, t)) for t in rounded], s)
+
+
+def _exponent_text(s: Column) -> Column:
+    """Scientific notation with a signed exponent of at least two digits."""
+    frac = F.regexp_replace(F.regexp_extract(s, _JVM_SCI, 3), "0+$", "")
+    exp = F.regexp_extract(s, _JVM_SCI, 4).try_cast("int")
+    return F.concat(
+        F.regexp_extract(s, _JVM_SCI, 1),
+        F.regexp_extract(s, _JVM_SCI, 2),
+        F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
+        F.when(exp < 0, F.lit("e-")).otherwise(F.lit("e+")),
+        _at_least_two_digits(F.abs(exp).cast("string")),
+    )
+
+
 def _float_text_of(x: Column, s: Column) -> Column:
     sign = F.regexp_extract(s, _JVM_SCI, 1)
     lead = F.regexp_extract(s, _JVM_SCI, 2)
     frac = F.regexp_extract(s, _JVM_SCI, 3)
     exp = F.regexp_extract(s, _JVM_SCI, 4).try_cast("int")
-    mantissa_frac = F.regexp_replace(frac, "0+$", "")
-    sci = F.concat(
-        sign,
-        lead,
-        F.when(mantissa_frac == "", F.lit("")).otherwise(F.concat(F.lit("."), mantissa_frac)),
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        _at_least_two_digits(F.abs(exp).cast("string")),
-    )
     return (
         F.when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
         .when(~s.rlike(_JVM_SCI), s)
-        .when((exp >= 16) | (exp < -4), sci)
+        .when((exp >= 16) | (exp < -4), let(_shortest(x, s), _exponent_text))
         .otherwise(_plain_digits(sign, lead, frac, exp))
     )
 

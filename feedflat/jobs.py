@@ -23,7 +23,8 @@ from feedflat.plans.rules import EVENT_RULE_BLOCKS, event_rules
 from feedflat.plans import status as S
 from feedflat.plans.status import parsed_current_records, screened_events, with_source_system
 from feedflat.operators.ordering import source_order
-from feedflat.plans import batch
+from feedflat.operators import ranks
+from feedflat.plans import batch, corrections, history, policies, published, totals
 from feedflat.session import new_work_dir
 from feedflat.sinks import delimited as sinks
 from feedflat.sources import batch_files, feed
@@ -350,7 +351,7 @@ def delimited_sink(spark: SparkSession, tables_dir: str, output_dir: str | None
     lines = extract_fund_lines(spark, tables_dir)
     path = output_dir or new_work_dir(spark, "fund-lines")
     sinks.delimited_sink(lines, path)
-    return sinks.read_delimited_lines(spark, path, lines.columns)
+    return sinks.read_delimited_lines(spark, path)
 
 
 def commission_extract_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,19 +362,37 @@ def commission_extract_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.batch_extract(transaction_fund_extract(spark, tables_dir), selected)
 
 
+def _stored_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All current records with their status, parsed once and kept in the shared folder.
+
+    Emitted records keep their parsed event and facts, rejected ones their reasons.
+    """
+    screened = _screened(spark, tables_dir).withColumn("status", S.status_column())
+    emitted, rejected = F.col("status") == S.EMITTED, F.col("status") == S.REJECTED
+    facts = [c for c in screened.columns if c.startswith(P.FACT_PREFIX)]
+    path = new_work_dir(spark, "screened")
+    screened.select(
+        *KEY, "landed_at", "status", F.when(F.col("well_formed"), P.TRX_NUM).alias("trx_num"),
+        F.when(rejected, S.reasons_column()).alias("reasons"), F.when(emitted, F.col("event")).alias("event"), *facts,
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def batch_output_sink(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish every batch under ``output_root`` and list what was published.
 
     The batches' rejected records go to a table beside it, in the folder
     ``<output_root>-rejects``, one sub-folder for each run.
     """
-    (files,) = _tables(spark, tables_dir, "feed_files")
+    files, overrides = _tables(spark, tables_dir, "feed_files", "trx_overrides")
     selected = batch_files.batch_file_scan(files, _current(spark, tables_dir))
-    rows = batch.batch_extract(transaction_fund_extract(spark, tables_dir), selected)
-    batches = selected.where(F.col("src_sys").isNotNull()).select("batch_date", "src_sys")
+    screened = _stored_statuses(spark, tables_dir)
     root = output_root or new_work_dir(spark, "published")
-    batch.store_rejects(batch.batch_extract(rejected_records(spark, tables_dir), selected), root)
-    return batch.publish_batches(spark, rows, batches, root)
+    rejects = screened.where(F.col("status") == S.REJECTED).select(*KEY, "trx_num", "reasons")
+    batch.store_rejects(batch.batch_extract(rejects, selected), root)
+    extract = X.transaction_fund_extract(screened.where(F.col("status") == S.EMITTED), overrides)
+    batches = selected.where(F.col("src_sys").isNotNull()).select("batch_date", "src_sys")
+    return batch.publish_batches(spark, batch.batch_extract(extract, selected), batches, root)
 
 
 def late_processed_events(spark: SparkSession, tables_dir: str, late_after_days: int = 7) -> DataFrame:
@@ -398,3 +417,76 @@ def late_processed_events(spark: SparkSession, tables_dir: str, late_after_days:
         F.count(F.when(lag > late_after_days, 1)).alias("late_events"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
+
+
+# ---------------------------------------------------------------- corrections and history
+
+
+def landing_correction_feed(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What consumers who loaded a file's earlier landing take back and add after it landed again.
+
+    The full rows go to a table in ``output_dir``; returned are their numbers
+    for each file, later landing and transaction.
+    """
+    events, files, codes, overrides = _tables(
+        spark, tables_dir, "commission_events", "feed_files", "fin_trans_val", "trx_overrides")
+    selected = batch_files.batch_file_scan(files, _current(spark, tables_dir)).where(F.col("src_sys").isNotNull())
+    landings = corrections.followed_landings(events, selected)
+    relanded = events.join(landings.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
+    screened = screened_events(relanded, files, codes, parse=feed.parse_records)
+    extract = X.transaction_fund_extract(screened.where(S.is_emitted()), overrides, keep=["landed_at"])
+    path = output_dir or new_work_dir(spark, "landing-corrections")
+    corrections.row_changes(extract, landings).write.parquet(path)
+    summary = corrections.change_summary(spark.read.parquet(path))
+    names = selected.select("file_name", batch.output_name(F.col("src_sys"), F.col("batch_date")).alias("output_name"))
+    return summary.join(names, "file_name").select(
+        "file_name", "landed_at", "TRANS_SEQ_NUM", "output_name", "rows_taken_back", "rows_added")
+
+
+def transaction_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of every emitted transaction, with its period and what changed.
+
+    The history table in ``output_dir`` also holds each version's content.
+    """
+    path = output_dir or new_work_dir(spark, "transaction-history")
+    emitted = _screened(spark, tables_dir).where(S.is_emitted())
+    history.versions(history.transaction_contents(emitted)).write.parquet(path)
+    return spark.read.parquet(path).drop("content")
+
+
+# ---------------------------------------------------------------- totals, policies and the typed load
+
+
+def batch_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control totals of every published batch by transaction type and reversal flag,
+    to balance the extract against the ledger."""
+    (files,) = _tables(spark, tables_dir, "feed_files")
+    selected = batch_files.batch_file_scan(files, _current(spark, tables_dir))
+    return totals.control_totals(_emitted(spark, tables_dir, "TCASH", "TDISB"), selected)
+
+
+def policy_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of each policy, from its latest emitted transaction, corrections applied."""
+    (overrides,) = _tables(spark, tables_dir, "trx_overrides")
+    return policies.policy_master(_emitted(spark, tables_dir, "ROLES", "TCASH", "TDISB", "DISB"), overrides)
+
+
+def policy_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and extract rows of every policy, with their shares and ranks."""
+    readable = _screened(spark, tables_dir, S.STATUS_BLOCKS).where("well_formed")
+    rows = F.when(S.is_emitted(), one_or_many(P.ALLOCATIONS)).otherwise(0)
+    per_policy = readable.groupBy(F.coalesce(P.POL["PolicyNumber"], F.lit("")).alias("policy_number")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum(rows).cast("bigint").alias("extract_rows"))
+    path = new_work_dir(spark, "policy-sizes")
+    per_policy.write.parquet(path)
+    ranked = ranks.with_share_and_rank(spark.read.parquet(path), "events", "event_share", "events_rank")
+    ranked = ranks.with_share_and_rank(ranked, "extract_rows", "row_share", "rows_rank")
+    return ranked.select("policy_number", "events", "extract_rows", "event_share", "row_share", "events_rank", "rows_rank")
+
+
+def published_extract_load(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Publish every batch, and load the published files into typed tables
+    beside them (see :func:`feedflat.plans.published.load`)."""
+    root = output_root or new_work_dir(spark, "published")
+    batch_output_sink(spark, tables_dir, root)
+    return published.load(spark, root)

@@ -9,20 +9,21 @@ a batch with no rows gets a header-only file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflat.plans.extract import EXTRACT_COLUMNS
-from feedflat.sinks.delimited import delimited_sink, read_delimited
+from feedflat.plans.extract import EXTRACT_COLUMNS, FUND_KEY
+from feedflat.session import new_work_dir
+from feedflat.sinks.delimited import LINE_END, delimited_line, header_line
 
 OUTPUT_SUFFIX = "MD_"
 OUTPUT_EXTENSION = ".txt"
 OUTPUT_COLUMN = "output_name"
 REJECTS_RUN_COLUMN = "published_at"
+#: Rows of a published file, about; a batch with more has several files.
+ROWS_PER_FILE = 200_000
 
 
 def output_name(src_sys, batch_date):
@@ -44,56 +45,43 @@ def publish_batches(spark: SparkSession, batch_rows: DataFrame, batches: DataFra
     """Write every batch in ``batches`` (batch_date, src_sys) under ``root``
     and return the published listing (output_name, batch_date, src_sys, data_rows).
 
-    One write job covers all batches with rows, partitioned by output name
-    and run with dynamic partition overwrite; a batch without rows is replaced
-    by a header-only file. Every other batch's folder is left alone. The
-    listing is read back from the files of the batches being written.
+    One write job covers all batches, partitioned by output name and run with
+    dynamic partition overwrite, so every other batch's folder is left alone.
+    A batch's rows go to as many files as their number asks for, in document
+    order within each; a batch without rows gets a header-only file. The rows
+    are counted before they are written, so ``batch_rows`` should read a
+    stored table.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows = batch_rows.withColumn(OUTPUT_COLUMN, output_name(F.col("src_sys"), F.col("batch_date")))
-    # Rebalance on the batch: a small batch lands in one task (one part
-    # file), while adaptive execution splits a large batch over several tasks
-    # by size, so no task writes a whole oversized batch.
-    rows = rows.hint("rebalance", OUTPUT_COLUMN)
-    wanted = batches.select(
-        output_name(F.col("src_sys"), F.col("batch_date")).alias(OUTPUT_COLUMN), "batch_date", "src_sys"
-    ).distinct()
-    # One row per batch of this run: small, whatever the data size.
-    names = [r[OUTPUT_COLUMN] for r in wanted.select(OUTPUT_COLUMN).distinct().collect()]
-    before = published_files(spark, root, names)
-    delimited_sink(rows, root, EXTRACT_COLUMNS, mode="overwrite", partition_by=[OUTPUT_COLUMN])
-
-    # Every write names its files anew, so a batch without new files had no rows.
-    new = published_files(spark, root, names) - before
-    header_only = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in EXTRACT_COLUMNS))
-    for name in names:
-        if not any(f"/{OUTPUT_COLUMN}={name}/" in file for file in new):
-            delimited_sink(header_only, f"{root}/{OUTPUT_COLUMN}={name}", EXTRACT_COLUMNS)
-    listing = wanted.join(written_row_counts(spark, root, names), OUTPUT_COLUMN, "left")
-    return listing.select(
-        OUTPUT_COLUMN, "batch_date", "src_sys", F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows")
-    )
+    name = F.coalesce(output_name(F.col("src_sys"), F.col("batch_date")), F.lit(""))
+    counts = batch_rows.groupBy(name.alias(OUTPUT_COLUMN)).agg(F.count(F.lit(1)).alias("data_rows"))
+    wanted = batches.select(name.alias(OUTPUT_COLUMN), "batch_date", "src_sys").distinct()
+    listing = wanted.join(counts, OUTPUT_COLUMN, "left").fillna(0, ["data_rows"])
+    path = new_work_dir(spark, "published-listing")
+    listing.write.parquet(path)
+    listing = spark.read.parquet(path)
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = F.greatest(F.ceil(F.col("data_rows") / ROWS_PER_FILE), F.lit(1)).cast("int")
+    task = F.pmod(F.hash(OUTPUT_COLUMN, "part"), F.lit(tasks))
+    headers = (listing.select(OUTPUT_COLUMN, F.explode(F.sequence(F.lit(0), files - 1)).alias("part"))
+               .select(OUTPUT_COLUMN, task.alias("task")).distinct()
+               .select(OUTPUT_COLUMN, "task", F.lit(0).alias("is_data"), header_line(EXTRACT_COLUMNS).alias("line")))
+    keys = [c for c in FUND_KEY if c in batch_rows.columns]
+    place = F.struct(*keys) if keys else F.lit(0)
+    data = (batch_rows.select(name.alias(OUTPUT_COLUMN), place.alias("place"), delimited_line(EXTRACT_COLUMNS).alias("line"))
+            .join(listing.select(OUTPUT_COLUMN, files.alias("files")), OUTPUT_COLUMN)
+            .withColumn("part", F.pmod(F.hash("place"), "files"))
+            .select(OUTPUT_COLUMN, task.alias("task"), F.lit(1).alias("is_data"), "line", "place"))
+    lines = data.unionByName(headers, allowMissingColumns=True)
+    # Never null, which keeps the writer from sorting the lines anew.
+    lines = lines.withColumn(OUTPUT_COLUMN, F.coalesce(OUTPUT_COLUMN, F.lit("")))
+    placed = lines.repartitionById(tasks, "task").sortWithinPartitions(OUTPUT_COLUMN, "is_data", "place")
+    (placed.select(OUTPUT_COLUMN, "line").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("lineSep", LINE_END).partitionBy(OUTPUT_COLUMN).text(root))
+    return listing.select(OUTPUT_COLUMN, "batch_date", "src_sys", "data_rows")
 
 
 def store_rejects(rejects: DataFrame, root: str) -> None:
     """Keep the rejected records of this run in a table beside the published batches."""
     run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     rejects.write.parquet(f"{root.rstrip('/')}-rejects/{REJECTS_RUN_COLUMN}={run}")
-
-
-def published_files(spark: SparkSession, root: str, names: Sequence[str]) -> set[str]:
-    """The files of the named batches under ``root``; none before the first run."""
-    try:
-        return set(spark.read.text(f"{root}/{OUTPUT_COLUMN}={{{','.join(names)}}}").inputFiles())
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()
-
-
-def written_row_counts(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
-    """Rows in the files of each of the named batches under ``root``."""
-    if not names:
-        return spark.createDataFrame([], f"{OUTPUT_COLUMN} string, data_rows bigint")
-    rows = read_delimited(spark, [f"{root}/{OUTPUT_COLUMN}={name}" for name in names], EXTRACT_COLUMNS, base=root)
-    return rows.groupBy(OUTPUT_COLUMN).agg(F.count(F.lit(1)).alias("data_rows"))

@@ -43,8 +43,8 @@ def event_facts(event, names=None) -> dict:
     return {f"{P.FACT_PREFIX}{n}": c for n, c in facts.items()}
 
 
-def parsed_current_records(events: DataFrame, blocks=None, facts=None) -> DataFrame:
-    """Current records with their parsed ``event``, ``well_formed`` flag and
+def parsed_current_records(events: DataFrame, blocks=None, facts=None, parse=parse_current_records) -> DataFrame:
+    """Current records (or those that ``parse`` takes) with their parsed ``event``, ``well_formed`` flag and
     per-event facts.
 
     By default the whole declared event is parsed with every fact. A job that
@@ -53,9 +53,9 @@ def parsed_current_records(events: DataFrame, blocks=None, facts=None) -> DataFr
     the parse then builds only those fields, which is most of its cost.
     """
     if blocks is None:
-        return parse_current_records(events, facts=lambda e: event_facts(e, facts))
+        return parse(events, facts=lambda e: event_facts(e, facts))
     schema = pruned_event_schema(P.BLOCKS[b] for b in blocks)
-    return parse_current_records(events, facts=lambda e: event_facts(e, facts or ()), schema=schema)
+    return parse(events, facts=lambda e: event_facts(e, facts or ()), schema=schema)
 
 
 def with_source_system(parsed: DataFrame, feed_files: DataFrame) -> DataFrame:
@@ -126,14 +126,16 @@ def reasons_column() -> Column:
 STATUS_BLOCKS = (*EVENT_RULE_BLOCKS, "ALLOCATIONS")
 
 
-def screened_events(events: DataFrame, feed_files: DataFrame, codes: DataFrame, blocks=None) -> DataFrame:
+def screened_events(events: DataFrame, feed_files: DataFrame, codes: DataFrame, blocks=None,
+                    parse=parse_current_records) -> DataFrame:
     """Current records of the feed, parsed, with source system and the
     ``allowed`` flag; the input of every status test.
 
     The whole event is parsed by default; a job that needs only the status
-    passes :data:`STATUS_BLOCKS`.
+    passes :data:`STATUS_BLOCKS`. With ``parse=parse_records`` the records of
+    all landings are screened, each as if its landing were the current one.
     """
     facts = None if blocks is None else (*P.DATE_FIELDS, "CumInterest")
-    parsed = with_source_system(parsed_current_records(events, blocks, facts), feed_files)
+    parsed = with_source_system(parsed_current_records(events, blocks, facts, parse), feed_files)
     allowed = lookup_filter(codes, feed_files)
     return with_allowed_flag(parsed, allowed, codes)

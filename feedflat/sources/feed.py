@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflat.functions.expr import let
-from feedflat.sources.schema import CORRUPT_COLUMN, EVENT_SCHEMA_WITH_CORRUPT, ROW_TAG, XML_OPTIONS
+from feedflat.sources.schema import CORRUPT_COLUMN, EVENT_SCHEMA_WITH_CORRUPT, ROW_TAG, XML_OPTIONS, coded_elements
 
 RECORD_KEY = ["file_name", "record_no"]
 
@@ -49,23 +52,24 @@ def latest_file_landings(feed_files: DataFrame) -> DataFrame:
     )
 
 
-# Comments and character data, which may hold anything, tags included.
-_OPAQUE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
-_INSTRUCTIONS = r"\s*(?:<\?[^>]*\?>\s*)*"
-_ROOT_OPEN = rf"^{_INSTRUCTIONS}<{ROW_TAG}(?:[\s/>])"
+# Comments, character data and processing instructions, which may hold anything, tags included.
+_OPAQUE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_DOCTYPE = r"(?:<!DOCTYPE[^\[>]*(?:\[[^\]]*\]\s*)?>\s*)?"
+_ROOT_OPEN = rf"^\s*{_DOCTYPE}<{ROW_TAG}(?:[\s/>])"
 _ROOT_END = f"</{ROW_TAG}"
-_AFTER_ROOT = rf"^\s*>{_INSTRUCTIONS}$"
-_EMPTY_ROOT = rf"^{_INSTRUCTIONS}<{ROW_TAG}(?:\s[^<>]*)?/>{_INSTRUCTIONS}$"
+_AFTER_ROOT = r"^\s*>\s*$"
+_EMPTY_ROOT = rf"^\s*{_DOCTYPE}<{ROW_TAG}(?:\s[^<>]*)?/>\s*$"
 
 
 def _one_root(payload: Column) -> Column:
-    """The text is one root element, with nothing but white space, comments
-    and processing instructions around it.
+    """The text is one root element, with nothing but white space, comments,
+    processing instructions and a document type around it.
 
     The parser reads up to the end of the first element and ignores the rest,
     so what follows the root's end tag is checked here.
     """
-    bare = F.when(payload.contains("<!"), F.regexp_replace(payload, _OPAQUE, "")).otherwise(payload)
+    opaque = payload.contains("<!") | payload.contains("<?")
+    bare = F.when(opaque, F.regexp_replace(payload, _OPAQUE, "")).otherwise(payload)
 
     def checked(text: Column) -> Column:
         end = F.instr(text, _ROOT_END)
@@ -75,6 +79,38 @@ def _one_root(payload: Column) -> Column:
     return let(bare, checked)
 
 
+# Stands before blanks that the parser would drop; private characters, so that no text holds them.
+_KEEP = "\ue000\uf8ff"
+_ATTRIBUTES = r"""(?:\s+[\w:.-]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*"""
+# Each blank text starts in one of these ways; looking for them is much cheaper than for the text.
+_BLANK_STARTS = ("> ", ">\t", ">\r", ">\n", ">&#", "><![CDATA[")
+_BLANK_TEXT = r"(?:\s|&#(?:9|10|13|32|x9|x0*[aAdD]|x20);|<!\[CDATA\[\s*\]\]>)+"
+
+
+def _parsed_with_blanks(payload: Column, schema) -> Column:
+    """The parsed record with the text of coded elements as written.
+
+    The parser drops such a text when it is made of white space only. It is
+    therefore marked before parsing; the few records that have one are rebuilt
+    without the mark.
+    """
+    coded = coded_elements(schema)
+    if not coded:
+        return F.from_xml(payload, schema, XML_OPTIONS)
+    blank = rf"(<(?:{'|'.join(coded)}){_ATTRIBUTES}>)({_BLANK_TEXT}</)"
+
+    def parse(marked: Column) -> Column:
+        def unmarked(parsed: Column) -> Column:
+            text = F.replace(F.to_json(parsed), F.lit(_KEEP), F.lit(""))
+            rebuilt = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_none"})
+            return F.when(marked.contains(_KEEP) & parsed[CORRUPT_COLUMN].isNull(), rebuilt).otherwise(parsed)
+
+        return let(F.from_xml(marked, schema, XML_OPTIONS), unmarked)
+
+    may_be_blank = reduce(or_, [payload.contains(start) for start in _BLANK_STARTS])
+    return let(F.when(may_be_blank, F.regexp_replace(payload, blank, f"$1{_KEEP}$2")).otherwise(payload), parse)
+
+
 def parsed_struct(payload: Column, schema=EVENT_SCHEMA_WITH_CORRUPT) -> Column:
     """The parsed record and its root-element check, computed together.
 
@@ -82,7 +118,7 @@ def parsed_struct(payload: Column, schema=EVENT_SCHEMA_WITH_CORRUPT) -> Column:
     cut down (:func:`feedflat.sources.schema.pruned_event_schema`).
     """
     return F.struct(
-        F.from_xml(payload, schema, XML_OPTIONS).alias("parsed"),
+        _parsed_with_blanks(payload, schema).alias("parsed"),
         _one_root(payload).alias("root_ok"),
     )
 
@@ -100,7 +136,14 @@ def unpack_parsed(df: DataFrame, col: str) -> DataFrame:
 
 def parse_current_records(events: DataFrame, partitions: int | None = None, facts=None,
                           schema=EVENT_SCHEMA_WITH_CORRUPT) -> DataFrame:
-    """Current records (see :func:`current_feed_records`), parsed.
+    """Current records (see :func:`current_feed_records`), parsed by :func:`parse_records`."""
+    latest = events.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    return parse_records(events.join(latest, ["file_name", "landed_at"], "left_semi"), partitions, facts, schema)
+
+
+def parse_records(events: DataFrame, partitions: int | None = None, facts=None,
+                  schema=EVENT_SCHEMA_WITH_CORRUPT) -> DataFrame:
+    """The records of every landing in ``events``, loader repeats removed, parsed.
 
     Records are shuffled once, by their key, and parsed inside the
     de-duplicating aggregation right after the shuffle, so the parse runs in
@@ -114,12 +157,10 @@ def parse_current_records(events: DataFrame, partitions: int | None = None, fact
     later filters and projections use. ``schema`` is the read schema (see
     :func:`parsed_struct`); a job that reads a few blocks parses only those.
     """
-    latest = events.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    current = events.join(latest, ["file_name", "landed_at"], "left_semi")
     key = ["file_name", "record_no", "landed_at"]
     # Hash-partitioning on the full record key spreads a large file over all
     # tasks; the aggregation reuses this partitioning, so it is the only shuffle.
-    spread = current.repartition(*key) if partitions is None else current.repartition(partitions, *key)
+    spread = events.repartition(*key) if partitions is None else events.repartition(partitions, *key)
     first = F.first(parsed_struct(F.col("payload"), schema))
     extra = facts(first["parsed"]) if facts else {}
     parsed = spread.groupBy(*key).agg(first.alias("__p"), *[c.alias(n) for n, c in extra.items()])

@@ -190,6 +190,16 @@ def with_repeats(dtype: T.DataType, names) -> T.DataType:
     )
 
 
+def coded_elements(dtype: T.DataType) -> list[str]:
+    """Names of the coded elements that a schema holds."""
+    if isinstance(dtype, T.ArrayType):
+        return coded_elements(dtype.elementType)
+    if not isinstance(dtype, T.StructType):
+        return []
+    return sorted({name for f in dtype.fields for name in (
+        [f.name] if f.dataType in (CODED, _array(CODED)) else coded_elements(f.dataType))})
+
+
 # Reader options: keep every blank, never infer, keep failures visible.
 XML_OPTIONS = {
     "mode": "PERMISSIVE",

@@ -16,6 +16,10 @@ from tests.conftest import load_rows
 
 @pytest.fixture(scope="module")
 def feed(tables_dir):
+    return read_feed(tables_dir)
+
+
+def read_feed(tables_dir):
     events = [(r["file_name"], r["record_no"], r["landed_at"], r["payload"]) for r in load_rows(tables_dir, "commission_events")]
     files = [(r["file_name"], r["landed_at"], r["src_sys"]) for r in load_rows(tables_dir, "feed_files")]
     codes = [(r["fin_trans_cd"], r["src_sys"]) for r in load_rows(tables_dir, "fin_trans_val")]
@@ -380,7 +384,8 @@ def test_keyed_overrides(spark, tables_dir, feed):
     check(spark, tables_dir, "keyed_overrides", exp)
 
 
-def test_transaction_fund_extract(spark, tables_dir, feed):
+def expected_extract(feed):
+    """(file_name, record_no, fund_pos) -> the extract's row, by column."""
     win = _winning_overrides(feed)
     exp = {}
     for f, r, root in emitted(feed):
@@ -392,6 +397,11 @@ def test_transaction_fund_extract(spark, tables_dir, feed):
             row |= {name: "NULL", f"{name}_DESC": "NOT AVAILABLE"}
         for i, line in fund_lines(root):
             exp[f, r, i] = row | dict(zip(FUND_COLUMNS, line))
+    return exp
+
+
+def test_transaction_fund_extract(spark, tables_dir, feed):
+    exp = expected_extract(feed)
     rows = jobs.transaction_fund_extract(spark, tables_dir).collect()
     assert len(rows) == len(exp) and len(rows[0]) == 3 + 143
     for got_row in map(lambda x: x.asDict(), rows):

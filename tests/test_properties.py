@@ -45,8 +45,4 @@ def test_sign_split_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     loss, profit = sign_split(F.col("v"))
     got = [(r[0], r[1]) for r in df.select(loss, profit).collect()]
-    want = [B.sign_split(v) for v in values]
-    mismatched = [(v, g, w) for v, g, w in zip(values, got, want) if g != w]
-    # Java 17 prints a few doubles in exponent form (beyond 1e16 or below
-    # 1e-4) with one extra digit; every value in plain notation must match.
-    assert all(not 1e-4 <= abs(float(v)) < 1e16 for v, _, _ in mismatched), mismatched[:5]
+    assert [(v, g) for v, g in zip(values, got)] == [(v, B.sign_split(v)) for v in values]
