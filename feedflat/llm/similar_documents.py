@@ -37,11 +37,13 @@ SIMILAR_PERCENT = 80
 #: without a list of its documents.
 COMMON_IN_BATCH = 16
 #: Characters of text whose incidence rows are cut together.
-BATCH_CHARS = 16 << 20
+BATCH_CHARS = 4 << 20
+#: Bytes of text whose shingles make up a block of columns, about.
+BLOCK_TEXT = 16 << 20
 #: Documents of each group that are compared with all others: in the first
 #: round any, and later such as are outside the largest component.
 HEADS, OUTSIDERS = 16, 1024
-#: Documents on either side of a block of the product.
+#: Documents of a block of the product, about.
 BLOCK_DOCUMENTS = 2048
 _COMMON = 255
 _BLOCK, _FACTS, _COMMON_ROWS = range(3)
@@ -205,14 +207,22 @@ def _overlaps(pairs: pa.Table, docs: pa.Table, percent: int) -> pa.Table:
 
 
 def _links(pairs: DataFrame, docs: DataFrame, blocks: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that are similar enough. A document travels
-    once to each block that needs it, not with every pair."""
-    block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks)).alias(f"block_{c}")
-    pairs = stored(pairs.select("a", "b", block("a"), block("b")), "pairs-to-compare")
-    needed = pairs.select(F.col("block_a").alias("row_block"), F.col("block_b").alias("column_block"),
-                          F.explode(F.array("a", "b")).alias("doc")).distinct().join(
+    """Those of the pairs of a document and a head that are similar enough.
+
+    A pair is compared in the block of one group where both meet. Small groups
+    share blocks, and large ones have several, each with all of the group's
+    heads. So a document travels once for each group that it is compared in,
+    whatever the number of blocks.
+    """
+    parts = F.ceil(F.col("at.size") / BLOCK_DOCUMENTS)
+    block = F.when(parts > 1, F.xxhash64("at.key", F.pmod(F.xxhash64("at.doc"), parts))).otherwise(
+        F.pmod(F.xxhash64("at.key"), F.lit(blocks)))
+    once = pairs.groupBy(F.least("doc", "head_doc").alias("a"), F.greatest("doc", "head_doc").alias("b")).agg(
+        F.min(F.struct("key", "size", "doc")).alias("at"))
+    pairs = stored(once.select("a", "b", block.alias("block")), "pairs-to-compare")
+    needed = pairs.select(F.col("block").alias("for_block"), F.explode(F.array("a", "b")).alias("doc")).distinct().join(
         docs.select("doc", "n", "grams"), "doc")
-    return stored(pairs.groupBy("block_a", "block_b").cogroup(needed.groupBy("row_block", "column_block")).applyInArrow(
+    return stored(pairs.groupBy("block").cogroup(needed.groupBy("for_block")).applyInArrow(
         lambda p, d: _overlaps(p, d, percent), "a long, b long"), "similar-pairs")
 
 
@@ -246,8 +256,7 @@ def _components(docs: DataFrame, percent: int) -> DataFrame:
         least = percent * (F.col("n") + F.col("head_n")).cast("long")
         meet = (F.col("component") != F.col("head_component")) & (
             (100 + percent) * F.least("rest", "head_rest").cast("long") >= least)
-        found = _links(members.join(heads, "key").where(meet).select(
-            F.least("doc", "head_doc").alias("a"), F.greatest("doc", "head_doc").alias("b")).distinct(), docs, blocks, percent)
+        found = _links(members.join(heads, "key").where(meet).select("doc", "head_doc", "key", "size"), docs, blocks, percent)
         if not found.isEmpty():
             links = links.unionByName(found)
             labels = connected_components(links)
@@ -267,10 +276,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     and its ids are null. Other columns are ignored.
     """
     spark = docs.sparkSession
-    blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    blocks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_TEXT)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID) + F.monotonically_increasing_id()), text_col)
     parts = stored(rows.mapInArrow(lambda batches: _incidence(batches, blocks), _CUT)
-                   .groupBy("part").applyInArrow(_shared_in_block, _PARTS), "shared-shingles")
+                   .repartition(blocks, "part").groupBy("part").applyInArrow(_shared_in_block, _PARTS), "shared-shingles")
     facts = parts.where("n is not null").groupBy("doc").agg(*[F.max(c).alias(c) for c in ("n", "sign_a", "sign_b")])
     same = facts.where("n > 0").groupBy("n", "sign_a", "sign_b").agg(F.min("doc").alias("first"))
     facts = stored(facts.join(same, ["n", "sign_a", "sign_b"], "left").select(
