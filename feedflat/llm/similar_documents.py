@@ -287,8 +287,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "doc", "n", F.coalesce("first", "doc").alias("first")), "shingle-facts")
 
     # Documents with equal sets are represented by the first of them.
-    shared = parts.where("grams is not null").join(facts.where("doc = first").select("doc", F.col("n").alias("size")), "doc")
-    lists = shared.groupBy("doc").agg(F.first("size").alias("n"), F.collect_list(F.struct("grams", "levels")).alias("own"))
+    first = facts.where("doc = first").select("doc", "n")
+    lists = parts.where("grams is not null").groupBy("doc").agg(F.collect_list(F.struct("grams", "levels")).alias("own")).join(
+        first, "doc")
     keyed = lists.select("doc", "n", F.col("own.grams").alias("grams"), F.col("own.levels").alias("levels")).mapInArrow(
         lambda batches: _keys(batches, percent), "doc long, n int, shared int, grams binary, keys array<long>").where("size(keys) > 0")
     labels = _components(stored(keyed, "similar-candidates"), percent)
