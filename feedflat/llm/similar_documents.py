@@ -48,7 +48,8 @@ BLOCK_DOCUMENTS = 2048
 _COMMON = 255
 _BLOCK, _FACTS, _COMMON_ROWS = range(3)
 _CUT = "part int, kind int, docs binary, counts binary, grams binary, known binary"
-_PARTS = "doc long, n int, sign_a long, sign_b long, grams binary, levels binary"
+_PARTS = "part int, doc long, n int, sign_a long, sign_b long, docs binary, counts binary, grams binary, levels binary"
+_CANDIDATES = "doc long, n int, shared int, grams binary, keys array<long>"
 #: Rows without an id get one from here on.
 _NO_ID = 1 << 62
 
@@ -113,9 +114,9 @@ def _cut(ids: list[int], texts: list[str | None], blocks: int, turn: int) -> pa.
         ["part", "kind", "docs", "counts", "grams", "known"])
 
 
-def _shared_in_block(table: pa.Table) -> pa.Table:
-    """The shingles of one block that several documents have, document by
-    document, with how common they are; and the facts that came along."""
+def _shared_in_block(table: pa.Table, parts: int) -> pa.Table:
+    """The shingles of one block that several documents have, with how common
+    they are, packed for each part of the documents; and the facts that came along."""
     kinds = table.column("kind").to_numpy()
 
     def column(kind: int, name: str, type_: type) -> np.ndarray:
@@ -126,9 +127,7 @@ def _shared_in_block(table: pa.Table) -> pa.Table:
     row = np.repeat(column(_BLOCK, "docs", np.int64), column(_BLOCK, "counts", np.int32))
     order = np.argsort(grams)
     grams, row = grams[order], row[order]
-    new = np.ones(len(grams), dtype=bool)
-    new[1:] = grams[1:] != grams[:-1]
-    starts = np.flatnonzero(new)
+    starts = np.flatnonzero(_changes(grams))
     times = np.diff(np.append(starts, len(grams)))
     levels = np.minimum(np.log2(times) * 8, _COMMON - 1).astype(np.uint8)
     levels[np.isin(grams[starts], known)] = _COMMON
@@ -137,44 +136,72 @@ def _shared_in_block(table: pa.Table) -> pa.Table:
 
     common = column(_COMMON_ROWS, "grams", np.uint64)
     common_row = np.repeat(column(_COMMON_ROWS, "docs", np.int64), column(_COMMON_ROWS, "counts", np.int32))
-    shared = _by_document(np.concatenate((row[keep], common_row)), np.concatenate((grams[keep], common)),
-                          np.concatenate((levels[keep], np.full(len(common), _COMMON, np.uint8))))
+    shared = _packed(np.concatenate((row[keep], common_row)), np.concatenate((grams[keep], common)),
+                     np.concatenate((levels[keep], np.full(len(common), _COMMON, np.uint8))), parts)
     docs = column(_FACTS, "docs", np.int64)
     none = pa.nulls(len(docs), pa.binary())
     return pa.concat_tables([shared, pa.table({
-        "doc": docs, "n": column(_FACTS, "counts", np.int32), "sign_a": column(_FACTS, "grams", np.int64),
-        "sign_b": column(_FACTS, "known", np.int64), "grams": none, "levels": none})])
+        "part": _part(docs, parts), "doc": docs, "n": column(_FACTS, "counts", np.int32), "sign_a": column(_FACTS, "grams", np.int64),
+        "sign_b": column(_FACTS, "known", np.int64), "docs": none, "counts": none, "grams": none, "levels": none})])
 
 
-def _by_document(row: np.ndarray, grams: np.ndarray, levels: np.ndarray) -> pa.Table:
-    order = np.argsort(row, kind="stable")
-    row, grams, levels = row[order], grams[order], levels[order]
-    docs, starts = np.unique(row, return_index=True)
-    ends = [*starts.tolist(), len(row)]
-    none = pa.nulls(len(docs), pa.int64())
-    return pa.table({
-        "doc": docs, "n": none.cast(pa.int32()), "sign_a": none, "sign_b": none,
-        "grams": pa.array([grams[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
-        "levels": pa.array([levels[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a sorted array has another value than before."""
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
 
 
-def _keys(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Order each document's shared shingles by rarity, and take as many as any link must show in."""
-    for batch in rows:
-        grams, keys, shared = [], [], []
-        for n, own, levels in zip(batch.column("n").to_pylist(), batch.column("grams").to_pylist(), batch.column("levels").to_pylist()):
-            own, levels = np.frombuffer(b"".join(own), np.uint64), np.frombuffer(b"".join(levels), np.uint8)
-            own, first = np.unique(own, return_index=True)
-            enough = n - -(-percent * n // 100) + 1 - (n - len(own))
-            order = np.lexsort((own, levels[first]))[:max(enough, 0)]
-            grams.append(own.tobytes())
-            shared.append(len(own))
-            keys.append(own[order].view(np.int64))
-        ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc"), batch.column("n"), pa.array(shared, pa.int32()), pa.array(grams, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)))],
-            ["doc", "n", "shared", "grams", "keys"])
+def _part(docs: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
+def _packed(row: np.ndarray, grams: np.ndarray, levels: np.ndarray, parts: int) -> pa.Table:
+    """One row for each part of the documents: their ids, how many shingles each has here, and the shingles."""
+    part = _part(row, parts)
+    order = np.lexsort((row, part))
+    part, row, grams, levels = part[order], row[order], grams[order], levels[order]
+    starts = np.flatnonzero(_changes(row))
+    docs, counts = row[starts], np.diff(np.append(starts, len(row))).astype(np.int32)
+    first = np.flatnonzero(_changes(part))
+    ends = np.append(first, len(row))
+    at = np.searchsorted(starts, ends)
+    none = pa.nulls(len(first), pa.int64())
+
+    def cut(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+        return pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+
+    return pa.table({"part": part[first], "doc": none, "n": none.cast(pa.int32()), "sign_a": none, "sign_b": none,
+                     "docs": cut(docs, at), "counts": cut(counts, at), "grams": cut(grams, ends), "levels": cut(levels, ends)})
+
+
+def _candidates(packed: pa.Table, first: pa.Table, percent: int) -> pa.Table:
+    """Those of one part's documents that may link, each with its shared
+    shingles by rarity, and as many of them as keys as any link must show in."""
+    column = lambda name, type_: np.frombuffer(b"".join(packed.column(name).to_pylist()), dtype=type_)
+    ids, n = first.column("doc").to_numpy(), first.column("n").to_numpy().astype(np.int64)
+    order = np.argsort(ids)
+    ids, n = ids[order], n[order]
+    row = np.repeat(column("docs", np.int64), column("counts", np.int32))
+    place = np.searchsorted(ids, row)
+    own = np.flatnonzero(np.append(ids, -1)[place] == row)
+    place, grams, levels = place[own], column("grams", np.uint64)[own], column("levels", np.uint8)[own]
+    order = np.lexsort((grams, levels, place))
+    place, grams = place[order], grams[order]
+    # Rows that repeat an id may bring a shingle twice.
+    once = _changes(place) | _changes(grams)
+    place, grams = place[once], grams[once]
+    shared = np.bincount(place, minlength=len(ids))
+    ends = np.cumsum(shared)
+    keys = shared - -(-percent * n // 100) + 1
+    found = np.flatnonzero((shared > 0) & (keys > 0))
+    lists = [grams[ends[i] - shared[i]:ends[i]] for i in found]
+    own_keys = [g[:k].view(np.int64) for g, k in zip(lists, keys[found])]
+    edges = np.cumsum([0, *map(len, own_keys)], dtype=np.int32)
+    return pa.table({
+        "doc": ids[found], "n": n[found].astype(np.int32), "shared": shared[found].astype(np.int32),
+        "grams": pa.array([g.tobytes() for g in lists], pa.binary()),
+        "keys": pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate([np.zeros(0, np.int64), *own_keys])))})
 
 
 def _overlaps(pairs: pa.Table, docs: pa.Table, percent: int) -> pa.Table:
@@ -280,19 +307,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     blocks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_TEXT)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID) + F.monotonically_increasing_id()), text_col)
     parts = stored(rows.mapInArrow(lambda batches: _incidence(batches, blocks), _CUT)
-                   .repartition(blocks, "part").groupBy("part").applyInArrow(_shared_in_block, _PARTS), "shared-shingles")
-    facts = parts.where("n is not null").groupBy("doc").agg(*[F.max(c).alias(c) for c in ("n", "sign_a", "sign_b")])
+                   .repartition(blocks, "part").groupBy("part").applyInArrow(lambda t: _shared_in_block(t, blocks), _PARTS), "shared-shingles")
+    facts = parts.where("n is not null").groupBy("doc").agg(*[F.max(c).alias(c) for c in ("part", "n", "sign_a", "sign_b")])
     same = facts.where("n > 0").groupBy("n", "sign_a", "sign_b").agg(F.min("doc").alias("first"))
     facts = stored(facts.join(same, ["n", "sign_a", "sign_b"], "left").select(
-        "doc", "n", F.coalesce("first", "doc").alias("first")), "shingle-facts")
+        "part", "doc", "n", F.coalesce("first", "doc").alias("first")), "shingle-facts")
 
     # Documents with equal sets are represented by the first of them.
-    first = facts.where("doc = first").select("doc", "n")
-    lists = parts.where("grams is not null").groupBy("doc").agg(F.collect_list(F.struct("grams", "levels")).alias("own")).join(
-        first, "doc")
-    keyed = lists.select("doc", "n", F.col("own.grams").alias("grams"), F.col("own.levels").alias("levels")).mapInArrow(
-        lambda batches: _keys(batches, percent), "doc long, n int, shared int, grams binary, keys array<long>").where("size(keys) > 0")
-    labels = _components(stored(keyed, "similar-candidates"), percent)
+    first = facts.where("doc = first and n > 0").select("part", "doc", "n")
+    packed = parts.where("n is null").select("part", "docs", "counts", "grams", "levels")
+    candidates = packed.groupBy("part").cogroup(first.groupBy("part")).applyInArrow(
+        lambda p, f: _candidates(p, f, percent), _CANDIDATES)
+    labels = _components(stored(candidates, "similar-candidates"), percent)
     named = lambda c: F.when(F.col(c) < _NO_ID, F.col(c))
     return (facts.join(labels, facts["first"] == labels["node"], "left")
             .withColumn("component_id", F.coalesce("component", "first"))
