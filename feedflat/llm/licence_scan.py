@@ -15,22 +15,25 @@ from feedflat.llm.licence_texts import LAST_TERMS, LICENCES, OTHER_TITLES
 from feedflat.llm.tables import read_table
 
 #: Words after "copyright" in a sentence of a licence; anything else after it names a holder.
-_SENTENCE = r"(?:notices?|holders?|owners?|laws?|licen[sc]es?|interests?|permission|treaty|and|or|on|in|of|the|is|as|to|for|statement|status|disclaimer|also|like|means|protection)\b"
-#: Paragraphs and last lines that start with a copyright holder: their first line, if it holds no more than a notice.
-COPYRIGHT_LINE = (r"(?:\A|(?<=\n[\x20\t]{0,9}\n)|\n(?=[^\n]{0,200}\n?\z))[^a-z\n]{0,40}"
-                  rf"(?:copyright\b(?![\s\"”']*{_SENTENCE})|\(c\)\s*[0-9]|©)[^\n]{{0,160}}(?=\n|\z)")
-#: What such a line becomes, so that the rest of a notice can be found behind it.
-_NOTICE = "copyright 0000"
-#: How a licence goes on after a notice, whether on a new line or not.
-_OPENING = (r"\b(?:permission is (?:hereby )?granted|permission to use|redistribution and use|this software is|everyone is permitted"
-            r"|licensed under the|this (?:program|library) is free|terms and conditions)\b")
-#: Part of a notice: anything but a condition.
-_HOLDER = r"(?:(?!\b(?:you|must|not|shall|except|only|prohibited|without)\b).)"
-#: Notices among the words of a text: those between its title and first sentence, and those with a year before a sentence of a licence.
-HEAD_NOTICE = rf"^((?:(?!{_OPENING}).){{0,160}}?)\bcopyright\b(?! {_SENTENCE}){_HOLDER}{{0,400}}?(?={_OPENING})"
-DATED_NOTICE = rf"\bcopyright (?:c |copyright )*(?:year|yyyy|19yy|[0-9]{{4}})\b{_HOLDER}{{0,300}}?(?={_OPENING})"
+_SENTENCE = (r"[\s\"”']*(?:notices?|holders?|owners?|laws?|licen[sc]es?|interests?|permission|treaty|and|or|on|in|of|the|is|as|to|for"
+             r"|statement|status|disclaimer|also|like|means|protection)\b")
+#: Where a notice starts, on a new line or not.
+NOTICE_START = rf"(?i)(?:(?:\(c\)|©)\s*copyright\b|copyright\b(?:\s*(?:\(c\)|©))?|\(c\)(?=\s*[0-9]{{4}})|©)(?!{_SENTENCE})"
+#: What ends one: a blank line, or a licence that goes on, whether on a new line or not.
+NOTICE_END = (r"(?i)\n\s*\n|\b(?:permission\s+is\s+(?:hereby\s+)?granted|permission\s+to\s+use|redistribution\s+and\s+use|this\s+software\s+is"
+              r"|everyone\s+is\s+permitted|licensed\s+under\s+the|this\s+(?:program|library)\s+is\s+free|terms\s+and\s+conditions|\w+(?:\s+program)?\s+comes\s+with\s+absolutely)\b")
+#: All that a notice is made of: placeholders, addresses, years, names, and the words between names.
+NOTICE_PARTS = (r"[<\[{][^\s<>\[\]{}]+(?:\s+[^\s<>\[\]{}]+){0,3}[>\]}]|\S+@\S+|\bhttps?://\S+|\b[\w-]+(?:\.[\w-]+)+(?:/\S*)?|\b[0-9]\w*(?:\s+to\b)?"
+                r"|[\p{Ll}\p{N}'’.&+-]*\p{Lu}[\p{L}\p{N}'’.&+-]*"
+                r"|\b(?:copyright|and|of|the|by|its|their|other|others|contributors?|authors?|holders?|team|project|present|et|al|inc|ltd|llc"
+                r"|gmbh|corp|co|portions|a|de|da|del|della|der|den|di|du|la|le|van|von|zu|y|e)\b")
+#: Words that no notice holds: they tell what may be done.
+CONDITION = (r"(?i)\b(?:you|your|must|shall|may|can|cannot|not|no|non|only|use[ds]?|is|are|be|have|has|pay|except|without|unless|prohibited|restricted"
+             r"|forbidden|(?:non)?commercial(?:ly)?|subject|this|any)\b")
 #: A phrase that often follows a notice, and addresses that a licence's publisher had over the years.
-LEFT_OUT = r"\ball rights reserved\b|\b(?:51 franklin|59 temple|675 mass|31 milk)\b.{0,60}?\busa\b"
+RESERVED = r"(?i)\ball\s+rights\s+reserved\b\.?"
+LEFT_OUT = r"\b(?:51 franklin|59 temple|675 mass|31 milk)\b.{0,60}?\busa\b"
+_START, _END = "\x01", "\x02"
 #: Spellings that mean the same in a licence: the one on the left becomes the one on the right.
 SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",
@@ -50,11 +53,32 @@ PHRASES = {
 }
 
 
+def _is_notice(part: Column) -> Column:
+    """Whether a text that starts as a notice does holds nothing else; names may be in lower case behind a year."""
+    rest = F.regexp_replace(part, NOTICE_PARTS, "")
+    lower = part.rlike(rf"\A{_START}copyright[\s:,]*[0-9]") & ~part.rlike(r"\p{Lu}")
+    return part.rlike(r"[\p{Lu}\p{N}<]") & ~part.rlike(CONDITION) & (lower | ~rest.rlike(r"[\p{L}\p{N}]"))
+
+
+def without_notices(text: Column) -> Column:
+    """A text without its copyright notices, however many. What is more than a notice stays."""
+    marked = F.regexp_replace(F.translate(text, _START + _END, "  "), RESERVED, " ")
+    marked = F.regexp_replace(F.regexp_replace(marked, NOTICE_END, f"{_END}$0"), NOTICE_START, f"{_START}copyright ")
+
+    def rest(part: Column) -> Column:
+        # A notice may also end with its line.
+        line = F.substring_index(part, "\n", 1)
+        return (F.when(~part.startswith(_START), part).when(_is_notice(part), "")
+                .when(_is_notice(line), F.substring(part, F.length(line) + 1, F.length(part))).otherwise(part))
+
+    return F.array_join(F.transform(F.split(marked, f"(?=[{_START}{_END}])"), rest), " ")
+
+
 def canonical(text: Column) -> Column:
     """A text reduced to its words, lower-cased and spelled alike; null counts as empty."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\r\n?", "\n")
-    signs = F.regexp_replace(F.regexp_replace(plain, COPYRIGHT_LINE, f" {_NOTICE} "), r"©|\(c\)(?=\s*[0-9]{4})", " copyright ")
-    words = F.trim(F.regexp_replace(signs, r"[^\p{L}\p{N}]+", " "))
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n")
+    signed = let(plain, lambda t: F.when(t.rlike("(?i)copyright|©|\\(c\\)|all\\s+rights"), without_notices(t)).otherwise(t))
+    words = F.trim(F.regexp_replace(F.lower(signed), r"[^\p{L}\p{N}]+", " "))
     to = F.create_map(*[F.lit(x) for pair in SPELLINGS.items() for x in pair])
 
     def respelled(found: Column) -> Column:
@@ -62,14 +86,8 @@ def canonical(text: Column) -> Column:
             found = F.regexp_replace(found, rf"\b{apart}(?=s?\b)", together)
         return F.array_join(F.transform(F.split(found, " "), lambda w: F.coalesce(to[w], w)), " ")
 
-    def unsigned(found: Column) -> Column:
-        for notice, rest in ((HEAD_NOTICE, "$1"), (DATED_NOTICE, ""), (_NOTICE, ""), (LEFT_OUT, "")):
-            found = F.regexp_replace(found, notice, rest)
-        return F.trim(F.regexp_replace(found, " +", " "))
-
     variants = r"\b(?:" + "|".join([*SPELLINGS, *(p + "s?" for p in PHRASES)]) + r")\b"
-    signed = lambda w: w.contains("copyright") | w.rlike(LEFT_OUT)
-    return let(let(words, lambda w: F.when(signed(w), unsigned(w)).otherwise(w)),
+    return let(let(words, lambda w: F.when(w.rlike(LEFT_OUT), F.trim(F.regexp_replace(F.regexp_replace(w, LEFT_OUT, ""), " +", " "))).otherwise(w)),
                lambda w: F.when(w.rlike(variants), respelled(w)).otherwise(w))
 
 
