@@ -3,12 +3,12 @@
 The pages of a host share their layout. Their element trees are merged branch
 by branch, and a branch is as important as its contents are varied: the entropy
 of its texts over the host's pages, from 0 (the same on all) to 1 (never the
-same). A single text within a branch is judged alike, by the share of pages
-that repeat it. What has low importance is removed from every page, within an
-article as well as beside it.
+same). A single text at either end of a branch is judged alike, by the share of
+pages that repeat it. What has low importance is removed from every page.
 
-Markup that states its role is a prior: text in an article needs more pages to
-be found unimportant, and an article that a host repeats as a whole stays. Only
+Markup that states its role is a prior: in an article only branches that stand
+apart from its story can be unimportant, on more pages than others. The story
+itself stays whole, whatever sentences a host repeats in it. Only
 what markup calls an aside is never text: advertisements vary as stories do, so
 that the tree can't tell them apart.
 """
@@ -54,6 +54,9 @@ ASIDE_NAMES = {
     "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "notices", "pager", "pagination", "popup", "promo", "promotion", "related", "reply", "replies",
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Elements that make up a story, in whatever holds the story.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tr", "td", "th",
+         "blockquote", "pre", "figure", "figcaption"}
 #: What is an aside on a page, but part of the text within an article.
 PAGE_HEADER = {"header", "masthead"}
 
@@ -166,6 +169,22 @@ def _key(*parts: str) -> int:
     return xxh64_intdigest("\0".join(parts)) - (1 << 63)
 
 
+def _holder(branch: str) -> str:
+    """The branch that holds the prose a branch belongs to."""
+    while branch and branch.rpartition("/")[2].partition(".")[0] in PROSE:
+        branch = branch.rpartition("/")[0]
+    return branch
+
+
+def _story(blocks: list[tuple[str, bool, str]]) -> set[str]:
+    """Branches of a marked article that belong to its story: its titles, and those beside its longest text."""
+    marked = [(len(text), branch) for branch, main, text in blocks if main]
+    if not marked:
+        return set()
+    holder = _holder(max(marked)[1])
+    return {b for b in {b for _, b in marked} if _holder(b) == holder or b.rpartition("/")[2].partition(".")[0] == "h1"}
+
+
 def main_text(page: str | None, unimportant: set[int] | None) -> str:
     """The blocks that are important by branch and by text; None stands for a host without a tree.
 
@@ -176,11 +195,17 @@ def main_text(page: str | None, unimportant: set[int] | None) -> str:
     if unimportant is None:
         alone = 2 * sum(map(len, marked)) > sum(len(text) for _, _, text in blocks)
         return "\n".join(marked if alone else [text for _, _, text in blocks])
-    kept = [(main, text) for branch, main, text in blocks
-            if _key(branch) not in unimportant and _key(branch, text) not in unimportant]
-    if marked and not any(main for main, _ in kept):
+    if marked and all(_key(branch) in unimportant for branch, main, _ in blocks if main):
+        # The host repeats the article as a whole.
         return "\n".join(marked)
-    return "\n".join(text for _, text in kept)
+    story = _story(blocks)
+    left = [(branch, main, text) for branch, main, text in blocks if (main and branch in story) or _key(branch) not in unimportant]
+    # Repeated texts are left out at the ends of a branch only; between others they are sentences of the story.
+    own: dict[str, list[int]] = {}
+    for n, (branch, main, text) in enumerate(left):
+        if main or _key(branch, text) not in unimportant:
+            own.setdefault(branch, []).append(n)
+    return "\n".join(text for n, (branch, _, text) in enumerate(left) if branch in own and own[branch][0] <= n <= own[branch][-1])
 
 
 _UNIT = pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("main", pa.bool_()), ("whole", pa.bool_())])
@@ -192,17 +217,18 @@ def _units(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts, pages, units = [], [], []
         for host, page in zip(*(c.to_pylist() for c in batch.columns)):
             branches: dict[tuple[str, bool], list[str]] = {}
-            for branch, main, text in page_blocks(page or ""):
+            blocks = page_blocks(page or "")
+            for branch, main, text in blocks:
                 branches.setdefault((branch, main), []).append(text)
             own = []
             for (branch, main), texts in branches.items():
                 key = _key(branch)
                 own.append((key, _key(branch, *texts), main, True))
-                if len(texts) > 1:
+                if len(texts) > 1 and not main:
                     own += [(key, _key(branch, text), main, False) for text in dict.fromkeys(texts)]
             if own:
                 hosts.append(host)
-                pages.append(_key(*(str(unit[1]) for unit in own)))
+                pages.append(_key(*(text for _, _, text in blocks)))
                 units.append([dict(zip(("branch", "content", "main", "whole"), unit)) for unit in own])
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(units, pa.list_(_UNIT))],
                                          ["host", "page", "units"])
