@@ -128,6 +128,24 @@ def test_a_very_long_document_does_not_end_the_draw(spark):
         assert [r.taken for r in found] == [pytest.approx(r.target, rel=0.005) for r in found]
 
 
+def test_documents_are_drawn_as_often_as_their_odds_say(spark):
+    # 60 sources of the same documents; each is to give half of its words once more or for the first time.
+    # They are large enough for the documents that close the last gap not to count.
+    sizes = [4] * 600 + [16] * 300 + [64] * 150
+    docs = spark.range(60 * len(sizes)).select(
+        F.col("id").alias("doc_id"), F.expr(f"repeat('w ', array({','.join(map(str, sizes))})[id % {len(sizes)}])").alias("text"),
+        (F.col("id") / len(sizes)).cast("int").cast("string").alias("source"), F.lit(99).alias("_size"))
+    found = mix_report(docs, weights=(1, 3)).groupBy("size").agg(
+        F.avg(F.col("taken") / F.col("size") - F.floor(F.col("target") / F.col("source_size"))).alias("drawn")).collect()
+    low, high = 0.0, 1.0
+    chance = lambda size, level: 1 / (1 + 1 / (level * size ** 0.5))
+    for _ in range(50):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(n * chance(n, level) for n in sizes) < sum(sizes) / 2 else (low, level)
+    assert {r["size"]: r.drawn for r in found} == {n: pytest.approx(chance(n, level), abs=0.02) for n in set(sizes)}
+    assert mixed(docs.where("source = '7'")).select("_size").distinct().collect() == [(99,)]
+
+
 # Addresses, numbers and names are made up.
 PERSONAL = [
     None, "", "é a.b@c.example, x@y and a@b.c_d@e.example", "1.2.3.4 256.1.1.1 1.2.3.4.5.6.7.8 01.002.3.255 1..2",
