@@ -24,7 +24,7 @@ from feedflat.plans import status as S
 from feedflat.plans.status import parsed_current_records, screened_events, with_source_system
 from feedflat.operators.ordering import source_order
 from feedflat.operators import ranks
-from feedflat.plans import batch, corrections, history, policies, published, totals
+from feedflat.plans import batch, corrections, history, policies, published, statements, totals
 from feedflat.session import new_work_dir
 from feedflat.sinks import delimited as sinks
 from feedflat.sources import batch_files, feed
@@ -471,6 +471,18 @@ def policy_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policies.policy_master(_emitted(spark, tables_dir, "ROLES", "TCASH", "TDISB", "DISB"), overrides)
 
 
+def policy_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement of every policy: its transactions in order, each once, with what was withheld so far that year."""
+    path = new_work_dir(spark, "statement-lines")
+    statements.statement_lines(_emitted(spark, tables_dir, "TCASH", "TDISB")).write.parquet(path)
+    return statements.policy_statement(spark.read.parquet(path))
+
+
+def fund_money_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money allocated to every fund by month and transaction type, with gains and fees, for fund accounting."""
+    return statements.fund_money_by_month(_emitted(spark, tables_dir, "TCASH", "TDISB", "RESULT_HEADERS"))
+
+
 def policy_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and extract rows of every policy, with their shares and ranks."""
     readable = _screened(spark, tables_dir, S.STATUS_BLOCKS).where("well_formed")

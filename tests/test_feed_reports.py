@@ -163,6 +163,47 @@ def test_latest_state_of_each_policy(spark, tables, feed, extract):
         assert r.asDict() == {c: row[c] for c in r.asDict()}
 
 
+def last_transactions(feed, extract):
+    """Extract rows of each transaction's last sending, with the place of its event."""
+    landed = {(f, r): at for f, r, at, _ in B.current(feed["events"])}
+    sent = defaultdict(lambda: defaultdict(list))
+    for (f, r, pos), row in sorted(extract.items()):
+        sent[row["TRANS_SEQ_NUM"] or (f, r)][landed[f, r], f, r].append(row)
+    return [(max(sendings), sendings[max(sendings)]) for sendings in sent.values()]
+
+
+def test_statement_of_each_policy(spark, tables, feed, extract):
+    withheld = ("TOTAL_FED_WITHHOLDING", "TOTAL_STATE_WITHHOLDING", "DPST_RETAIN_AGENT_1_AMT")
+    lines, expected, sums = defaultdict(list), {}, defaultdict(int)
+    for place, rows in last_transactions(feed, extract):
+        lines[rows[0]["POLICY_NUMBER"]].append((rows[0]["TRANS_PROCESSED_DATE"], place, rows[0]))
+    for policy, own in lines.items():
+        for n, (day, (_, f, r), row) in enumerate(sorted(own, key=lambda x: x[:2]), 1):
+            for c in withheld:
+                sums[policy, day[:4], row["REVERSAL_INDICATOR"], c] += amount(row[c]) or 0
+            expected[policy, n] = (
+                f, r, row["TRANS_SEQ_NUM"], row["TRANS_CD"], row["REVERSAL_INDICATOR"], day, amount(row["GROS_AMT"]),
+                *(amount(row[c]) for c in withheld), *(sums[policy, day[:4], row["REVERSAL_INDICATOR"], c] for c in withheld))
+    found = jobs.policy_statement(spark, tables).collect()
+    assert len(found) == len(expected) and {tuple(r)[:2]: tuple(r)[2:] for r in found} == expected
+
+
+def test_money_of_each_fund(spark, tables, feed, extract):
+    expected, seen = defaultdict(lambda: [0] * 7), set()
+    for place, rows in last_transactions(feed, extract):
+        for row in rows:
+            key = row["FUND_NUMBER"], row["TRANS_PROCESSED_DATE"][:6], row["TRANS_CD"], row["REVERSAL_INDICATOR"]
+            for n, one in enumerate((place, row["POLICY_NUMBER"])):
+                expected[key][n] += (key, one) not in seen
+                seen.add((key, one))
+            expected[key][2] += 1
+            for n, c in enumerate(("FUND_ALLOC_AMT", "FUND_GAIN", "FUND_ADMIN_FEE"), 3):
+                expected[key][n] += amount(row[c]) or 0
+                expected[key][6] += amount(row[c]) is None and row[c].strip(" \t\r\n") != ""
+    found = jobs.fund_money_by_month(spark, tables).collect()
+    assert len(found) == len(expected) and {tuple(r)[:4]: list(r)[4:] for r in found} == expected
+
+
 def test_policy_shares_and_ranks(spark, tables, feed, extract):
     events = Counter(B.text(root.find(B.POL + "PolicyNumber")) or "" for _, _, root, _ in E.readable(feed))
     rows = Counter(r["POLICY_NUMBER"] for r in extract.values())
