@@ -1,11 +1,15 @@
 """Personal data found by rules and by boosted trees over looser candidates.
 
 Strict patterns with checks (number ranges, check digits) find the spans that
-are certain. Looser generators propose many more, overlapping ones. Boosted
-trees learn from the certain spans which formats and surroundings are typical
-of personal data, and add those candidates whose score passes a threshold;
-each kind's threshold is set where held-out candidates above it are right
-often enough. The rules' own spans always stay.
+are certain. Looser generators propose many more, overlapping ones, such as
+phone numbers without a country code, and secrets. What speaks for a candidate
+is a rule or a word before it ("phone", "token"); what speaks against it is a
+word that names something else ("invoice"), a date, a failed check digit, or a
+certain span of another kind. Boosted trees learn from these candidates which
+formats and surroundings are typical, without seeing the words or signs that
+decided. They then judge all, also those that nothing speaks for or against.
+Each kind's threshold is set where held-out candidates above it are right often
+enough. The rules' own spans always stay.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from feedflat.functions.expr import let
 from feedflat.llm.tables import read_table, stored
 
 #: Kinds in the order in which spans of equal start are listed.
-KINDS = ["email", "ip", "card", "phone"]
+KINDS = ["email", "ip", "card", "phone", "secret"]
 #: Loops are possessive and runs are entered at their start, so that long runs
 #: take linear time; what matches is the same.
 RULES = {
@@ -35,14 +39,28 @@ GENERATORS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:[.:][0-9]++){3,}+",
     "card": r"[0-9](?:[\x20./-]?[0-9]){11,}+",
     "phone": r"(?:\+|\b00|\()?[0-9][\x20()./0-9-]{7,24}[0-9]",
+    "secret": r"(?:(?<![A-Za-z0-9+/_-])|\G)(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+",
 }
+#: Words that tell what follows them.
+NAMES = {
+    "email": "e-?mail|mail|contact|write to",
+    "ip": "ip|host|server|client|address",
+    "card": "card|visa|mastercard|amex",
+    "phone": "phone|telephone|tel|mobile|cell|fax|call|ring|text|whatsapp",
+    "secret": "token|secret|password|passwd|pwd|api[ _-]?key|access[ _-]?key|credentials?|bearer",
+}
+OTHER_NAMES = "order|invoice|isbn|issn|version|account|ticket|article|part|serial|tracking|reference|ref|case|page|commit|sha|id"
+#: A name counts if at most this many characters stand between it and the candidate.
+NAME_GAP = 12
 #: The trees are fitted on at most this many candidates, drawn evenly.
 TRAINING_CANDIDATES = 20000
 TREES, DEPTH = 10, 4
-#: Share of held-out candidates above a kind's threshold that the rules must confirm.
+#: Share of held-out candidates above a kind's threshold that something must speak for.
 PRECISION = 0.9
 _STEPS = 50
 _CHUNK = 256
+_BEFORE = 32
+_DATE = r"(?:^|[^0-9])(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?:[^0-9]|$)"
 
 
 def _matches(text: Column, pattern: str, keep) -> Column:
@@ -94,7 +112,7 @@ def _of_kind(text: Column, pattern: str, kind: str, strict: bool) -> Column:
 
 
 def _spans(text: Column, patterns: dict[str, str], strict: bool) -> Column:
-    return F.array_sort(F.concat(*[_of_kind(text, patterns[kind], kind, strict) for kind in KINDS]))
+    return F.array_sort(F.concat(*[_of_kind(text, patterns[kind], kind, strict) for kind in patterns]))
 
 
 def _features(span: Column, before: Column, after: Column) -> dict[str, Column]:
@@ -104,31 +122,49 @@ def _features(span: Column, before: Column, after: Column) -> dict[str, Column]:
     size = F.char_length(value)
     return {
         "is_kind": span["kind"].cast("double"), "size": size.cast("double"), "digits": count("[^0-9]"),
-        "letters": count(r"[^\p{L}]"), "dots": count(r"[^.]"), "gaps": count(r"[^\x20/-]"), "brackets": count("[^()]"),
-        "plus": value.startswith("+").cast("double"), "at": count("[^@]"), "ends_plain": value.rlike(r"[\p{L}0-9]$").cast("double"),
+        "letters": count(r"[^\p{L}]"), "capitals": count("[^A-Z]"), "past_f": count("[^g-zG-Z]"), "dots": count(r"[^.]"),
+        "gaps": count(r"[^\x20/-]"), "brackets": count("[^()]"), "ends_plain": value.rlike(r"[\p{L}0-9]$").cast("double"),
         "after_blank": (before.rlike(r"\s$") | (before == "")).cast("double"), "after_sign": before.rlike(r"[=:\"'#/]\s?$").cast("double"),
         "before_blank": (after.rlike(r"^\s") | (after == "")).cast("double"), "before_letter": after.rlike(r"^[\p{L}0-9_]").cast("double"),
     }
 
 
+def _evidence(span: Column, before: Column, base: Column) -> Column:
+    """1 if something speaks for a candidate, 0 if something speaks against it, else null."""
+    meets = lambda same: F.exists(base, lambda b: ((b["kind"] == span["kind"]) == F.lit(same)) & (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    named = lambda names: before.rlike(rf"(?i)(?<!\p{{L}})(?:{names})(?!\p{{L}})[^\r\n]{{0,{NAME_GAP}}}$")
+    is_kind = lambda kind: span["kind"] == KINDS.index(kind)
+    digits = F.regexp_replace(span["value"], "[^0-9]", "")
+    fails = (is_kind("card") & ~_holds("card", span["value"])) | (is_kind("ip") & ~_holds("ip", span["value"])) | (
+        is_kind("phone") & (span["value"].rlike(_DATE) | ~digits.rlike("^0{0,2}[1-9][0-9]{6,14}$")))
+    own_name = F.lit(False)
+    for kind, names in NAMES.items():
+        own_name = own_name | (is_kind(kind) & named(names))
+    # Nothing but its name tells a secret from other codes.
+    return F.when(meets(True), 1.0).when(meets(False) | fails, 0.0).when(own_name, 1.0).when(
+        named(OTHER_NAMES) | is_kind("secret"), 0.0)
+
+
 def _added(rows: DataFrame, seed: int) -> DataFrame:
     """(row, spans) that the trees add to those of the rules."""
-    same = lambda c: F.exists("base", lambda b: (b["kind"] == c["kind"]) & (b["start"] < c["end"]) & (c["start"] < b["end"]))
+    certain = lambda c: F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
     named = _features(F.col("c.span"), F.col("c.before"), F.col("c.after"))
     spread = rows.select("row", "base", F.explode("candidates").alias("c")).withColumn(
-        "label", same(F.col("c.span")).cast("double")).withColumns(named).withColumn(
+        "label", _evidence(F.col("c.span"), F.col("c.before"), F.col("base"))).withColumn(
+        "certain", certain(F.col("c.span"))).withColumns(named).withColumn(
         "draw", F.pmod(F.xxhash64(F.lit(seed), "row", F.col("c.span.start")), F.lit(1 << 30)))
     candidates = stored(VectorAssembler(inputCols=list(named), outputCol="features").transform(spread).select(
-        "row", F.struct("c.span.start", "c.span.kind", "c.span.end").alias("span"), "label", "draw", "features"), "candidates")
-    training = candidates.where("draw % 2 = 0").orderBy("draw", "row").limit(TRAINING_CANDIDATES)
+        "row", F.struct("c.span.start", "c.span.kind", "c.span.end").alias("span"), "label", "certain", "draw", "features"), "candidates")
+    training = candidates.where("label is not null and draw % 2 = 0").orderBy("draw", "row", "span").limit(TRAINING_CANDIDATES)
     nothing = candidates.select("row", F.array("span").alias("added")).limit(0)
     if training.select("label").distinct().count() < 2:
         return nothing
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed).fit(training)
     scored = stored(trees.transform(candidates).select(
-        "row", "span", "label", "draw", F.floor(vector_to_array("probability")[1] * _STEPS).alias("step")), "scored-candidates")
+        "row", "span", "label", "certain", "draw", F.floor(vector_to_array("probability")[1] * _STEPS).alias("step")), "scored-candidates")
     # From the top score down, a kind's threshold is the last step above which enough are confirmed.
-    tally = scored.where("draw % 2 = 1").groupBy("span.kind", "step").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    tally = scored.where("label is not null and draw % 2 = 1").groupBy("span.kind", "step").agg(
+        F.sum("label").alias("right"), F.count("*").alias("all"))
     limits: dict[int, int] = {}
     right, total = dict.fromkeys(range(len(KINDS)), 0.0), dict.fromkeys(range(len(KINDS)), 0)
     for kind, step, hits, count in sorted(tally.collect(), key=lambda r: -r["step"]):
@@ -138,7 +174,8 @@ def _added(rows: DataFrame, seed: int) -> DataFrame:
     if not limits:
         return nothing
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-    return scored.where((F.col("label") == 0) & (F.col("step") >= limit[F.col("span.kind")])).groupBy("row").agg(
+    unopposed = (F.col("label") == 1) | (F.col("label").isNull()) | (F.col("span.kind") == KINDS.index("secret"))
+    return scored.where(~F.col("certain") & unopposed & (F.col("step") >= limit[F.col("span.kind")])).groupBy("row").agg(
         F.collect_list("span").alias("added"))
 
 
@@ -149,11 +186,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``spans`` (those and the ones that the trees add), each an array of
     ``start``, ``kind`` (its place in KINDS) and ``end`` in order. Offsets
     count code points and the end is exclusive. A null text has no spans.
-    Without both confirmed and unconfirmed candidates nothing is added.
+    Nothing is added where no candidate has anything for it, or none anything against it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     around = lambda t, s: F.struct(
-        s.alias("span"), F.substring(t, F.greatest(s["start"] - 2, F.lit(1)), F.least(s["start"], F.lit(3))).alias("before"),
+        s.alias("span"), F.substring(t, F.greatest(s["start"] - _BEFORE + 1, F.lit(1)), F.least(s["start"], F.lit(_BEFORE))).alias("before"),
         F.substring(t, s["end"] + 1, F.lit(3)).alias("after"))
     rows = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col), _spans(text, RULES, True).alias("base"),
@@ -164,10 +201,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts by kind of what the rules find in each document, and all spans as text."""
+    """Counts by kind of what the rules find in each document, and all spans as text and as a number."""
     listed = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(
         ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
     return personal_data(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)], F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"))
+        "doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(RULES)], F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))

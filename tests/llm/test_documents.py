@@ -173,6 +173,31 @@ def test_rules_find_personal_data(spark, no_docs):
     assert personal_data(no_docs).isEmpty()
 
 
+def test_trees_find_what_no_rule_is_certain_of(spark, no_docs):
+    """Numbers and secrets are made up for the test; a third of the national ones has no word before it."""
+    draw = random.Random(4)
+    number = lambda form: "".join(draw.choice("23456789") if c == "9" else c for c in form)
+    rows = []
+    for n in range(900):
+        kind = ["international", "national", "unnamed", "invoice", "date", "secret", "commit", "plain"][n % 8]
+        middle = {
+            "international": number("+44 99 9999 9999"), "national": "phone " + number("(099) 9999 9999"),
+            "unnamed": number("(099) 9999 9999"), "invoice": "invoice " + number("99999-99999-9"),
+            "date": f"2023-{n % 9 + 1:02}-1{n % 9} 10", "secret": 'token = "' + number("a9b99c9d9e99f999a99b9") + '"',
+            "commit": "commit " + number("a9b99c9d9e99f999a99b9") + " of", "plain": "nothing"}[kind]
+        rows.append((n, kind, f"some words and {middle} more words"))
+    docs = spark.createDataFrame(rows, "doc_id long, kind string, text string")
+    found = {r.doc_id: r for r in personal_data(docs).collect()}
+    added = {}
+    for n, kind, text in rows:
+        more = [text[s.start:s.end] for s in found[n].spans if s not in found[n].base]
+        added.setdefault(kind, []).append(bool(more))
+    share = {kind: sum(hits) / len(hits) for kind, hits in added.items()}
+    assert all(found[n].base for n, kind, _ in rows if kind == "international")
+    assert min(share["national"], share["unnamed"], share["secret"]) >= 0.9, share
+    assert max(share["invoice"], share["date"], share["commit"], share["plain"]) <= 0.05, share
+
+
 def test_null_ids_are_documents_of_their_own(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (7, "A b c d e f")], "doc_id long, text string")
     assert sorted(map(str, similar_documents(rows).collect())) == [
