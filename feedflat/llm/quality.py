@@ -33,13 +33,18 @@ _KINDS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"012345
 _KIND = np.full(256, len(_KINDS))
 for _k, _chars in enumerate(_KINDS):
     _KIND[list(_chars)] = _k
-FEATURES = len(_KINDS) + 1 + 5
+#: Sequences of three letters or signs are counted in this many buckets.
+SEQUENCES = 128
+FEATURES = len(_KINDS) + 1 + 5 + SEQUENCES
+_LOWER = np.arange(256, dtype=np.uint32)
+_LOWER[65:91] += 32
 
 
 def passage_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage, and how many passages each text has.
 
-    Shares of the kinds of characters; shares of words that repeat the one
+    Shares of the sequences of three characters, which tell the words of a
+    language from a jumble, and of the kinds of characters; shares of words that repeat the one
     before, or an earlier one of the passage; how long words are; how many
     there are. A text without words has one passage of zeros.
     """
@@ -63,6 +68,10 @@ def passage_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     length = np.diff(edges)
     kinds = np.bincount(np.repeat(np.arange(total) * (len(_KINDS) + 1), length) + _KIND[np.frombuffer(data, np.uint8)],
                         minlength=total * (len(_KINDS) + 1)).reshape(total, -1)
+    code = _LOWER[np.frombuffer(data, np.uint8)]
+    code = np.concatenate((code, np.zeros(2, np.uint32)))
+    code = ((code[:-2] << np.uint32(16)) + (code[1:-1] << np.uint32(8)) + code[2:]) * np.uint32(0x9E3779B1) >> np.uint32(25)
+    sequences = np.bincount(np.repeat(np.arange(total) * SEQUENCES, length) + code, minlength=total * SEQUENCES).reshape(total, -1)
     count = np.bincount(passage, minlength=total)
     at_least = np.maximum(count, 1)
     again = np.zeros(len(doc), dtype=bool)
@@ -73,7 +82,8 @@ def passage_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack((
         kinds / np.maximum(length, 1)[:, None],
         np.bincount(passage, again, total) / at_least, np.bincount(passage[order], earlier, total) / at_least,
-        np.log1p(length / at_least), np.log1p(count), count == 0)).astype(np.float32), passages
+        np.log1p(length / at_least), np.log1p(count), count == 0,
+        sequences / np.maximum(length, 1)[:, None])).astype(np.float32), passages
 
 
 class AttentionModel:
@@ -186,7 +196,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> AttentionModel:
 
 def only_good(docs: DataFrame, model: AttentionModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose score reaches the threshold, with all their columns."""
-    return docs.withColumn("_score", quality_score(model, F.col(text_col))).where(F.col("_score") >= threshold).drop("_score")
+    return docs.where(quality_score(model, F.col(text_col)) >= threshold)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
