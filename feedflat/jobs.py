@@ -24,7 +24,7 @@ from feedflat.plans import status as S
 from feedflat.plans.status import parsed_current_records, screened_events, with_source_system
 from feedflat.operators.ordering import source_order
 from feedflat.operators import ranks
-from feedflat.plans import batch, corrections, history, policies, published, statements, totals
+from feedflat.plans import batch, corrections, held_back, history, policies, published, statements, totals
 from feedflat.session import new_work_dir
 from feedflat.sinks import delimited as sinks
 from feedflat.sources import batch_files, feed
@@ -419,6 +419,13 @@ def late_processed_events(spark: SparkSession, tables_dir: str, late_after_days:
     )
 
 
+def held_back_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and money that were delivered but are in no batch, by source system and
+    cause, so that the costliest cause can be mended first."""
+    files, codes = _tables(spark, tables_dir, "feed_files", "fin_trans_val")
+    return held_back.held_back_events(_screened(spark, tables_dir, S.STATUS_BLOCKS), files, codes)
+
+
 # ---------------------------------------------------------------- corrections and history
 
 

@@ -215,6 +215,42 @@ def test_policy_shares_and_ranks(spark, tables, feed, extract):
         assert (r.event_share, r.row_share) == (r.events / sum(events.values()), r.extract_rows / sum(rows.values()))
 
 
+def test_events_that_no_batch_publishes(spark, tables, feed, tmp_path):
+    # Made up for the test: allowed codes in other spellings, and files that no landing knows.
+    odd = str(tmp_path)
+    pq.write_table(pq.read_table(f"{tables}/commission_events.parquet"), f"{odd}/commission_events.parquet")
+    landings = pq.read_table(f"{tables}/feed_files.parquet")
+    gone = landings["file_name"][0].as_py()
+    pq.write_table(pa.Table.from_pylist([r for r in landings.to_pylist() if r["file_name"] != gone], landings.schema), f"{odd}/feed_files.parquet")
+    codes = pq.read_table(f"{tables}/fin_trans_val.parquet")
+    respelled = [r | {"fin_trans_cd": f" {r['fin_trans_cd'].lower()} "} if n % 2 else r for n, r in enumerate(codes.to_pylist())]
+    pq.write_table(pa.Table.from_pylist(respelled, codes.schema), f"{odd}/fin_trans_val.parquet")
+    pq.write_table(pq.read_table(f"{tables}/trx_overrides.parquet"), f"{odd}/trx_overrides.parquet")
+
+    feed = E.read_feed(odd)
+    files, published = B.latest_files(feed["files"]), batches(feed)
+    allowed, expected = B.allowed_pairs(feed["codes"], feed["files"]), defaultdict(lambda: [0, set(), Decimal(0)])
+    for (f, _), (status, reasons, root, _) in feed["classified"].items():
+        system = files.get(f, (None, None))[1]
+        code = None if root is None else B.code(root.find(B.TRX + "TrxTypeID"))
+        causes = list(reasons) + ["unmatched_file"] * (f not in files or not BATCH.match(f)) + ["no_source_system"] * (system is None)
+        if system is not None and code is not None and (system, code) not in allowed:
+            causes.append(f"type_not_allowed:{code}")
+        assert (not causes) == (status == "emitted" and f in published)
+        for cause in causes:
+            row = expected[system or "", cause]
+            row[0] += 1
+            row[1].add(f)
+            row[2] += amount(B.text(root.find(B.RES + "AmtProcessed")) or "") or 0 if root is not None else 0
+    found = {(r.src_sys, r.cause): r for r in jobs.held_back_events(spark, odd).collect()}
+    assert {k: [r.events, r.files, r.gross_amount] for k, r in found.items()} == {k: [n, len(f), a] for k, (n, f, a) in expected.items()}
+    for (system, cause), r in found.items():
+        name, _, code = cause.partition(":")
+        assert r.similar_codes == sorted(
+            c for s, c in allowed if name == "type_not_allowed" and s == system and c.strip(" ").lower() == code.strip(" ").lower())
+    assert any(r.similar_codes for r in found.values())
+
+
 def test_published_rows_are_loaded_with_types(spark, tables, feed, extract, tmp_path):
     published, expected = batches(feed), Counter()
     for (f, _, _), row in extract.items():
