@@ -20,6 +20,9 @@ every result.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,9 +33,11 @@ from feedflat.plans import status as S
 from feedflat.plans.status import parsed_current_records, with_allowed_flag, with_source_system
 from feedflat.operators.lookups import lookup_filter
 from feedflat.operators.nested import one_or_many
-from feedflat.sources.feed import read_table
+from feedflat.session import new_work_dir
+from feedflat.sources.feed import parse_records, read_table
 
 EVENT_COLUMNS = "file_name string, record_no int, landed_at timestamp_ntz, payload string"
+RECORD = ["file_name", "record_no", "landed_at"]
 
 
 def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,7 +52,7 @@ def read_event_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 def _screened_batch(batch: DataFrame, feed_files: DataFrame, codes: DataFrame, blocks=None) -> DataFrame:
     facts = None if blocks is None else (*P.DATE_FIELDS, "CumInterest")
-    parsed = parsed_current_records(batch, blocks, facts)
+    parsed = parsed_current_records(batch, blocks, facts, parse_records)
     parsed = with_source_system(parsed, feed_files)
     return with_allowed_flag(parsed, lookup_filter(codes, feed_files), codes)
 
@@ -76,9 +81,12 @@ def extract_rows(batch: DataFrame, feed_files: DataFrame, codes: DataFrame, over
 
 def _start(stream: DataFrame, build, sink_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        landings = batch.select("file_name", "landed_at").distinct()
-        landings.write.mode("overwrite").parquet(f"{sink_dir}/landings/batch_id={batch_id}")
-        build(batch).write.mode("overwrite").parquet(f"{sink_dir}/rows/batch_id={batch_id}")
+        path = f"{sink_dir}/landings/batch_id={batch_id}"
+        batch.select("file_name", "landed_at").distinct().write.mode("overwrite").parquet(path)
+        # Read back, so that the planner knows how few landings there are and leaves the records in place.
+        latest = batch.sparkSession.read.parquet(path).groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+        current = batch.join(latest, ["file_name", "landed_at"], "left_semi")
+        build(current).write.mode("overwrite").parquet(f"{sink_dir}/rows/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -107,22 +115,34 @@ def _tables_now(batch: DataFrame, tables_dir: str, *names: str) -> list[DataFram
     return [read_table(batch.sparkSession, tables_dir, name) for name in names]
 
 
-def latest_landing_view(spark: SparkSession, sink_dir: str, key: list[str]) -> DataFrame:
-    """Rows of a sink that belong to each file's latest landing, once per key."""
-    rows = spark.read.parquet(f"{sink_dir}/rows").drop("batch_id")
+def latest_landing_view(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Rows of a sink that belong to each file's latest landing, each record's once.
+
+    A micro-batch holds a record once, so only a record that came again in a
+    later one has rows to leave out. These are found by the records' keys alone,
+    and the rows themselves, which are wide, stay where they are.
+    """
+    rows = spark.read.parquet(f"{sink_dir}/rows")
     latest = spark.read.parquet(f"{sink_dir}/landings").groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return rows.join(latest, ["file_name", "landed_at"], "left_semi").dropDuplicates(key)
+    again = rows.groupBy(*[F.col(c).alias(f"first_{c}") for c in RECORD]).agg(
+        F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")).where("first_batch < last_batch")
+    # Stored, so that the planner knows how few they are.
+    path = new_work_dir(spark, "repeated-records")
+    again.write.parquet(path)
+    again = spark.read.parquet(path)
+    later = reduce(and_, [F.col(c) == F.col(f"first_{c}") for c in RECORD], F.col("batch_id") > F.col("first_batch"))
+    return rows.join(latest, ["file_name", "landed_at"], "left_semi").join(again, later, "left_anti").drop("batch_id")
 
 
 def current_rejects(spark: SparkSession, status_sink: str) -> DataFrame:
-    v = latest_landing_view(spark, status_sink, ["file_name", "record_no"])
+    v = latest_landing_view(spark, status_sink)
     return v.where(F.col("status") == S.REJECTED).select("file_name", "record_no", "trx_num", "reasons")
 
 
 def batch_row_counts(spark: SparkSession, status_sink: str, batch_files: DataFrame) -> DataFrame:
     """Per batch and source system: records by status and extract rows, for
     the latest landing of each file."""
-    v = latest_landing_view(spark, status_sink, ["file_name", "record_no"])
+    v = latest_landing_view(spark, status_sink)
     per_file = v.groupBy("file_name").agg(
         F.sum(F.when(F.col("status") == S.EMITTED, 1).otherwise(0)).alias("emitted_events"),
         F.sum(F.when(F.col("status") == S.SKIPPED, 1).otherwise(0)).alias("skipped_events"),
@@ -140,4 +160,4 @@ def batch_row_counts(spark: SparkSession, status_sink: str, batch_files: DataFra
 
 
 def current_extract(spark: SparkSession, extract_sink: str) -> DataFrame:
-    return latest_landing_view(spark, extract_sink, ["file_name", "record_no", "fund_pos"]).drop("landed_at")
+    return latest_landing_view(spark, extract_sink).drop("landed_at")

@@ -93,3 +93,18 @@ def test_running_stream_follows_landings_and_new_files(spark):
     finally:
         query.stop()
     assert [r.file_name for r in FS.current_extract(spark, sink).collect()] == [second]
+
+
+def test_a_record_that_comes_again_counts_once_without_moving_rows(spark):
+    """The second micro-batch repeats a record of the first. Made up for the test."""
+    sink, landed = tempfile.mkdtemp(prefix="sink-"), dt.datetime(2023, 3, 1)
+    for batch, records in enumerate(([1, 2], [2, 3])):
+        rows = [("a.txt", n, landed, "made-up value") for n in records]
+        spark.createDataFrame(rows, "file_name string, record_no int, landed_at timestamp_ntz, wide string").write.parquet(
+            f"{sink}/rows/batch_id={batch}")
+        spark.createDataFrame([("a.txt", landed)], "file_name string, landed_at timestamp_ntz").write.parquet(
+            f"{sink}/landings/batch_id={batch}")
+    view = FS.latest_landing_view(spark, sink)
+    assert sorted(r.record_no for r in view.collect()) == [1, 2, 3]
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "first(wide" not in plan
