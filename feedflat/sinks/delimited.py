@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedflat.functions.expr import let
+
 SEPARATOR = "|"
 LINE_END = "\r\n"
 
@@ -50,7 +52,15 @@ def _field(value: Column) -> Column:
 def delimited_line(columns: Sequence[str]) -> Column:
     """A row's columns as one line, without its line end."""
     # One small expression for all columns; a copy for each makes the generated code too long.
-    return F.array_join(F.transform(F.array(*[F.col(f"`{c}`").cast("string") for c in columns]), _field), SEPARATOR)
+    fields = F.array(*[F.col(f"`{c}`").cast("string") for c in columns])
+
+    def checked(plain: Column) -> Column:
+        # Few rows have a field to quote, so most need no look at each field.
+        separators = F.length(plain) - F.length(F.replace(plain, F.lit(SEPARATOR), F.lit("")))
+        quoted = plain.contains('"') | plain.contains("\r") | plain.contains("\n") | (separators >= len(columns))
+        return F.when(quoted, F.array_join(F.transform(fields, _field), SEPARATOR)).otherwise(plain)
+
+    return let(F.array_join(fields, SEPARATOR, ""), checked)
 
 
 def header_line(columns: Sequence[str]) -> Column:
