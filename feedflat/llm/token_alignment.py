@@ -33,6 +33,8 @@ PIECES_FILE = "piece_bpe_32k.model"
 BLOCK_DOCS = 4096
 #: Characters from which on a block is full.
 BLOCK_CHARS = 4_000_000
+#: Blocks that are written or read at once; each is a row of some megabytes.
+BLOCKS_AT_ONCE = 4
 #: Characters that are tokenised at once.
 STEP_CHARS = 500_000
 #: Characters of words that a worker remembers before it starts anew.
@@ -233,21 +235,17 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("docs") == F.max("docs").over(of_first))
 
 
-def _scored(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each block, with the corpus-wide counts of their links added up."""
-    for batch in rows:
-        for n in range(batch.num_rows):
-            row = {name: batch.column(name)[n].values for name in batch.schema.names}
-            known = {k: row[k].to_numpy(zero_copy_only=False) for k in ("known_pairs", "docs", "best", "links", "times", "n_pairs")}
-            order = np.argsort(known["known_pairs"])
-            times, links = known["times"].astype(np.int64), order[known["links"]]
-            ends = np.cumsum(known["n_pairs"])
-            sums = [np.concatenate(([0], np.cumsum(times * w))) for w in (1, known["best"][links], known["docs"][links])]
-            totals = [pa.array(s[ends] - s[ends - known["n_pairs"]], pa.int64()) for s in sums]
-            counts = [row[k].cast(pa.int64()) for k in ("n_a", "n_b", "n_groups")]
-            columns = [row["ids"], *counts, *totals, row["groups_sha256"]]
-            yield pa.RecordBatch.from_arrays(
-                columns, ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+def _scored(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """The documents of one block, with the corpus-wide counts of their links added up."""
+    row = {name: block.column(name).combine_chunks()[0].values for name in block.schema.names if name != "block"}
+    links, times, n_pairs = (row[k].to_numpy() for k in ("links", "times", "n_pairs"))
+    pairs, docs, best = (answers.column(k).to_numpy() for k in ("pair", "docs", "best"))
+    links, times, ends = np.argsort(pairs)[links], times.astype(np.int64), np.cumsum(n_pairs)
+    sums = [np.concatenate(([0], np.cumsum(times * w))) for w in (1, best[links], docs[links])]
+    totals = [pa.array(s[ends] - s[ends - n_pairs], pa.int64()) for s in sums]
+    counts = [row[k].cast(pa.int64()) for k in ("n_a", "n_b", "n_groups")]
+    return pa.table([row["ids"], *counts, *totals, row["groups_sha256"]],
+                    names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
 def aligned_tokens(docs: DataFrame, byte_vocabulary_path: str, piece_model_path: str, id_col: str = "doc_id",
@@ -262,18 +260,14 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary_path: str, piece_model_path:
     give back all its bytes, has no tokens: zeros and an empty digest. Rows
     that repeat are documents of their own. Other columns are ignored.
     """
-    blocks = stored(aligned_blocks(docs, byte_vocabulary_path, piece_model_path, id_col, text_col), "aligned-blocks")
+    blocks = stored(aligned_blocks(docs, byte_vocabulary_path, piece_model_path, id_col, text_col), "aligned-blocks",
+                    rows_at_once=BLOCKS_AT_ONCE)
     asked = blocks.select("block", F.explode("pairs").alias("pair"))
     # A block's answers are as many as its own pairs, so they fit where the block does.
-    answers = asked.join(pair_counts(blocks), "pair").groupBy("block").agg(
-        F.collect_list(F.struct("pair", "docs", "best")).alias("known"))
-    both = blocks.join(answers, "block", "left").select(
-        "ids", "n_a", "n_b", "n_groups", "groups_sha256", "n_pairs", "links", "times",
-        *[F.coalesce(F.col(f"known.{c}"), F.array().cast(f"array<{t}>")).alias(n)
-          for c, n, t in (("pair", "known_pairs", "long"), ("docs", "docs", "long"), ("best", "best", "boolean"))])
+    answers = asked.join(pair_counts(blocks), "pair").select(F.col("block").alias("for_block"), "pair", "docs", "best")
     kind = blocks.schema["ids"].dataType.elementType.simpleString()
-    found = both.mapInArrow(_scored, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                                     "count_sum long, groups_sha256 string")
+    found = blocks.drop("pairs", "pair_docs").groupBy("block").cogroup(answers.groupBy("for_block")).applyInArrow(
+        _scored, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
     return found.withColumnRenamed("id", id_col)
 
 

@@ -1,12 +1,16 @@
 """Token alignment against a plain reading of the rules, over texts made up for the tests."""
 
+import glob
 import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
+from feedflat.llm import tables
 from feedflat.llm import token_alignment as T
+from feedflat.session import new_work_dir
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +73,15 @@ def test_long_texts_missing_ids_and_empty_tables(spark, files):
     assert len(found) == 3 and all(r.n_a and r.n_links >= max(r.n_a, r.n_b) for r in found)
     assert T.aligned_tokens(docs.limit(0), *files).isEmpty()
     assert [tuple(r)[1:] for r in T.aligned_tokens(docs.selectExpr("doc_id", "'' as text"), *files).collect()] == [(0,) * 6 + ("",)] * 3
+
+
+def test_few_blocks_are_written_and_read_at_once(spark, files, monkeypatch):
+    """A block is a large row, so tasks that have many must not hold them all."""
+    monkeypatch.setattr(T, "BLOCKS_AT_ONCE", 2)
+    monkeypatch.setattr(tables, "new_work_dir", lambda *_: folder)
+    folder = new_work_dir(spark, "test-blocks")
+    docs = spark.createDataFrame([(n, f"made-up text {n} " + "a" * T.STEP_CHARS) for n in range(40)], "doc_id long, text string")
+    assert T.aligned_tokens(docs.coalesce(1), *files).count() == 40
+    groups = [f.metadata.row_group(n).num_rows for f in map(pq.ParquetFile, glob.glob(f"{folder.removeprefix('file:')}/*.parquet"))
+              for n in range(f.metadata.num_row_groups)]
+    assert sum(groups) > 2 and max(groups) <= 2
