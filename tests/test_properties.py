@@ -46,3 +46,9 @@ def test_sign_split_matches_python(spark, values):
     loss, profit = sign_split(F.col("v"))
     got = [(r[0], r[1]) for r in df.select(loss, profit).collect()]
     assert [(v, g) for v, g in zip(values, got)] == [(v, B.sign_split(v)) for v in values]
+
+
+def test_doubles_print_with_the_fewest_digits(spark):
+    values = [5e-324, 1.6e-322, 6.3e-322, 1.2384535066557827e17, 2e-323, 1e22]
+    rows = spark.createDataFrame([(repr(v),) for v in values], "v string").select(sign_split(F.col("v"))[1])
+    assert sorted(r[0] for r in rows.collect()) == sorted(map(repr, values))
