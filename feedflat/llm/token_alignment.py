@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import TaskContext
@@ -36,9 +37,9 @@ BLOCK_CHARS = 4_000_000
 #: Blocks that are written or read at once; each is a row of some megabytes.
 BLOCKS_AT_ONCE = 4
 #: Characters that are tokenised at once.
-STEP_CHARS = 500_000
+STEP_CHARS = 250_000
 #: Characters of words that a worker remembers before it starts anew.
-REMEMBERED = 1 << 22
+REMEMBERED = 1 << 21
 #: Token ids stay below this number, so that two of them fit one long beside a text's place among those aligned at once.
 MAX_ID = 1 << 20
 
@@ -83,7 +84,7 @@ class Aligner:
     def tokens(self, words: list[str]) -> list[tuple[list[int], list[int]]]:
         """Both tokenizers' ids of texts that start with a space; none where either loses a byte."""
         found = []
-        ours = self.a.encode_batch(words, add_special_tokens=False)
+        ours = self.a.encode_batch_fast(words, add_special_tokens=False)
         theirs = self.b.encode([w[1:] for w in words], num_threads=1)
         for word, a, b in zip(words, ours, theirs):
             raw, a = word.encode(), a.ids
@@ -172,13 +173,14 @@ def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str
     """Steps of (ids, texts, whether the block ends here)."""
     docs = chars = 0
     for batch in rows:
-        texts, start, step = batch.column(1).to_pylist(), 0, 0
-        for n, text in enumerate(texts, 1):
-            step += len(text or "")
+        ids, texts, start, step = *batch.columns, 0, 0
+        for n, size in enumerate(pc.utf8_length(texts).to_pylist(), 1):
+            step += size or 0
             if step >= STEP_CHARS or n == len(texts):
                 docs, chars = docs + n - start, chars + step
                 full = docs >= BLOCK_DOCS or chars >= BLOCK_CHARS
-                yield batch.column(0).slice(start, n - start), texts[start:n], full
+                # Only a step's texts are copied out of the batch, which may be large.
+                yield ids.slice(start, n - start), texts.slice(start, n - start).to_pylist(), full
                 docs, chars = (0, 0) if full else (docs, chars)
                 start, step = n, 0
 
@@ -194,6 +196,8 @@ def aligned_blocks(docs: DataFrame, byte_vocabulary_path: str, piece_model_path:
     schema = f"{_PAIRS}, ids array<{rows.schema['id'].dataType.simpleString()}>, {_DOCS}, links array<int>, times array<int>"
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = hash(files.value)
         if key not in _LOADED:
             _LOADED.clear()

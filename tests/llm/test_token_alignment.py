@@ -3,6 +3,7 @@
 import glob
 import hashlib
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -85,3 +86,15 @@ def test_few_blocks_are_written_and_read_at_once(spark, files, monkeypatch):
     groups = [f.metadata.row_group(n).num_rows for f in map(pq.ParquetFile, glob.glob(f"{folder.removeprefix('file:')}/*.parquet"))
               for n in range(f.metadata.num_row_groups)]
     assert sum(groups) > 2 and max(groups) <= 2
+
+
+def test_memory_stays_small_whatever_the_number_of_words(files):
+    """Words that never recur, made up for the test, must not pile up in a worker."""
+    with open(files[0], encoding="utf-8") as vocabulary, open(files[1], "rb") as model:
+        aligner = T.Aligner(vocabulary.read(), model.read())
+    tracemalloc.start()
+    for step in range(20):
+        aligner.align([" ".join(f"{n:x}" for n in range(10**9 + step * 20_000, 10**9 + (step + 1) * 20_000))])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 100e6
