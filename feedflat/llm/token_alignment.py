@@ -38,6 +38,8 @@ BLOCK_CHARS = 4_000_000
 BLOCKS_AT_ONCE = 4
 #: Characters that are tokenised at once.
 STEP_CHARS = 250_000
+#: Words that are tokenised as one text.
+WORDS_AT_ONCE = 512
 #: Characters of words that a worker remembers before it starts anew.
 REMEMBERED = 1 << 21
 #: Token ids stay below this number, so that two of them fit one long beside a text's place among those aligned at once.
@@ -92,14 +94,45 @@ class Aligner:
             found.append((a, b) if kept else ([], []))
         return found
 
+    def tokens_in_a_row(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both tokenizers, the ids of all words one after the other, and each word's number of tokens.
+
+        The words are read as one text, which is much faster than one by one. Where
+        that text has no border between two words or loses a byte, they are read alone.
+        """
+        text = "".join(words)
+        raw, borders = text.encode(), np.cumsum([len(w.encode()) for w in words])
+        found = []
+        for ids, known, sizes in ((self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.a_bytes, self.sizes[0]),
+                                  (self.b.encode(text[1:]), self.b_bytes, self.sizes[1])):
+            if b"".join(map(known.__getitem__, ids)) != raw:
+                break
+            ids = np.array(ids, dtype=np.int64)
+            ends = np.cumsum(sizes[ids])
+            upto = np.searchsorted(ends, borders, side="right")
+            if (ends[upto - 1] != borders).any():
+                break
+            found.append((ids, np.diff(upto, prepend=0)))
+        return found if len(found) == 2 else self.tokens_alone(words)
+
+    def tokens_alone(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """As :meth:`tokens_in_a_row`, each word read as a text of its own."""
+        sides = zip(*self.tokens(words))
+        return [(np.array([i for ids in side for i in ids], dtype=np.int64), np.array([*map(len, side)], dtype=np.int64))
+                for side in sides]
+
     def learn(self, words: list[str]) -> None:
         """Align new words, all side by side."""
-        found = self.tokens(words)
+        # White space at either end would meet that of the next word.
+        alone = [w for w in words if w[1:2].isspace() or w[-1].isspace()]
+        in_a_row = list(set(words).difference(alone))
+        words = in_a_row + alone
+        found = [self.tokens_in_a_row(in_a_row[n:n + WORDS_AT_ONCE]) for n in range(0, len(in_a_row), WORDS_AT_ONCE)]
+        found += [self.tokens_alone(alone)] if alone else []
         ids, owner, starts, ends = [], [], [], []
         for side in (0, 1):
-            counts = np.array([len(f[side]) for f in found], dtype=np.int64)
-            ids.append(np.fromiter((i for f in found for i in f[side]), np.int64, counts.sum()))
-            owner.append(np.repeat(np.arange(len(found)), counts))
+            ids.append(np.concatenate([f[side][0] for f in found]))
+            owner.append(np.repeat(np.arange(len(words)), np.concatenate([f[side][1] for f in found])))
             # Words lie one behind the other; both sides have the same bytes.
             ends.append(np.cumsum(self.sizes[side][ids[side]]))
             starts.append(ends[side] - self.sizes[side][ids[side]])
