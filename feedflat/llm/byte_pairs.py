@@ -7,8 +7,9 @@ This goes on until no pair can be merged. A word of n symbols takes
 n log n steps, however long it is.
 
 Documents are encoded whole, batch by batch, where they lie. Words recur, so
-each worker remembers what it has encoded lately; the trees of new short words
-are worked on side by side, one merge of each at a time.
+a task remembers what it has encoded lately, and forgets it at its end, because
+workers live on; the trees of new short words are worked on side by side, one
+merge of each at a time.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from feedflat.llm.tables import read_table
+from feedflat.llm.tables import read_table, release_memory
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-#: Characters of words that a worker remembers before it starts anew.
-REMEMBERED = 1 << 23
+#: Characters of words that a task remembers before it starts anew; a million take about 30 MB.
+REMEMBERED = 1 << 21
 #: Pieces of up to this many bytes are merged side by side.
 SHORT = 64
 
@@ -70,13 +71,17 @@ class BytePairs:
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
                                      if self.special else r"(?!)()")
         self.pieces = regex.compile(PIECES)
-        self.seen: dict[str, bytes] = {}
-        self.seen_chars = 0
+        self.forget()
         pairs = np.array([a << 32 | b for a, b in self.merges], dtype=np.int64)
         self.pair_order = np.argsort(pairs)
         self.pairs = np.append(pairs[self.pair_order], _NO_MERGE)
         self.merged = np.array([i for _, i in self.merges.values()], dtype=np.int64)
 
+    def forget(self) -> None:
+        """Give up the memory of the words encoded so far."""
+        self.seen: dict[str, bytes] = {t: np.array([i], dtype=np.int32).tobytes() for t, i in self.special.items()} | {"": b""}
+        self.seen_chars = 0
+
     def encode_piece(self, piece: str) -> list[int]:
         """Merge one piece's bytes, always the leftmost pair of the lowest rank."""
         symbols = list(map(self.byte_ids.__getitem__, piece.encode()))
@@ -203,9 +208,8 @@ class BytePairs:
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; the strings of special tokens become those tokens."""
-        if self.seen_chars > REMEMBERED or not self.seen:
-            self.seen = {t: np.array([i], dtype=np.int32).tobytes() for t, i in self.special.items()} | {"": b""}
-            self.seen_chars = 0
+        if self.seen_chars > REMEMBERED:
+            self.forget()
         split = [self._words(t) for t in texts]
         if new := set().union(*split) - self.seen.keys():
             self._learn(new)
@@ -229,6 +233,23 @@ def _loaded(vocabulary: str) -> BytePairs:
     return _LOADED[key]
 
 
+def encoded_batches(rows: Iterator[pa.RecordBatch], coder: BytePairs, text_col: str, others: list[str]) -> Iterator[pa.RecordBatch]:
+    """The columns ``others`` of each row, with its tokens and the text decoded from them."""
+    try:
+        for batch in rows:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                ids = coder.encode_batch([t or "" for t in part.column(text_col).to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                texts = pa.array([coder.decode(i.tolist()) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in others], tokens, texts],
+                                                 [*others, "token_ids", "decoded_text"])
+    finally:
+        coder.forget()
+        release_memory()
+
+
 def encoded(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
     """All rows and columns with ``token_ids`` and ``decoded_text`` added.
 
@@ -238,22 +259,10 @@ def encoded(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> Da
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(spark.read.text(vocabulary_path, wholetext=True).first()[0])
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _loaded(vocabulary.value)
-        for batch in rows:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                ids = coder.encode_batch([t or "" for t in part.column(text_col).to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                texts = pa.array([coder.decode(i.tolist()) for i in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in others], tokens, texts], names)
-
     others = [c for c in docs.columns if c not in ("token_ids", "decoded_text")]
-    names = [*others, "token_ids", "decoded_text"]
     schema = docs.select(*[f"`{c}`" for c in others]).schema.add("token_ids", ArrayType(IntegerType())).add(
         "decoded_text", StringType())
-    return docs.mapInArrow(batches, schema)
+    return docs.mapInArrow(lambda rows: encoded_batches(rows, _loaded(vocabulary.value), text_col, others), schema)
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:

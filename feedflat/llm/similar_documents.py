@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from feedflat.llm.components import connected_components
 from feedflat.llm.shingles import mix, shingle_sets
-from feedflat.llm.tables import read_table, stored
+from feedflat.llm.tables import read_table, release_memory, stored
 
 #: Two documents link when their shared shingles are this many percent of all they have.
 SIMILAR_PERCENT = 80
@@ -65,8 +65,11 @@ def _incidence(rows: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.Recor
             if held >= BATCH_CHARS:
                 yield _cut(ids, texts, blocks, turn)
                 ids, texts, held, turn = [], [], 0, turn + 1
+                release_memory()
     if ids:
         yield _cut(ids, texts, blocks, turn)
+    del ids, texts
+    release_memory()
 
 
 def _cut(ids: list[int], texts: list[str | None], blocks: int, turn: int) -> pa.RecordBatch:

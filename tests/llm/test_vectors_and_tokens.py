@@ -3,11 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedflat.llm import nearest_vectors as search
-from feedflat.llm.byte_pairs import BytePairs, encoded, vocabulary_path
+from feedflat.llm.byte_pairs import BytePairs, encoded, encoded_batches, vocabulary_path
+from feedflat.llm.tables import release_memory
 
 
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
@@ -57,3 +59,31 @@ def test_trees_side_by_side_merge_like_one_tree(vocabulary):
     for piece in pieces:
         both = coder.encode_short_pieces([piece.encode(), b"zz"])
         assert np.frombuffer(both[0], np.int32).tolist() == coder.encode_piece(piece)
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="the system doesn't tell a process's memory")
+def test_freed_memory_goes_back_to_the_system():
+    def held() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    release_memory()
+    before = held()
+    blocks = [np.ones(8000) for _ in range(2000)]
+    last = blocks[-1]
+    del blocks
+    release_memory()
+    assert last[0] == 1 and held() - before < 32e6
+
+
+def test_words_are_forgotten_when_a_task_ends(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        coder = BytePairs(file.read())
+    at_first = set(coder.seen)
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["some words", None]})
+    batches = encoded_batches(iter([rows, rows]), coder, "text", ["doc_id"])
+    assert next(batches).column("decoded_text").to_pylist() == ["some words", ""]
+    assert set(coder.seen) > at_first
+    assert next(batches).column("doc_id").to_pylist() == [1, 2]
+    assert next(batches, None) is None
+    assert set(coder.seen) == at_first and coder.seen_chars == 0
