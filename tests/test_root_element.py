@@ -42,3 +42,10 @@ def test_blank_texts_are_kept(spark):
     roles = [r.Role.RoleData.RoleData.RoleType for r in event.PolicyHdr.PolicyHdrPartyRole]
     assert [r["_VALUE"] or "" for r in roles] == [" ", "\t \n", " \t", "  ", " a ", "", "& "]
     assert {r["_code"] for r in roles} == {"a>b"}
+
+
+def test_the_end_of_a_record_is_found_by_pattern(spark):
+    """Searching a text for another one character by character takes longer than parsing it."""
+    rows = spark.createDataFrame([(EVENT,)], "payload string")
+    plan = rows.select(parsed_struct(rows["payload"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "instr(" not in plan and "substring(" not in plan
