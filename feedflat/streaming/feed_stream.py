@@ -31,7 +31,7 @@ from feedflat.plans import extract as X
 from feedflat.plans import paths as P
 from feedflat.plans import status as S
 from feedflat.plans.status import parsed_current_records, with_allowed_flag, with_source_system
-from feedflat.operators.lookups import lookup_filter
+from feedflat.operators.lookups import bounded_broadcast, lookup_filter
 from feedflat.operators.nested import one_or_many
 from feedflat.session import new_work_dir
 from feedflat.sources.feed import parse_records, read_table
@@ -83,8 +83,9 @@ def _start(stream: DataFrame, build, sink_dir: str, checkpoint_dir: str, availab
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         path = f"{sink_dir}/landings/batch_id={batch_id}"
         batch.select("file_name", "landed_at").distinct().write.mode("overwrite").parquet(path)
-        # Read back, so that the planner knows how few landings there are and leaves the records in place.
-        latest = batch.sparkSession.read.parquet(path).groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+        # Read back and broadcast, so that the records stay in place.
+        latest = bounded_broadcast(
+            batch.sparkSession.read.parquet(path).groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
         current = batch.join(latest, ["file_name", "landed_at"], "left_semi")
         build(current).write.mode("overwrite").parquet(f"{sink_dir}/rows/batch_id={batch_id}")
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedflat.plans.status import with_source_system
 from feedflat.sources import feed
 from tests.test_root_element import EVENT
 
@@ -19,6 +20,10 @@ def nothing_is_small(spark):
     spark.conf.set(name, before)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_records_are_parsed_where_they_are_read(spark, tmp_path, nothing_is_small):
     tasks = spark.sparkContext.defaultParallelism
     rows = [("a.txt", n, dt.datetime(2023, 3, 1), EVENT) for n in range(40 * tasks)]
@@ -33,3 +38,10 @@ def test_records_are_parsed_where_they_are_read(spark, tmp_path, nothing_is_smal
     assert parsed.count() == 40 * tasks + 1
     repeated = {3, None}
     assert {p for p in places(parsed) if p[0] not in repeated} == {p for p in places(events) if p[0] not in repeated}
+
+
+def test_source_systems_are_brought_to_the_records(spark, nothing_is_small):
+    files = spark.createDataFrame([("a.txt", dt.datetime(2023, 3, 1), "ANX")], "file_name string, landed_at timestamp_ntz, src_sys string")
+    found = with_source_system(spark.range(3).select(F.lit("a.txt").alias("file_name")), files)
+    assert "SortMergeJoin" not in _plan(found)
+    assert [r.src_sys for r in found.collect()] == ["ANX"] * 3
