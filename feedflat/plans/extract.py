@@ -19,7 +19,7 @@ from feedflat.functions import dates as D
 from feedflat.functions.expr import per_session
 from feedflat.functions.numbers import sign_split_value
 from feedflat.functions.text import blank_if_null
-from feedflat.operators.lookups import keyed_overrides, latest_override
+from feedflat.operators.lookups import bounded_broadcast, keyed_overrides, latest_override
 from feedflat.operators.nested import (
     explode_children,
     first_matching,
@@ -273,7 +273,9 @@ def transaction_fund_extract(emitted: DataFrame, overrides: DataFrame | None = N
     ``emitted`` named in ``keep``, then the 143 layout columns in print order."""
     events = event_level(emitted, event_columns(), keep_groups=True, keep=keep)
     if overrides is not None:
-        events = keyed_overrides(events, winning_overrides(overrides), "TRANS_SEQ_NUM", "trans_seq_num", OVERRIDE_COLUMNS)
+        # Broadcast once its size is checked, so that the events, which are wide, stay where they are.
+        winners = bounded_broadcast(winning_overrides(overrides), source=overrides)
+        events = keyed_overrides(events, winners, "TRANS_SEQ_NUM", "trans_seq_num", OVERRIDE_COLUMNS)
     lines = explode_fund_lines(events, [*keep, *event_columns()])
     filled = placeholder_columns(lines, placeholder_values())
     return filled.select(*FUND_KEY, *keep, *[F.col(f"`{name}`") for name in EXTRACT_COLUMNS])

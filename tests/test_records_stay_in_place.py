@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedflat import jobs
 from feedflat.plans.status import with_source_system
 from feedflat.sources import feed
+from tests.test_golden_events import event, write_tables
 from tests.test_root_element import EVENT
 
 
@@ -45,3 +47,9 @@ def test_source_systems_are_brought_to_the_records(spark, nothing_is_small):
     found = with_source_system(spark.range(3).select(F.lit("a.txt").alias("file_name")), files)
     assert "SortMergeJoin" not in _plan(found)
     assert [r.src_sys for r in found.collect()] == ["ANX"] * 3
+
+
+def test_corrections_are_brought_to_the_events(spark, nothing_is_small):
+    extract = jobs.transaction_fund_extract(spark, write_tables([event()]))
+    assert "SortMergeJoin [TRANS_SEQ_NUM" not in _plan(extract)
+    assert extract.count() == 1
